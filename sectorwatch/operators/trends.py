@@ -41,15 +41,16 @@ def state_month_totals(served: DataFrame) -> DataFrame:
                  F.sum("confidence_sum").alias("confidence_total")))
 
 
-_STATE_MONTH = Window.partitionBy("state", "monthyear")
+def _state_month():
+    return Window.partitionBy("state", "monthyear")
 
 
 def attach_state_totals(served: DataFrame) -> DataFrame:
     """Each served row beside its state's all-sector totals for the same month."""
     return with_clean_state(served).select(
         *SERVED,
-        F.sum("goldsteinscale_norm_sum").over(_STATE_MONTH).alias("state_impact_total"),
-        F.sum("confidence_sum").over(_STATE_MONTH).alias("state_confidence_total"),
+        F.sum("goldsteinscale_norm_sum").over(_state_month()).alias("state_impact_total"),
+        F.sum("confidence_sum").over(_state_month()).alias("state_confidence_total"),
     )
 
 

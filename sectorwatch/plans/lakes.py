@@ -46,7 +46,8 @@ def land_month_idempotent(spark: SparkSession, root: str, month: str = DEFAULT_M
     for _ in range(runs):
         lake_sink.land_event_batches(events, lake, months=[m])
     return (lakes.read_lake(spark, lake).where(F.col(lake_sink.BATCH_COLUMN) == int(m))
-                 .select("GLOBALEVENTID", "SQLDATE", "DATEADDED", "Year", "Month", "Day",
+                 .select("GLOBALEVENTID", "SQLDATE", "DATEADDED", F.col("event_year").alias("Year"),
+                         F.col("event_month").alias("Month"), F.col("event_day").alias("Day"),
                          lake_sink.BATCH_COLUMN))
 
 

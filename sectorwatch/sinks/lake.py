@@ -16,6 +16,8 @@ from sectorwatch.sources.feed import file_kind, file_stamp
 EVENT_PARTITIONS = ("Year", "Month", "Day")
 MENTION_PARTITIONS = ("Year", "Month", "Day", "Hour", "Minute")
 BATCH_COLUMN = "batch_month"
+# Event-date partitions of the landed lake, named apart from the feed's own Year column.
+LANDED_PARTITIONS = ("event_year", "event_month", "event_day")
 
 
 def cluster_for_write(df: DataFrame, columns) -> DataFrame:
@@ -62,7 +64,8 @@ def append_mentions(mentions: DataFrame, lake: str, depth: int = 5) -> None:
 def land_event_batches(events: DataFrame, lake: str, months=None, through: str | None = None) -> None:
     """Land events by publication month so that a rerun leaves the lake unchanged.
 
-    Each row goes under its event date (Year, Month, Day from SQLDATE) with its batch
+    Each row goes under its event date (event_year, event_month, event_day from
+    SQLDATE; the feed's columns are stored unchanged) with its batch
     month (the DATEADDED month) as the last partition level. Only the batch months
     present in the written rows are replaced (dynamic partition overwrite), so late
     events of an old event day landed by another batch are never touched.
@@ -74,11 +77,11 @@ def land_event_batches(events: DataFrame, lake: str, months=None, through: str |
         rows = rows.where(batch.isin(*list(months)))
     if through is not None:
         rows = rows.where(batch <= F.lit(through))
-    staged = (rows.withColumn("Year", _empty_as_null(F.substring("SQLDATE", 1, 4)))
-                  .withColumn("Month", _empty_as_null(F.substring("SQLDATE", 5, 2)))
-                  .withColumn("Day", _empty_as_null(F.substring("SQLDATE", 7, 2)))
+    staged = (rows.withColumn("event_year", _empty_as_null(F.substring("SQLDATE", 1, 4)))
+                  .withColumn("event_month", _empty_as_null(F.substring("SQLDATE", 5, 2)))
+                  .withColumn("event_day", _empty_as_null(F.substring("SQLDATE", 7, 2)))
                   .withColumn(BATCH_COLUMN, batch.try_cast("int")))
-    cols = (*EVENT_PARTITIONS, BATCH_COLUMN)
+    cols = (*LANDED_PARTITIONS, BATCH_COLUMN)
     (cluster_for_write(staged, cols)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols).parquet(lake))

@@ -21,13 +21,13 @@ def _year_month(yyyymm: str):
 
 
 def events_of_month(lake: DataFrame, yyyymm: str, published_by: bool = False) -> DataFrame:
-    """Rows of a landed event lake (Year/Month/Day from SQLDATE) dated in one month.
+    """Rows of a landed event lake (event_year/event_month/event_day from SQLDATE) dated in one month.
 
     With ``published_by`` only batches up to that month are read, so rows published
     later (late arrivals of a later batch) stay out.
     """
     year, month = _year_month(yyyymm)
-    rows = lake.where((F.col("Year") == year) & (F.col("Month") == month))
+    rows = lake.where((F.col("event_year") == year) & (F.col("event_month") == month))
     if published_by:
         rows = rows.where(F.col("batch_month") <= int(yyyymm))
     return rows.where(F.col("SQLDATE").startswith(yyyymm))

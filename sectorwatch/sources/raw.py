@@ -28,7 +28,7 @@ def read_feed_files(spark: SparkSession, folder: str, kind: str | None = None) -
     kind ('export' or 'mentions').
     """
     glob = f"*.{kind}.[cC][sS][vV]" if kind else "*.[cC][sS][vV]"
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
+    files = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
                   .withColumn("file_name", F.col("_metadata.file_name")))
     lines = _numbered(files, ["file_name"])
     return lines.where(file_kind("file_name").isNotNull())
@@ -42,5 +42,5 @@ def read_raw_zone(spark: SparkSession, zone: str, kind: str = "*", stamp_prefix:
     """
     path = f"{zone.rstrip('/')}/kind={kind}/stamp={stamp_prefix}*"
     files = (spark.read.schema("value string, kind string, stamp string")
-                  .option("wholetext", True).option("basePath", zone).text(path))
+                  .option("basePath", zone).text(path, wholetext=True))
     return _numbered(files, ["kind", "stamp"])
