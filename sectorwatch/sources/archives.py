@@ -12,12 +12,18 @@ built-in Spark expression.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The functions below run on the executors. Pickling this module by value lets them run
+# where the package is not installed, as long as pandas and pyspark are.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REASON_UNREADABLE = "unreadable"
 REASON_MISSING_MEMBER = "missing_member"
 

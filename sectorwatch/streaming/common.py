@@ -18,10 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_ID = "batch_id"
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table as a stream of its files (a folder, or one file within its folder)."""
-    schema = spark.read.parquet(path).schema
-    files = spark.read.parquet(path).inputFiles()
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema=None) -> DataFrame:
+    """A Parquet table as a stream of its files (a folder, or one file within its folder).
+
+    Without ``schema`` the table's current files give it; pass one for a folder that
+    may still be empty.
+    """
+    files = [] if schema is not None else spark.read.parquet(path).inputFiles()
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -15,8 +15,10 @@ row per partition, not one row per mention.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from sectorwatch.functions.columns import month_start
 from sectorwatch.operators.events import qualify_events
 
+# The functions below run on the executors. Pickling this module by value lets them run
+# where the package is not installed, as long as pandas and pyspark are.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GROUP = ("state", "year", "monthyear", "actor1type1code")
 
 INPUT_SCHEMA = T.StructType([
