@@ -114,8 +114,10 @@ def mention_span(mentions: DataFrame) -> DataFrame:
 def most_mentioned(events: DataFrame, mentions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` events with most mention rows, ranked, with sector and region when known.
 
-    The ranking keeps only ``n`` rows per task before merging; the event attributes are
-    then looked up for those ``n`` ids alone.
+    The ranking keeps only ``n`` rows per task before merging. The attributes come from
+    each listed id's latest event row (largest DATEADDED; ties: smallest sector, then
+    smallest region, NULLs last), picked by two aggregations rather than a window, so
+    an id with very many event rows is combined map-side like any other.
     """
     counts = mentions.groupBy("GLOBALEVENTID").agg(F.count(F.lit(1)).alias("mentions"))
     top = counts.orderBy(F.col("mentions").desc(), F.col("GLOBALEVENTID").asc()).limit(n)
@@ -123,10 +125,13 @@ def most_mentioned(events: DataFrame, mentions: DataFrame, n: int = 20) -> DataF
         Window.orderBy(F.col("mentions").desc(), F.col("GLOBALEVENTID").asc())).cast("int"))
     attrs = (events.join(F.broadcast(top.select("GLOBALEVENTID")), "GLOBALEVENTID", "left_semi")
                    .select("GLOBALEVENTID", "DATEADDED", "Actor1Type1Code", "Actor1Geo_ADM1Code"))
-    w = Window.partitionBy("GLOBALEVENTID").orderBy(
-        F.col("DATEADDED").desc(), F.col("Actor1Type1Code").asc_nulls_last(),
-        F.col("Actor1Geo_ADM1Code").asc_nulls_last())
-    latest = attrs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    newest = attrs.groupBy("GLOBALEVENTID").agg(F.max("DATEADDED").alias("DATEADDED"))
+    order_key = F.struct(F.col("Actor1Type1Code").isNull(), "Actor1Type1Code",
+                         F.col("Actor1Geo_ADM1Code").isNull(), "Actor1Geo_ADM1Code")
+    latest = (attrs.join(newest, ["GLOBALEVENTID", "DATEADDED"], "left_semi")
+                   .groupBy("GLOBALEVENTID").agg(F.min(order_key).alias("_k"))
+                   .select("GLOBALEVENTID", F.col("_k.Actor1Type1Code").alias("Actor1Type1Code"),
+                           F.col("_k.Actor1Geo_ADM1Code").alias("Actor1Geo_ADM1Code")))
     return (ranked.join(latest, "GLOBALEVENTID", "left")
                   .select("rank", "GLOBALEVENTID", "mentions", "Actor1Type1Code", "Actor1Geo_ADM1Code"))
 

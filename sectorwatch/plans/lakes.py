@@ -29,6 +29,24 @@ def sink_events_lake(spark: SparkSession, root: str, lake: str | None = None) ->
     return lakes.read_lake(spark, lake).select(*cols, "Year", "Month", "Day")
 
 
+def lake_file_counts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Files, rows and bytes per Year/Month/Day folder of the event lake.
+
+    Without a given lake, all events are first appended to a fresh one. Counts come from
+    each row's file metadata, so the check reads no data columns.
+    """
+    if lake is None:
+        lake = new_folder(spark, "event-lake")
+        lake_sink.append_events(tables.events(spark, root), lake)
+    files = (lakes.read_lake(spark, lake)
+             .select("Year", "Month", "Day", F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_size").alias("_bytes"))
+             .groupBy("Year", "Month", "Day", "_path")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.max("_bytes").alias("_bytes")))
+    return files.groupBy("Year", "Month", "Day").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_rows").alias("rows"), F.sum("_bytes").alias("bytes"))
+
+
 def sink_mentions_lake(spark: SparkSession, root: str, lake: str | None = None, depth: int = 5) -> DataFrame:
     """Append all mentions to a lake partitioned by mention time and read it back."""
     lake = lake or new_folder(spark, "mention-lake")

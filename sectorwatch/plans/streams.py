@@ -61,11 +61,12 @@ def stream_sector_summary(spark: SparkSession, root: str, out: str | None = None
 
 def stream_late_cutoff_summary(spark: SparkSession, root: str, delay: str = "45 days",
                                out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Monthly impact summary closed by a watermark; events of closed months are discarded."""
+    """Sector summary whose months close after a watermark delay; later arrivals are discarded."""
     out, checkpoint = _folders(spark, "stream-cutoff", out, checkpoint)
     events = stream_table(spark, tables.table_path(root, tables.EVENTS))
-    run_until_caught_up(summary.start_late_cutoff_summary(events, out, checkpoint, delay))
-    return spark.read.parquet(out)
+    mentions = stream_table(spark, tables.table_path(root, tables.MENTIONS))
+    run_until_caught_up(summary.start_late_cutoff_summary(events, mentions, out, checkpoint, delay))
+    return summary.sector_summary_view(spark, out)
 
 
 def land_new_files(spark: SparkSession, root: str, lake_root: str | None = None,

@@ -13,7 +13,9 @@ from sectorwatch.functions.columns import month_start, safe_ratio
 from sectorwatch.operators import events as ev
 from sectorwatch.operators import mentions as mn
 from sectorwatch.operators import quality, summary, trends
+from sectorwatch.sinks import served as served_sink
 from sectorwatch.sources import tables
+from sectorwatch.workspace import new_folder
 
 # Month the monthly jobs use when none is given.
 DEFAULT_MONTH = "2019-07"
@@ -73,14 +75,23 @@ def sector_summary_approx(spark: SparkSession, root: str, rsd: float = 0.05) ->
     return summary.summarise_feed_keys(_joined(spark, root), exact=False, rsd=rsd)
 
 
-def backfill_summary(spark: SparkSession, root: str) -> DataFrame:
-    """All-history summary by state, year, month and sector, in served names and types."""
-    return backfill(tables.events(spark, root), tables.mentions(spark, root))
+def backfill_summary(spark: SparkSession, root: str, served_store: str | None = None) -> DataFrame:
+    """All-history summary by state, year, month and sector, published to the served table.
+
+    The summary is computed once into a run folder (served names and types), appended
+    from there to the served store, and returned as stored in the run folder.
+    """
+    staged = new_folder(spark, "backfill-summary")
+    served_sink.served_form(backfill(tables.events(spark, root), tables.mentions(spark, root))) \
+        .write.parquet(staged)
+    result = spark.read.parquet(staged)
+    served_sink.append_parquet(result, served_store or new_folder(spark, "served"))
+    return result.select(*summary.SERVED_KEYS, "event_counts", "goldsteinscale_norm_sum", "confidence_sum")
 
 
 def summary_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first 20 backfill summary groups in key order."""
-    return summary.first_groups(backfill_summary(spark, root), n)
+    return summary.first_groups(backfill(tables.events(spark, root), tables.mentions(spark, root)), n)
 
 
 def trend_entry(spark: SparkSession, root: str, state: str = "CA", sector: str = "BUS") -> DataFrame:

@@ -58,10 +58,13 @@ def append_jdbc(summary: DataFrame, url: str, table: str, properties: dict | Non
     """Append summary rows to a database table in served names and types.
 
     String columns are declared VARCHAR so that databases without a TEXT type accept
-    the table when Spark creates it.
+    the table when Spark creates it. Spark's JDBC writer can only append or overwrite a
+    whole table; month replacement goes through the Parquet store.
     """
     props = dict(properties or {})
     props.setdefault("createTableColumnTypes", "state VARCHAR(4), actor1type1code VARCHAR(3)")
+    # The summary is small; a few connections write it without flooding the database.
+    props.setdefault("numPartitions", "4")
     served_form(summary).write.jdbc(url, table, mode="append", properties=props)
 
 

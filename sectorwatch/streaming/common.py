@@ -25,19 +25,24 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     Without ``schema`` the table's current files give it; pass one for a folder that
     may still be empty.
     """
-    files = [] if schema is not None else spark.read.parquet(path).inputFiles()
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A file stream watches a folder; a table stored as one file is watched through its folder.
-    if len(files) == 1 and files[0].endswith(path.rstrip("/")):
+    if _is_single_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file rather than a folder (at most two listed paths reach the driver)."""
+    found = (spark.read.format("binaryFile").load(path).select("path").limit(2).collect())
+    return len(found) == 1 and found[0]["path"].rstrip("/").endswith(path.rstrip("/"))
+
+
 def write_batch(folder: str):
     """A ``foreachBatch`` function writing each micro-batch under ``batch_id=<n>`` (idempotent)."""
     def _write(batch: DataFrame, batch_id: int) -> None:

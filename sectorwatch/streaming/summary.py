@@ -59,6 +59,8 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("d_conf_n", T.LongType()),
 ])
 
+CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
+
 ROW_STATE = T.StructType([
     T.StructField("state", T.StringType()),
     T.StructField("year", T.IntegerType()),
@@ -139,16 +141,19 @@ def _update(key, pdfs, state):
         rows, conf_sum, conf_n, mention_rows = [], 0.0, 0, 0
     before = _contribution(rows, conf_sum, conf_n, mention_rows)
     for pdf in pdfs:
-        ev = pdf[pdf["is_event"].astype(bool)]
-        for r in ev[["state", "year", "monthyear", "actor1type1code", "impact"]].itertuples(index=False):
-            yr = _clean(r.year)
-            rows.append((r.state, None if yr is None else int(yr), _clean(r.monthyear),
-                         r.actor1type1code, _clean(r.impact)))
-        mt = pdf[~pdf["is_event"].astype(bool)]
-        if not mt.empty:
-            conf_sum += float(mt["conf_sum"].fillna(0.0).sum())
-            conf_n += int(mt["conf_n"].fillna(0).sum())
-            mention_rows += int(mt["mention_rows"].fillna(0).sum())
+        is_event = pdf["is_event"].to_numpy().astype(bool)
+        if is_event.any():
+            cols = [pdf[c].to_numpy()[is_event] for c in
+                    ("state", "year", "monthyear", "actor1type1code", "impact")]
+            for st, yr, my, sec, impact in zip(*cols):
+                yr, impact = _clean(yr), _clean(impact)
+                rows.append((st, None if yr is None else int(yr), _clean(my), sec,
+                             None if impact is None else float(impact)))
+        if not is_event.all():
+            m = ~is_event
+            conf_sum += float(sum(v for v in pdf["conf_sum"].to_numpy()[m] if _clean(v) is not None))
+            conf_n += int(sum(v for v in pdf["conf_n"].to_numpy()[m] if _clean(v) is not None))
+            mention_rows += int(sum(v for v in pdf["mention_rows"].to_numpy()[m] if _clean(v) is not None))
     after = _contribution(rows, conf_sum, conf_n, mention_rows)
     state.update((rows, conf_sum, conf_n, mention_rows))
     zero = (0, 0.0, 0, 0.0, 0)
@@ -158,7 +163,7 @@ def _update(key, pdfs, state):
         if a != b:
             changes.append((*g, a[0] - b[0], a[1] - b[1], a[2] - b[2], a[3] - b[3], a[4] - b[4]))
     if changes:
-        yield pd.DataFrame(changes, columns=[f.name for f in CHANGE_SCHEMA.fields])
+        yield pd.DataFrame(changes, columns=CHANGE_COLUMNS)
 
 
 def start_sector_summary(events: DataFrame, mentions: DataFrame, out: str, checkpoint: str,
@@ -187,26 +192,103 @@ def sector_summary_view(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- month summary closed by a watermark ----
 
-def start_late_cutoff_summary(events: DataFrame, out: str, checkpoint: str, delay: str = "45 days",
-                              available_now: bool = True) -> StreamingQuery:
-    """Impact summary per (state, month, sector) that closes a month after ``delay``.
+CLOSED_INPUT_SCHEMA = T.StructType(INPUT_SCHEMA.fields + [T.StructField("event_time", T.TimestampType()),
+                                                          T.StructField("event_ms", T.LongType())])
+
+CLOSED_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("close_ms", T.LongType())])
+
+
+def _month_close_ms(month_first_day) -> int:
+    """Epoch milliseconds (UTC) of the first instant after the month."""
+    year, month = month_first_day.year, month_first_day.month
+    nxt = pd.Timestamp(year=year + (month == 12), month=month % 12 + 1, day=1, tz="UTC")
+    return int(nxt.value // 1_000_000)
+
 
-    The event time is the event month's first day. The watermark trails the latest
-    event month seen by ``delay``; a month's row is written once the watermark passes
-    it, and events of a closed month arriving later are discarded. Counts are
-    HyperLogLog estimates, the only distinct count a streaming aggregation keeps.
+def _combine_timed_mentions(batches):
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        g = pdf.groupby(["GLOBALEVENTID", "event_ms"], dropna=False)
+        out = pd.DataFrame({"conf_sum": g["Confidence"].sum(min_count=1).astype("float64"),
+                            "conf_n": g["Confidence"].count().astype("int64"),
+                            "mention_rows": g.size().astype("int64"),
+                            "event_time": g["event_time"].max()}).reset_index()
+        out["conf_sum"] = out["conf_sum"].fillna(0.0)
+        for c in ("state", "year", "monthyear", "actor1type1code", "impact"):
+            out[c] = None
+        out["is_event"] = False
+        yield out[[f.name for f in CLOSED_INPUT_SCHEMA.fields]]
+
+
+def _close_months(key, pdfs, state):
+    if state.hasTimedOut:
+        rows_state, conf_sum, conf_n, mention_rows, _ = state.get
+        state.remove()
+        contribution = _contribution([tuple(r) for r in rows_state], conf_sum, conf_n, mention_rows)
+        if contribution:
+            yield pd.DataFrame([(*g, *v) for g, v in contribution.items()], columns=CHANGE_COLUMNS)
+        return
+    if state.exists:
+        rows_state, conf_sum, conf_n, mention_rows, close_ms = state.get
+        rows = [tuple(r) for r in rows_state]
+    else:
+        rows, conf_sum, conf_n, mention_rows, close_ms = [], 0.0, 0, 0, None
+    latest_ms = None
+    for pdf in pdfs:
+        is_event = pdf["is_event"].to_numpy().astype(bool)
+        if len(pdf):
+            t = int(pdf["event_ms"].max())
+            latest_ms = t if latest_ms is None else max(latest_ms, t)
+        if is_event.any():
+            cols = [pdf[c].to_numpy()[is_event] for c in
+                    ("state", "year", "monthyear", "actor1type1code", "impact")]
+            for st, yr, my, sec, impact in zip(*cols):
+                yr, impact = _clean(yr), _clean(impact)
+                rows.append((st, None if yr is None else int(yr), _clean(my), sec,
+                             None if impact is None else float(impact)))
+                close = _month_close_ms(my)
+                close_ms = close if close_ms is None else min(close_ms, close)
+        if not is_event.all():
+            m = ~is_event
+            conf_sum += float(sum(v for v in pdf["conf_sum"].to_numpy()[m] if _clean(v) is not None))
+            conf_n += int(sum(v for v in pdf["conf_n"].to_numpy()[m] if _clean(v) is not None))
+            mention_rows += int(sum(v for v in pdf["mention_rows"].to_numpy()[m] if _clean(v) is not None))
+    if close_ms is None and latest_ms is not None:
+        # Only mentions so far: any event they belong to is dated no later than the
+        # latest mention's month, so the state can go once that month has closed.
+        close_ms = _month_close_ms(pd.Timestamp(latest_ms, unit="ms"))
+    state.update((rows, conf_sum, conf_n, mention_rows, close_ms))
+    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
+    return
+    yield
+
+
+def start_late_cutoff_summary(events: DataFrame, mentions: DataFrame, out: str, checkpoint: str,
+                              delay: str = "45 days", available_now: bool = True) -> StreamingQuery:
+    """Summary per (state, year, month, sector) whose months close after a watermark delay.
+
+    Event time is an event's month start, or a mention's time. The watermark trails the
+    latest event time seen by ``delay``. Per event id, a stateful step keeps the
+    event's rows and confidence; once the watermark passes the end of the event's
+    month, the event's contribution is written once and its state dropped, so state
+    stays bounded. Rows behind the watermark are discarded: events of closed months,
+    and mentions of events already closed, no longer count.
     """
-    q = qualify_events(events).withColumn(
-        "_month", F.to_timestamp(month_start("MonthYear")))
-    agg = (q.where(F.col("_month").isNotNull())
-            .withWatermark("_month", delay)
-            .groupBy("_month", "state", F.col("Actor1Type1Code").alias("actor1type1code"))
-            .agg(F.approx_count_distinct("GLOBALEVENTID", 0.05).alias("event_counts"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.sum("GoldsteinScale_norm").alias("goldsteinscale_norm_sum"))
-            .select("state", F.to_date("_month").alias("monthyear"), "actor1type1code",
-                    "event_counts", "rows", "goldsteinscale_norm_sum"))
-    w = (agg.writeStream.format("parquet").outputMode("append")
-            .option("path", out).option("checkpointLocation", checkpoint))
+    ev = (event_inputs(events).withColumn("event_time", F.to_timestamp("monthyear"))
+                              .where(F.col("event_time").isNotNull())
+                              .withColumn("event_ms", F.unix_millis("event_time")))
+    mt_time = F.coalesce(F.try_to_timestamp(F.substring("MentionTimeDate", 1, 12), F.lit("yyyyMMddHHmm")),
+                         F.try_to_timestamp(F.substring("MentionTimeDate", 1, 8), F.lit("yyyyMMdd")))
+    mt = (mentions.select("GLOBALEVENTID", "Confidence", mt_time.alias("event_time"))
+                  .where(F.col("event_time").isNotNull())
+                  .withColumn("event_ms", F.unix_millis("event_time"))
+                  .mapInPandas(_combine_timed_mentions, CLOSED_INPUT_SCHEMA))
+    merged = ev.select(*[f.name for f in CLOSED_INPUT_SCHEMA.fields]).unionByName(mt) \
+        .withWatermark("event_time", delay)
+    closed = merged.groupBy("GLOBALEVENTID").applyInPandasWithState(
+        _close_months, CHANGE_SCHEMA, CLOSED_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    w = (closed.writeStream.format("parquet").outputMode("append")
+               .option("path", out).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

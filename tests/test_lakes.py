@@ -96,3 +96,12 @@ def test_compaction_keeps_rows(spark, scratch):
     days = list((scratch / "daily").glob("Year=*/Month=*/Day=*"))
     assert len(days) == 7
     assert all(len(list(d.glob("*.parquet"))) == 1 for d in days)
+
+
+def test_lake_file_counts_cover_every_row(spark, scratch, data_dir):
+    root = str(data_dir / "sf0.001")
+    counts = lake_jobs.lake_file_counts(spark, root, None)
+    total = spark.read.parquet(f"{root}/news_events.parquet").count()
+    agg = counts.agg(F.sum("rows").alias("rows"), F.min("files").alias("min_files"),
+                     F.max("files").alias("max_files"), F.min("bytes").alias("min_bytes")).first()
+    assert agg["rows"] == total and agg["min_files"] >= 1 and agg["max_files"] <= 2 and agg["min_bytes"] > 0

@@ -4,6 +4,11 @@ import contextlib
 import io
 
 from sectorwatch.plans import lakes, summaries
+from sectorwatch.sources import tables
+
+
+def backfill_plan(spark, root):
+    return summaries.backfill(tables.events(spark, root), tables.mentions(spark, root))
 
 
 def plan_of(df) -> str:
@@ -20,13 +25,13 @@ def test_qualification_filters_reach_the_scan(spark, data_dir):
 
 
 def test_summary_reads_only_needed_columns(spark, data_dir):
-    plan = plan_of(summaries.backfill_summary(spark, str(data_dir / "sf0.001")))
+    plan = plan_of(backfill_plan(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<GLOBALEVENTID:string,Confidence:int>" in plan
     assert "SOURCEURL" not in plan and "Extras" not in plan
 
 
 def test_batch_summary_stays_in_the_jvm(spark, data_dir):
-    plan = plan_of(summaries.backfill_summary(spark, str(data_dir / "sf0.001")))
+    plan = plan_of(backfill_plan(spark, str(data_dir / "sf0.001")))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
 

@@ -111,3 +111,35 @@ def test_landing_lands_each_line_once(spark, scratch, tables_root):
     assert landed.select("file_name", "line_no").distinct().count() == valid.count()
     quarantined = spark.read.parquet(f"{root}/{landing.QUARANTINE_DIR}")
     assert quarantined.count() == lines.count() - valid.count()
+
+
+def test_closed_months_ignore_later_arrivals(spark, scratch, tables_root):
+    events, mentions = tables.events(spark, tables_root), tables.mentions(spark, tables_root)
+    early_ev = events.where(F.substring("MonthYear", 1, 6) <= "202006")
+    early_mt = mentions.where(F.substring("MentionTimeDate", 1, 6) <= "202006")
+    late_ev = events.where(~(F.substring("MonthYear", 1, 6) <= "202006"))
+    late_mt = mentions.where(~(F.substring("MentionTimeDate", 1, 6) <= "202006")
+                             | F.col("MentionTimeDate").isNull())
+    ev_src, mt_src = str(scratch / "ev"), str(scratch / "mt")
+    out, ck = str(scratch / "out"), str(scratch / "ck")
+
+    def run():
+        q = summary.start_late_cutoff_summary(stream_table(spark, ev_src, None, EVENT_SCHEMA),
+                                              stream_table(spark, mt_src, None, mentions.schema),
+                                              out, ck, delay="45 days")
+        run_until_caught_up(q)
+
+    arrive([early_ev], ev_src)
+    arrive([early_mt], mt_src)
+    run()
+    arrive([late_ev], ev_src)
+    arrive([late_mt], mt_src)
+    run()
+    got = summary.sector_summary_view(spark, out)
+    # Months up to April 2020 closed after the first arrival: later mentions no longer count.
+    early_closed = summaries.backfill(early_ev, early_mt).where(F.col("monthyear") <= "2020-04-01")
+    same(got.where(F.col("monthyear") <= "2020-04-01"), early_closed, "closed early")
+    # Months closed by the second arrival saw every row of theirs.
+    later = summaries.backfill(events, mentions).where(
+        (F.col("monthyear") > "2020-04-01") & (F.col("monthyear") <= "2020-10-01"))
+    same(got.where(F.col("monthyear") > "2020-04-01"), later, "closed later")
