@@ -9,6 +9,8 @@ one state-month's sectors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +81,36 @@ def share_series(served: DataFrame, state: str, sector: str, start=None, end=Non
                   .orderBy(F.col("time").asc_nulls_last()))
 
 
+# The dashboard's share panel as SQL text with named parameters (:state, and :start, :end
+# where NULL leaves that side open); the served DataFrame is bound as {served}.
+SHARE_PANEL_SQL = """
+SELECT monthyear AS time,
+       try_divide(goldsteinscale_norm_sum * 100,
+                  nullif(sum(goldsteinscale_norm_sum) OVER (PARTITION BY monthyear), 0)) AS impact,
+       try_divide(confidence_sum * 100,
+                  nullif(sum(confidence_sum) OVER (PARTITION BY monthyear), 0)) AS confidence,
+       :state AS metric,
+       actor1type1code
+FROM {served}
+WHERE rtrim(state) = :state
+  AND (:start IS NULL OR monthyear >= :start) AND (:end IS NULL OR monthyear <= :end)
+"""
+
+
+def share_series_sql(spark, served: DataFrame, state: str, sector: str,
+                     start: str | None = None, end: str | None = None) -> DataFrame:
+    """The share series as a parameterised SQL query over the served rows.
+
+    Values are bound as parameters, never pasted into the text; the sector is picked
+    after the window so the totals cover every sector.
+    """
+    bounds = {"start": None if start is None else dt.date.fromisoformat(str(start)),
+              "end": None if end is None else dt.date.fromisoformat(str(end))}
+    shares = spark.sql(SHARE_PANEL_SQL, args={"state": state, **bounds}, served=served)
+    return (shares.where(F.col("actor1type1code") == F.lit(sector)).drop("actor1type1code")
+                  .orderBy(F.col("time").asc_nulls_last()))
+
+
 def average_series(served: DataFrame, state: str, sector: str, start=None, end=None) -> DataFrame:
     """Monthly mean impact and confidence per event of one sector in one state."""
     rows = select_state_sector(served, state, sector)

@@ -1,9 +1,9 @@
-"""Reference SQL stating what a job returns, for checking the jobs against another engine.
+"""SQL stating what a job returns, for checking the jobs against another engine.
 
 Each ``<job>.sql`` file beside the job modules is DuckDB SQL over views named after
 the stored tables (news_events, news_mentions, feed_lines, feed_manifest,
 served_trends). Jobs whose result is an estimate, depends on zip decoding, or leaves
-a choice open have no reference SQL.
+a choice open have no such SQL.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     return resources.files("sectorwatch.plans").joinpath(f"{job}.sql").read_text()
 
 
-def jobs_with_reference_sql() -> list[str]:
+def jobs_with_expected_sql() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files("sectorwatch.plans").iterdir()
                   if p.name.endswith(".sql"))

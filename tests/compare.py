@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Helpers comparing a Spark result with DuckDB SQL of the expected result as multisets of rows."""
 
 from __future__ import annotations
 

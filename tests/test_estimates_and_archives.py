@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against exact or brute-force versions."""
+"""Jobs without expected-result SQL, checked against exact or brute-force versions."""
 
 import io
 import zipfile

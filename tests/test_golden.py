@@ -102,3 +102,19 @@ def test_shares_total_one_hundred(spark, data_dir):
                     .where(F.col("n") > 0).collect())
     assert totals and all(abs(r["t"] - 100.0) < 1e-6 for r in totals
                           if r["t"] is not None and abs(r["t"]) < 1e12)
+
+
+def test_share_series_sql_matches_dataframe_version(spark, data_dir):
+    served = spark.read.parquet(str(data_dir / "odd" / "served_trends.parquet"))
+    for state, sector in (("CA", "BUS"), ("TX", "GOV"), ("ca", "BUS")):
+        def key(r):
+            return (str(r["time"]), r["impact"] is None, r["impact"] or 0.0, r["confidence"] or 0.0)
+        a = sorted(trends.share_series(served, state, sector).collect(), key=key)
+        b = sorted(trends.share_series_sql(spark, served, state, sector).collect(), key=key)
+        assert [r["time"] for r in a] == [r["time"] for r in b]
+        for x, y in zip(a, b):
+            assert x["metric"] == y["metric"]
+            for c in ("impact", "confidence"):
+                assert (x[c] is None and y[c] is None) or x[c] == pytest.approx(y[c])
+    ranged = trends.share_series_sql(spark, served, "CA", "BUS", "2018-01-01", "2018-12-01").collect()
+    assert ranged and all("2018-01-01" <= str(r["time"]) <= "2018-12-01" for r in ranged)
