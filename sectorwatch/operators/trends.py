@@ -2,9 +2,8 @@
 
 The served table holds sums and counts per (state, month, sector); ratios are
 computed on read. State codes in the served table may carry trailing blanks, so
-they are compared without them. Totals per state and month are window sums
-partitioned by (state, month): one shuffle, and a partition never holds more than
-one state-month's sectors.
+they are compared without them. Totals per state and month are aggregates joined
+back, so no task holds a whole state-month.
 """
 
 from __future__ import annotations
@@ -43,17 +42,21 @@ def state_month_totals(served: DataFrame) -> DataFrame:
                  F.sum("confidence_sum").alias("confidence_total")))
 
 
-def _state_month():
-    return Window.partitionBy("state", "monthyear")
-
-
 def attach_state_totals(served: DataFrame) -> DataFrame:
-    """Each served row beside its state's all-sector totals for the same month."""
-    return with_clean_state(served).select(
-        *SERVED,
-        F.sum("goldsteinscale_norm_sum").over(_state_month()).alias("state_impact_total"),
-        F.sum("confidence_sum").over(_state_month()).alias("state_confidence_total"),
-    )
+    """Each served row beside its state's all-sector totals for the same month.
+
+    The totals are an aggregate (combined map-side, so a state-month stored many times
+    over never lands whole in one task) joined back on (state, monthyear), NULL
+    matching NULL.
+    """
+    rows = with_clean_state(served)
+    totals = rows.groupBy("state", "monthyear").agg(
+        F.sum("goldsteinscale_norm_sum").alias("state_impact_total"),
+        F.sum("confidence_sum").alias("state_confidence_total"))
+    t = totals.select(F.col("state").alias("_s"), F.col("monthyear").alias("_m"),
+                      "state_impact_total", "state_confidence_total")
+    on = [rows["state"].eqNullSafe(t["_s"]), rows["monthyear"].eqNullSafe(t["_m"])]
+    return rows.join(t, on, "inner").select(*SERVED, "state_impact_total", "state_confidence_total")
 
 
 def sector_shares(served: DataFrame) -> DataFrame:

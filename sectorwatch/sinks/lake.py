@@ -124,14 +124,14 @@ def raw_zone_rows(lines: DataFrame) -> DataFrame:
 
 
 def write_raw_zone(rows: DataFrame, zone: str) -> None:
-    """Store raw lines as text folders kind=<kind>/stamp=<stamp>, one file per feed file.
+    """Store raw lines as text folders kind=<kind>/stamp=<stamp>.
 
-    Lines keep their order inside the file, so a reader recovers line numbers by
-    position. A feed file is bounded by the publication interval, so writing each
-    file from one task holds at most one file's lines. Lines are written as they came,
-    trailing carriage returns included, each ended by a newline.
+    Each stored text line is the feed line's number, a tab, and the feed line exactly as
+    it came (trailing carriage returns included), so line numbers survive without
+    relying on file order. Rows are rebalanced on (kind, stamp): one writer per feed
+    file, and an oversized file is split across writers.
     """
-    ordered = (rows.repartition("kind", "stamp")
-                   .sortWithinPartitions("kind", "stamp", "line_no")
-                   .select("kind", "stamp", F.col("line").alias("value")))
-    ordered.write.mode("append").partitionBy("kind", "stamp").option("lineSep", "\n").text(zone)
+    staged = rows.select("kind", "stamp",
+                         F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("line")).alias("value"))
+    (cluster_for_write(staged, ("kind", "stamp"))
+        .write.mode("append").partitionBy("kind", "stamp").option("lineSep", "\n").text(zone))

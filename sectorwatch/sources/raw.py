@@ -1,8 +1,9 @@
 """Readers for raw feed text: unzipped feed files and the raw text zone.
 
-Both return ``(…, line_no, line)`` rows. A feed file is read whole by one task (it
-is bounded by the 15-minute publication interval) so that line numbers follow the
-file's own order; files are spread across tasks.
+Both return ``(…, line_no, line)`` rows. An unzipped feed file is read whole by one
+task (it is bounded by the 15-minute publication interval) so that line numbers follow
+the file's own order; files are spread across tasks. The raw zone stores each line's
+number with it and is read as ordinary splittable text.
 """
 
 from __future__ import annotations
@@ -37,10 +38,14 @@ def read_feed_files(spark: SparkSession, folder: str, kind: str | None = None) -
 def read_raw_zone(spark: SparkSession, zone: str, kind: str = "*", stamp_prefix: str = "") -> DataFrame:
     """Lines stored in the raw zone: ``(kind, stamp, line_no, line)``.
 
-    ``stamp_prefix`` selects folders by the start of their stamp (for example a
-    zero-padded 'yyyyMM'), so only that month's folders are listed and read.
+    Each stored text line holds the feed line's number and the line, separated by the
+    first tab. ``stamp_prefix`` selects folders by the start of their stamp (for example
+    a zero-padded 'yyyyMM'), so only that month's folders are listed and read.
     """
     path = f"{zone.rstrip('/')}/kind={kind}/stamp={stamp_prefix}*"
-    files = (spark.read.schema("value string, kind string, stamp string")
-                  .option("basePath", zone).text(path, wholetext=True))
-    return _numbered(files, ["kind", "stamp"])
+    stored = (spark.read.schema("value string, kind string, stamp string")
+                   .option("basePath", zone).option("lineSep", "\n").text(path))
+    tab = F.instr("value", "\t")
+    return stored.select("kind", "stamp",
+                         F.substring("value", F.lit(1), tab - 1).cast("long").alias("line_no"),
+                         F.substring("value", tab + 1, F.length("value")).alias("line"))
