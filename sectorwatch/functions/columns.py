@@ -95,8 +95,11 @@ def mention_time_parts(stamp: Column | str, depth: int = 5) -> dict[str, Column]
 
 
 def stamp_time(stamp: Column | str) -> Column:
-    """UTC timestamp of a 14-digit feed stamp from its minute part; NULL for other texts."""
+    """Instant of a 14-digit feed stamp's minute, read as UTC; NULL for other texts.
+
+    The text is parsed with an explicit '+0000' offset, so the instant does not depend
+    on the session time zone.
+    """
     c = col_of(stamp)
-    return F.when(
-        c.rlike(r"^[0-9]{14}$"), F.try_to_timestamp(F.substring(c, 1, 12), F.lit("yyyyMMddHHmm"))
-    )
+    utc = F.try_to_timestamp(F.concat(F.substring(c, 1, 12), F.lit("+0000")), F.lit("yyyyMMddHHmmZ"))
+    return F.when(c.rlike(r"^[0-9]{14}$"), utc)
