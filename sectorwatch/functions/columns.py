@@ -73,6 +73,25 @@ def month_prefix(stamp: Column | str) -> Column:
     return F.substring(col_of(stamp), 1, 6)
 
 
+def month_at_most(text: Column | str, yyyymm: str) -> Column:
+    """The text's first six characters are at most 'yyyyMM' (string order).
+
+    Written as ``text < 'yyyyMM' OR text startswith 'yyyyMM'``, which means the same
+    thing but reaches the Parquet scan, so row groups of later months can be skipped.
+    """
+    c = col_of(text)
+    return (c < F.lit(yyyymm)) | c.startswith(yyyymm)
+
+
+def in_months(text: Column | str, months) -> Column:
+    """The text starts with one of the given 'yyyyMM' months (pushable to the scan)."""
+    c = col_of(text)
+    cond = F.lit(False)
+    for m in months:
+        cond = cond | c.startswith(m)
+    return cond
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when either is NULL or the denominator is zero."""
     return F.try_divide(numerator, F.when(denominator != 0, denominator))

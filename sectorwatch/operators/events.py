@@ -16,6 +16,7 @@ from sectorwatch.functions.columns import (
     TRACKED_COUNTRY,
     TRACKED_SECTORS,
     derive_state,
+    month_at_most,
     normalize_score,
 )
 
@@ -65,7 +66,7 @@ def events_dated_in(events: DataFrame, yyyymm: str) -> DataFrame:
 
 def published_by(events: DataFrame, yyyymm: str) -> DataFrame:
     """Event rows published (DATEADDED) in or before one 'yyyyMM' month."""
-    return events.where(F.substring("DATEADDED", 1, 6) <= F.lit(yyyymm))
+    return events.where(month_at_most("DATEADDED", yyyymm))
 
 
 def invalid_scores(events: DataFrame, score_min: float = SCORE_MIN, score_max: float = SCORE_MAX) -> DataFrame:

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.functions.columns import event_date_parts, mention_time_parts, month_prefix
+from sectorwatch.functions.columns import (
+    event_date_parts,
+    in_months,
+    mention_time_parts,
+    month_at_most,
+    month_prefix,
+)
 from sectorwatch.sources.feed import file_kind, file_stamp
 
 EVENT_PARTITIONS = ("Year", "Month", "Day")
@@ -74,9 +80,9 @@ def land_event_batches(events: DataFrame, lake: str, months=None, through: str |
     batch = month_prefix("DATEADDED")
     rows = events
     if months is not None:
-        rows = rows.where(batch.isin(*list(months)))
+        rows = rows.where(in_months("DATEADDED", months))
     if through is not None:
-        rows = rows.where(batch <= F.lit(through))
+        rows = rows.where(month_at_most("DATEADDED", through))
     staged = (rows.withColumn("event_year", _empty_as_null(F.substring("SQLDATE", 1, 4)))
                   .withColumn("event_month", _empty_as_null(F.substring("SQLDATE", 5, 2)))
                   .withColumn("event_day", _empty_as_null(F.substring("SQLDATE", 7, 2)))
@@ -90,12 +96,11 @@ def land_event_batches(events: DataFrame, lake: str, months=None, through: str |
 def land_mention_months(mentions: DataFrame, lake: str, months=None, through: str | None = None,
                         depth: int = 5) -> None:
     """Land mentions made in the given months, replacing only those months' time folders."""
-    month = month_prefix("MentionTimeDate")
     rows = mentions.where(F.col("MentionTimeDate").isNotNull())
     if months is not None:
-        rows = rows.where(month.isin(*list(months)))
+        rows = rows.where(in_months("MentionTimeDate", months))
     if through is not None:
-        rows = rows.where(month <= F.lit(through))
+        rows = rows.where(month_at_most("MentionTimeDate", through))
     cols = MENTION_PARTITIONS[:depth]
     staged = mentions_with_partitions(rows, depth)
     (cluster_for_write(staged, cols)
