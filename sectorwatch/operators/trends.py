@@ -221,3 +221,27 @@ def national_trend(joined: DataFrame, confidence: str = "avg_confidence") -> Dat
     return g.select("*",
                     safe_ratio(F.col("impact_sum"), F.col("event_counts")).alias("mean_impact"),
                     safe_ratio(F.col("confidence_sum"), F.col("event_counts")).alias("mean_confidence"))
+
+
+def drift_against(served: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Served sums beside freshly computed ones per (state, monthyear, sector).
+
+    Served rows are totalled per group first (repeated appends included, trailing
+    blanks of the state ignored); a group missing on one side has NULLs there.
+    """
+    keys = ["state", "monthyear", "actor1type1code"]
+
+    def totals(df: DataFrame, prefix: str) -> DataFrame:
+        return (with_clean_state(df).groupBy(*keys)
+                .agg(F.sum("event_counts").cast("long").alias(f"{prefix}_counts"),
+                     F.sum("goldsteinscale_norm_sum").alias(f"{prefix}_impact"),
+                     F.sum("confidence_sum").alias(f"{prefix}_confidence")))
+
+    a, b = totals(served, "served"), totals(fresh, "fresh")
+    b = b.select(*[F.col(k).alias(f"_{k}") for k in keys], "fresh_counts", "fresh_impact", "fresh_confidence")
+    on = [a[k].eqNullSafe(b[f"_{k}"]) for k in keys]
+    j = a.join(b, on, "full_outer")
+    return j.select(*[F.coalesce(F.col(k), F.col(f"_{k}")).alias(k) for k in keys],
+                    "served_counts", "fresh_counts", "served_impact", "fresh_impact",
+                    "served_confidence", "fresh_confidence",
+                    (F.col("fresh_impact") - F.col("served_impact")).alias("impact_change"))

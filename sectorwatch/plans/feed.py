@@ -39,6 +39,11 @@ def scan_tsv_mentions(spark: SparkSession, root: str) -> DataFrame:
     return feed.parse_mentions(tables.feed_lines(spark, root))
 
 
+def repeated_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that repeat within a feed file, which a summary built from raw lines counts again."""
+    return feed.repeated_lines_per_file(tables.feed_lines(spark, root))
+
+
 def scan_glob_events(spark: SparkSession, root: str) -> DataFrame:
     """Lines per event file, whatever the letter case of the file suffix."""
     return feed.lines_per_file(tables.feed_lines(spark, root), EVENT_KIND)

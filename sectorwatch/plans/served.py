@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorwatch.operators import trends
+from sectorwatch.plans.summaries import backfill
 from sectorwatch.sources import tables
 
 # Dashboard defaults: the panel's state and sector, and a chart range of one year.
@@ -62,3 +63,9 @@ def state_sector_yearly(spark: SparkSession, root: str) -> DataFrame:
 def served_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Served groups stored more than once by repeated appends."""
     return trends.duplicate_groups(tables.served_trends(spark, root))
+
+
+def served_backfill_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The served table against a fresh backfill, per state, month and sector."""
+    fresh = backfill(tables.events(spark, root), tables.mentions(spark, root))
+    return trends.drift_against(tables.served_trends(spark, root), fresh)

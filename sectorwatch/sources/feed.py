@@ -155,3 +155,11 @@ def lines_of_month(lines: DataFrame, yyyymm: str) -> DataFrame:
 def lines_per_file(lines: DataFrame, kind: str = EVENT_KIND) -> DataFrame:
     """Number of raw lines in each file of one kind, empty and malformed lines included."""
     return lines_of_kind(lines, kind).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def repeated_lines_per_file(lines: DataFrame) -> DataFrame:
+    """Per feed file: lines, distinct line texts and how many lines repeat an earlier one."""
+    counts = lines.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.groupBy("file_name")
+                  .agg(F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
+                  .withColumn("repeated_lines", F.col("lines") - F.col("distinct_lines")))
