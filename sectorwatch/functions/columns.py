@@ -92,6 +92,25 @@ def in_months(text: Column | str, months) -> Column:
     return cond
 
 
+def row_digest(df, columns=None) -> Column:
+    """A 256-bit digest identifying a row by all of its values (NULL equal to NULL).
+
+    The digest is SHA-256 of the row's JSON form; field names are part of it, so which
+    fields are NULL is never ambiguous. Doubles are normalised first (-0.0 as 0.0), as
+    grouping on the columns themselves would. Grouping by the digest instead of every
+    column shuffles 32 bytes per row instead of the whole row.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if columns is not None and f.name not in columns:
+            continue
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        cols.append(c.alias(f.name))
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when either is NULL or the denominator is zero."""
     return F.try_divide(numerator, F.when(denominator != 0, denominator))

@@ -14,28 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorwatch.functions.columns import month_prefix, month_start
+from sectorwatch.functions.columns import month_prefix, month_start, row_digest
 from sectorwatch.operators.events import qualified_condition, qualify_events
 from sectorwatch.sources.dimensions import STATE_CODES
 
 
 def repeated_events(events: DataFrame) -> DataFrame:
-    """Event ids delivered more than once: copies, distinct versions, first and last DATEADDED."""
-    versions = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Event ids delivered more than once: copies, distinct versions, first and last DATEADDED.
+
+    Versions are told apart by a digest of all 58 columns, so only the id, the digest
+    and DATEADDED are shuffled.
+    """
+    keyed = events.select("GLOBALEVENTID", "DATEADDED", row_digest(events).alias("_row"))
+    versions = keyed.groupBy("GLOBALEVENTID", "_row").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("DATEADDED").alias("_first"), F.max("DATEADDED").alias("_last"))
     return (versions.groupBy("GLOBALEVENTID")
                     .agg(F.sum("_n").alias("copies"),
                          F.count(F.lit(1)).alias("versions"),
-                         F.min("DATEADDED").alias("first_added"),
-                         F.max("DATEADDED").alias("last_added"))
+                         F.min("_first").alias("first_added"),
+                         F.max("_last").alias("last_added"))
                     .where(F.col("copies") > 1)
                     .select("GLOBALEVENTID", "copies", "versions",
                             (F.col("versions") == 1).alias("identical"), "first_added", "last_added"))
 
 
 def repeated_mentions_by_month(mentions: DataFrame) -> DataFrame:
-    """Per mention month: rows, distinct rows and extra copies of exactly repeated rows."""
-    versions = mentions.groupBy(*mentions.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy(month_prefix("MentionTimeDate").alias("month"))
+    """Per mention month: rows, distinct rows and extra copies of exactly repeated rows.
+
+    Rows are compared through a digest of all 16 columns (see ``row_digest``).
+    """
+    keyed = mentions.select(month_prefix("MentionTimeDate").alias("month"), row_digest(mentions).alias("_row"))
+    versions = keyed.groupBy("month", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    return (versions.groupBy("month")
                     .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
                     .withColumn("extra_copies", F.col("rows") - F.col("distinct_rows")))
 
@@ -139,13 +149,15 @@ def most_mentioned(events: DataFrame, mentions: DataFrame, n: int = 20) -> DataF
 def source_reach(events: DataFrame, mentions: DataFrame, rsd: float = 0.05) -> DataFrame:
     """Estimated distinct sources and exact distinct mention rows per (state, monthyear).
 
-    Mentions are first made distinct (a shuffle on the whole row, which spreads a hot
-    event across tasks), then reduced to one row per event holding its distinct-row
-    count and a mergeable HyperLogLog sketch of its sources. Only these per-event rows
-    meet the qualified events, and the sketches are unioned per state and month.
+    Mentions are first made distinct by (event, row digest), a shuffle of narrow rows
+    that also spreads a hot event across tasks, then reduced to one row per event
+    holding its distinct-row count and a mergeable HyperLogLog sketch of its sources.
+    Only these per-event rows meet the qualified events, and the sketches are unioned
+    per state and month.
     """
     lg_k = _lg_config_k(rsd)
-    per_event = (mentions.distinct()
+    keyed = mentions.select("GLOBALEVENTID", "MentionSourceName", row_digest(mentions).alias("_row"))
+    per_event = (keyed.dropDuplicates(["GLOBALEVENTID", "_row"])
                  .groupBy("GLOBALEVENTID")
                  .agg(F.count(F.lit(1)).alias("_rows"),
                       F.hll_sketch_agg("MentionSourceName", lg_k).alias("_sketch")))
