@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwatch.schemas import SERVED_COLUMNS, SERVED_SCHEMA
+from sectorwatch.workspace import new_folder
 
 
 def served_form(summary: DataFrame) -> DataFrame:
@@ -34,16 +35,25 @@ def read_parquet(spark: SparkSession, store: str) -> DataFrame:
 def replace_month(spark: SparkSession, rows: DataFrame, store: str, month_first_day: str) -> None:
     """Replace one month of a Parquet served store with ``rows``; other months stay as they are.
 
-    Uses a static-partition INSERT OVERWRITE through a temporary external table, so
-    the month's old rows go even when the new month has no rows at all, and running
-    it again with the same rows leaves the store unchanged.
+    The month's new rows are computed once into a run folder before the store is
+    touched. Non-empty rows then replace the month through a dynamic partition
+    overwrite, which Spark stages and swaps in at commit. An empty month is removed
+    through a static-partition INSERT OVERWRITE. Running it again with the same rows
+    leaves the store unchanged.
     """
+    first = F.lit(month_first_day).cast("date")
+    staged = new_folder(spark, "served-month")
+    served_form(rows).where(F.col("monthyear") == first).write.parquet(staged)
+    new_rows = spark.read.schema(SERVED_SCHEMA).parquet(staged)
+    if not new_rows.isEmpty():
+        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("monthyear").parquet(store))
+        return
     table = f"served_{uuid.uuid4().hex[:12]}"
     view = f"{table}_rows"
     cols = [c for c in SERVED_COLUMNS if c != "monthyear"]
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SERVED_SCHEMA.fields)
-    served_form(rows).where(F.col("monthyear") == F.lit(month_first_day).cast("date")) \
-        .createOrReplaceTempView(view)
+    new_rows.createOrReplaceTempView(view)
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY (monthyear) "
               f"LOCATION '{store}'")
     try:
