@@ -41,7 +41,7 @@ def archive_extract(spark: SparkSession, root: str, report: str | None = None) -
 
 def bad_archives(spark: SparkSession, root: str) -> DataFrame:
     """Fetched archives that cannot be unpacked or lack the expected member, with the reason."""
-    return archives.bad_archives(archives.unpack(tables.feed_archives(spark, root)))
+    return archives.inspect(tables.feed_archives(spark, root))
 
 
 def ingest_feed_archives(spark: SparkSession, root: str, start: str = DEFAULT_MONTH,

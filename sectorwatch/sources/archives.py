@@ -83,6 +83,26 @@ def unpack(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_extract_batches, EXTRACT_SCHEMA)
 
 
+def _problem_batches(batches):
+    for pdf in batches:
+        paths, problems = [], []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            problem, _ = _open_member(bytes(content), expected_member(path))
+            if problem is not None:
+                paths.append(path)
+                problems.append(problem)
+        if paths:
+            yield pd.DataFrame({"path": paths, "reason": problems})
+
+
+def inspect(archives: DataFrame) -> DataFrame:
+    """One row (path, reason) per archive that is unreadable or lacks its expected member.
+
+    Each member is read to prove the archive readable, but no lines are emitted.
+    """
+    return archives.select("path", "content").mapInPandas(_problem_batches, "path string, reason string")
+
+
 def member_lines(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("problem").isNull()).select("path", "line_no", "line")
 

@@ -17,6 +17,7 @@ def lines_df(spark, rows):
 
 
 def test_malformed_lines_drop_whatever_columns_are_read(spark):
+    # Made-up feed lines, some deliberately malformed.
     good = event_line("1")
     short = "\t".join(good.split("\t")[:30])
     long = event_line("3", extra=["surplus"])
@@ -93,6 +94,7 @@ def test_raw_zone_round_trip_and_month_read(spark, scratch):
 
 
 def test_manifest_selection(spark):
+    # Made-up manifest lines (sizes, checksums and urls are invented for the test).
     lines = ["10 aa http://x/v2/20190615000000.export.CSV.zip",
              "11 bb http://x/v2/20190701000000.export.CSV.zip",
              "12 cc http://x/v2/20190701000000.mentions.CSV.zip  ",
@@ -122,6 +124,7 @@ def _zip(member, text):
 
 
 def test_archives_unpack_and_report_bad_ones(spark):
+    # Made-up archives; the last one is deliberately cut in half to corrupt it.
     good = _zip("20200701000000.export.CSV", "l1\nl2\n")
     other = _zip("20200701000000.mentions.CSV", "m1\nm2\nm3")
     wrong_member = _zip("20200701001500.export.txt", "x\n")
@@ -140,3 +143,4 @@ def test_archives_unpack_and_report_bad_ones(spark):
     bad = dict(tuple(r) for r in archives.bad_archives(unpacked).collect())
     assert bad == {"file:/a/20200701001500.export.CSV.zip": "missing_member",
                    "file:/a/20200701003000.export.CSV.zip": "unreadable"}
+    assert dict(tuple(r) for r in archives.inspect(df).collect()) == bad
