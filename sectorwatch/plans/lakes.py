@@ -21,12 +21,18 @@ from sectorwatch.sources import lakes, tables
 from sectorwatch.workspace import new_folder
 
 
+def _as_ints(*columns, names=None):
+    """Partition columns as ints: folder values that are not numbers read as NULL."""
+    names = names or columns
+    return [F.col(c).try_cast("int").alias(n) for c, n in zip(columns, names)]
+
+
 def sink_events_lake(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Append all events to a Year/Month/Day Parquet lake and read it back."""
     lake = lake or new_folder(spark, "event-lake")
     lake_sink.append_events(tables.events(spark, root), lake)
     cols = [c for c in EVENT_FIELDS if c != "Year"]
-    return lakes.read_lake(spark, lake).select(*cols, "Year", "Month", "Day")
+    return lakes.read_lake(spark, lake).select(*cols, *_as_ints("Year", "Month", "Day"))
 
 
 def lake_file_counts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -52,7 +58,7 @@ def sink_mentions_lake(spark: SparkSession, root: str, lake: str | None = None,
     lake = lake or new_folder(spark, "mention-lake")
     lake_sink.append_mentions(tables.mentions(spark, root), lake, depth)
     parts = list(lake_sink.MENTION_PARTITIONS[:depth])
-    return lakes.read_lake(spark, lake).select(*MENTION_FIELDS, *parts)
+    return lakes.read_lake(spark, lake).select(*MENTION_FIELDS, *_as_ints(*parts))
 
 
 def land_month_idempotent(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
@@ -64,9 +70,9 @@ def land_month_idempotent(spark: SparkSession, root: str, month: str = DEFAULT_M
     for _ in range(runs):
         lake_sink.land_event_batches(events, lake, months=[m])
     return (lakes.read_lake(spark, lake).where(F.col(lake_sink.BATCH_COLUMN) == int(m))
-                 .select("GLOBALEVENTID", "SQLDATE", "DATEADDED", F.col("event_year").alias("Year"),
-                         F.col("event_month").alias("Month"), F.col("event_day").alias("Day"),
-                         lake_sink.BATCH_COLUMN))
+                 .select("GLOBALEVENTID", "SQLDATE", "DATEADDED",
+                         *_as_ints("event_year", "event_month", "event_day", names=("Year", "Month", "Day")),
+                         F.col(lake_sink.BATCH_COLUMN).try_cast("int").alias(lake_sink.BATCH_COLUMN)))
 
 
 def _landed_event_lake(spark: SparkSession, root: str, through: str | None = None) -> str:
@@ -102,7 +108,7 @@ def compact_mention_lake(spark: SparkSession, root: str, source_lake: str | None
         lake_sink.append_mentions(tables.mentions(spark, root), source_lake)
     target = target or new_folder(spark, "mention-lake-daily")
     lake_sink.compact(lakes.read_lake(spark, source_lake), target)
-    return lakes.read_lake(spark, target).select(*MENTION_FIELDS, "Year", "Month", "Day")
+    return lakes.read_lake(spark, target).select(*MENTION_FIELDS, *_as_ints("Year", "Month", "Day"))
 
 
 # ---- monthly refresh ----

@@ -142,13 +142,12 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
 def lines_of_month(lines: DataFrame, yyyymm: str) -> DataFrame:
     """Raw lines of files published in one month: names starting with the zero-padded 'yyyyMM'.
 
-    Keeps files of known kinds and adds their ``kind``.
+    Adds each file's ``kind`` ('export', 'mentions', or NULL for other files).
     """
     if len(yyyymm) != 6 or not yyyymm.isdigit():
         raise ValueError(f"month must be written yyyyMM, got {yyyymm!r}")
     return (lines.where(F.col("file_name").startswith(yyyymm))
                  .withColumn("kind", file_kind("file_name"))
-                 .where(F.col("kind").isNotNull())
                  .select("file_name", "line_no", "kind", "line"))
 
 

@@ -20,6 +20,11 @@ def _year_month(yyyymm: str):
     return int(yyyymm[:4]), int(yyyymm[4:6])
 
 
+def _part(name: str):
+    """A partition column as an int, whether its folder values were read as numbers or text."""
+    return F.col(name).try_cast("int")
+
+
 def events_of_month(lake: DataFrame, yyyymm: str, published_by: bool = False) -> DataFrame:
     """Rows of a landed event lake (event_year/event_month/event_day from SQLDATE) dated in one month.
 
@@ -27,14 +32,14 @@ def events_of_month(lake: DataFrame, yyyymm: str, published_by: bool = False) ->
     later (late arrivals of a later batch) stay out.
     """
     year, month = _year_month(yyyymm)
-    rows = lake.where((F.col("event_year") == year) & (F.col("event_month") == month))
+    rows = lake.where((_part("event_year") == year) & (_part("event_month") == month))
     if published_by:
-        rows = rows.where(F.col("batch_month") <= int(yyyymm))
+        rows = rows.where(_part("batch_month") <= int(yyyymm))
     return rows.where(F.col("SQLDATE").startswith(yyyymm))
 
 
 def mentions_of_month(lake: DataFrame, yyyymm: str) -> DataFrame:
     """Rows of a mention lake (partitioned by mention time) made in one month."""
     year, month = _year_month(yyyymm)
-    return (lake.where((F.col("Year") == year) & (F.col("Month") == month))
+    return (lake.where((_part("Year") == year) & (_part("Month") == month))
                 .where(F.col("MentionTimeDate").startswith(yyyymm)))
