@@ -33,8 +33,9 @@ def start_event_confidence(mentions: DataFrame, out: str, checkpoint: str,
     return _start(agg, out, checkpoint, available_now)
 
 
-def event_confidence_view(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["GLOBALEVENTID"]).select("GLOBALEVENTID", "mentions", "avg_confidence")
+def event_confidence_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    return latest_rows(spark, out, ["GLOBALEVENTID"], snapshots).select(
+        "GLOBALEVENTID", "mentions", "avg_confidence")
 
 
 # ---- one row per event id: the earliest delivery ----
@@ -52,8 +53,8 @@ def start_event_dedup(events: DataFrame, out: str, checkpoint: str,
     return _start(agg, out, checkpoint, available_now)
 
 
-def event_dedup_view(spark: SparkSession, out: str) -> DataFrame:
-    v = latest_rows(spark, out, ["GLOBALEVENTID"])
+def event_dedup_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    v = latest_rows(spark, out, ["GLOBALEVENTID"], snapshots)
     return v.select("GLOBALEVENTID", *[F.col(f"first.{c}").alias(c) for c in DEDUP_COLUMNS])
 
 
@@ -75,7 +76,7 @@ def start_mention_counts(mentions: DataFrame, out: str, checkpoint: str, availab
     return _start(agg, out, checkpoint, available_now)
 
 
-def mention_counts_view(spark: SparkSession, out: str) -> DataFrame:
-    v = latest_rows(spark, out, ["window_start", "MentionSourceName", "GLOBALEVENTID"])
+def mention_counts_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    v = latest_rows(spark, out, ["window_start", "MentionSourceName", "GLOBALEVENTID"], snapshots)
     return (v.groupBy("window_start", "MentionSourceName")
              .agg(F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("events")))

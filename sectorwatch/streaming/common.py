@@ -11,6 +11,7 @@ value of a key is its row in the highest batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,9 +58,79 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def latest_rows(spark: SparkSession, folder: str, keys) -> DataFrame:
-    """Current value of every key of an update-mode changelog: its row in the highest batch."""
+SNAPSHOT_UPTO = "upto"
+
+
+def _newest_snapshot(spark: SparkSession, snapshots: str | None):
+    """(rows, batch id) of the newest snapshot under ``snapshots``, or (None, None)."""
+    if not snapshots:
+        return None, None
+    try:
+        snap = spark.read.parquet(snapshots)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None, None
+        raise
+    upto = snap.agg(F.max(SNAPSHOT_UPTO)).first()[0]
+    if upto is None:
+        return None, None
+    return snap.where(F.col(SNAPSHOT_UPTO) == upto).drop(SNAPSHOT_UPTO), int(upto)
+
+
+def _changelog_since(spark: SparkSession, folder: str, snapshots: str | None) -> DataFrame:
+    """Changelog rows: the newest snapshot (as its batch) plus only the batches after it."""
     log = spark.read.parquet(folder)
+    snap, upto = _newest_snapshot(spark, snapshots)
+    if snap is None:
+        return log
+    return log.where(F.col(BATCH_ID) > upto).unionByName(snap.withColumn(BATCH_ID, F.lit(upto)))
+
+
+def latest_rows(spark: SparkSession, folder: str, keys, snapshots: str | None = None) -> DataFrame:
+    """Current value of every key of an update-mode changelog: its row in the highest batch.
+
+    With ``snapshots`` (see ``compact_changelog``), only the newest snapshot and the
+    batches after it are read.
+    """
+    log = _changelog_since(spark, folder, snapshots)
     values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _compact(spark: SparkSession, folder: str, snapshots: str, current) -> int:
+    upto = int(spark.read.parquet(folder).agg(F.max(BATCH_ID)).first()[0])
+    _, covered = _newest_snapshot(spark, snapshots)
+    if covered is not None and covered >= upto:
+        return covered
+    target = f"{snapshots.rstrip('/')}/{SNAPSHOT_UPTO}={upto}"
+    current(_changelog_since(spark, folder, snapshots).where(F.col(BATCH_ID) <= upto)) \
+        .write.mode("errorifexists").parquet(target)
+    return upto
+
+
+def compact_changelog(spark: SparkSession, folder: str, keys, snapshots: str) -> int:
+    """Write the current value of every key as a new snapshot; returns the batch it covers.
+
+    The snapshot goes to a new ``upto=<batch>`` folder and nothing is removed, so readers
+    of the changelog are never disturbed; afterwards views read the snapshot and only the
+    batches written since. Compacting again without new batches does nothing.
+    """
+    def current(log: DataFrame) -> DataFrame:
+        values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
+        newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
+        return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _compact(spark, folder, snapshots, current)
+
+
+def compact_sums(spark: SparkSession, folder: str, keys, snapshots: str) -> int:
+    """Snapshot of a change log whose rows add up per key (the sum of every value column)."""
+    def current(log: DataFrame) -> DataFrame:
+        values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
+        return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    return _compact(spark, folder, snapshots, current)
+
+
+def changes_since(spark: SparkSession, folder: str, snapshots: str | None = None) -> DataFrame:
+    """All change rows still to be added: the newest snapshot plus later batches."""
+    return _changelog_since(spark, folder, snapshots).drop(BATCH_ID)

@@ -4,8 +4,9 @@ Events and mentions may arrive in any order. A stateful operator keyed by event
 (``applyInPandasWithState``) keeps, per event, its qualified rows and its running
 confidence sum and count. Whenever an event's contribution to the summary changes
 (its first mention arrives, its mean moves, another delivery arrives), it emits the
-change per summary group. The changes go to an append-only Parquet file sink
-(exactly-once through its commit log), and the summary is their sum per group.
+change per summary group. Each micro-batch's changes go to its own ``batch_id``
+folder (replaced if the batch is replayed, so exactly once), and the summary is their
+sum per group; ``compact_sums`` snapshots that sum so reads need not scan every batch.
 
 Mentions are combined per event inside each input partition before the stateful
 step, so an event holding a large share of all mentions reaches its state as one
@@ -27,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sectorwatch.functions.columns import month_start
 from sectorwatch.operators.events import qualify_events
+from sectorwatch.streaming.common import changes_since, write_batch
 
 # The functions below run on the executors. Pickling this module by value lets them run
 # where the package is not installed, as long as pandas and pyspark are.
@@ -172,15 +174,15 @@ def start_sector_summary(events: DataFrame, mentions: DataFrame, out: str, check
     merged = event_inputs(events).unionByName(mention_inputs(mentions))
     changes = merged.groupBy("GLOBALEVENTID").applyInPandasWithState(
         _update, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    w = (changes.writeStream.format("parquet").outputMode("append")
-                .option("path", out).option("checkpointLocation", checkpoint))
+    w = (changes.writeStream.outputMode("append").foreachBatch(write_batch(out))
+                .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def sector_summary_view(spark: SparkSession, out: str) -> DataFrame:
-    """The current summary: the sum of all changes per group."""
-    g = spark.read.schema(CHANGE_SCHEMA).parquet(out).groupBy(*GROUP).agg(
+def sector_summary_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    """The current summary: the sum of all changes per group (from the newest snapshot on)."""
+    g = changes_since(spark, out, snapshots).groupBy(*GROUP).agg(
         F.sum("d_events").alias("_events"), F.sum("d_impact").alias("_impact"),
         F.sum("d_impact_n").alias("_impact_n"), F.sum("d_conf").alias("_conf"),
         F.sum("d_conf_n").alias("_conf_n"))
@@ -288,7 +290,7 @@ def start_late_cutoff_summary(events: DataFrame, mentions: DataFrame, out: str,
         .withWatermark("event_time", delay)
     closed = merged.groupBy("GLOBALEVENTID").applyInPandasWithState(
         _close_months, CHANGE_SCHEMA, CLOSED_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    w = (closed.writeStream.format("parquet").outputMode("append")
-               .option("path", out).option("checkpointLocation", checkpoint))
+    w = (closed.writeStream.outputMode("append").foreachBatch(write_batch(out))
+               .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

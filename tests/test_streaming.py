@@ -143,3 +143,39 @@ def test_closed_months_ignore_later_arrivals(spark, scratch, tables_root):
     later = summaries.backfill(events, mentions).where(
         (F.col("monthyear") > "2020-04-01") & (F.col("monthyear") <= "2020-10-01"))
     same(got.where(F.col("monthyear") > "2020-04-01"), later, "closed later")
+
+
+def test_compacted_views_equal_full_reads(spark, scratch, tables_root):
+    from sectorwatch.streaming.common import compact_changelog, compact_sums
+
+    events, mentions = tables.events(spark, tables_root), tables.mentions(spark, tables_root)
+    mt_parts = chunks(mentions, 3)
+    src, out, ck, snaps = str(scratch / "src"), str(scratch / "out"), str(scratch / "ck"), str(scratch / "snap")
+    arrive(mt_parts[:2], src)
+    run_until_caught_up(aggregates.start_event_confidence(stream_table(spark, src, 1), out, ck))
+    first = compact_changelog(spark, out, ["GLOBALEVENTID"], snaps)
+    assert compact_changelog(spark, out, ["GLOBALEVENTID"], snaps) == first
+    arrive(mt_parts[2:], src)
+    run_until_caught_up(aggregates.start_event_confidence(stream_table(spark, src, 1), out, ck))
+    batch = mentions.groupBy("GLOBALEVENTID").agg(F.count(F.lit(1)).alias("mentions"),
+                                                  F.avg("Confidence").alias("avg_confidence"))
+    same(aggregates.event_confidence_view(spark, out, snaps), batch, "compacted confidence")
+    assert compact_changelog(spark, out, ["GLOBALEVENTID"], snaps) > first
+    same(aggregates.event_confidence_view(spark, out, snaps), batch, "compacted twice")
+
+    ev_src, mt_src = str(scratch / "ev"), str(scratch / "mt2")
+    out2, ck2, snaps2 = str(scratch / "out2"), str(scratch / "ck2"), str(scratch / "snap2")
+    arrive([events], ev_src)
+    arrive(mt_parts[:1], mt_src)
+
+    def run():
+        q = summary.start_sector_summary(stream_table(spark, ev_src, None, EVENT_SCHEMA),
+                                         stream_table(spark, mt_src, None, mentions.schema), out2, ck2)
+        run_until_caught_up(q)
+
+    run()
+    compact_sums(spark, out2, list(summary.GROUP), snaps2)
+    arrive(mt_parts[1:], mt_src)
+    run()
+    same(summary.sector_summary_view(spark, out2, snaps2), summaries.backfill(events, mentions),
+         "compacted summary")
