@@ -51,12 +51,6 @@ def summarise_feed_keys(joined: DataFrame, exact: bool = True, rsd: float = 0.05
     )
 
 
-def served_keys(df: DataFrame) -> DataFrame:
-    """Adds the served key columns: year as int, monthyear as the month's first day."""
-    return df.withColumn("year", F.col("Year").try_cast("int")).withColumn(
-        "monthyear", month_start("MonthYear"))
-
-
 def summarise(joined: DataFrame, exact: bool = True, rsd: float = 0.05,
               confidence: str = "avg_confidence") -> DataFrame:
     """Summary in served names and types, one row per (state, year, monthyear, actor1type1code).
@@ -91,12 +85,6 @@ def to_served_form(summary: DataFrame) -> DataFrame:
     )
 
 
-def served_column_order(summary: DataFrame) -> DataFrame:
-    """Reorders a served-named summary into the served table's column order."""
-    return summary.select("event_counts", "state", "monthyear", "year", "actor1type1code",
-                          "goldsteinscale_norm_sum", "confidence_sum")
-
-
 def first_groups(summary: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` summary groups in key order (ascending, NULLs first): a checkable preview."""
     return summary.orderBy(*[F.col(k).asc_nulls_first() for k in SERVED_KEYS]).limit(n)

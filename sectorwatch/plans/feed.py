@@ -85,8 +85,3 @@ def sink_raw_zone(spark: SparkSession, root: str, zone: str | None = None) -> Da
     zone = zone or new_folder(spark, "raw-zone")
     lake_sink.write_raw_zone(lake_sink.raw_zone_rows(tables.feed_lines(spark, root)), zone)
     return raw.read_raw_zone(spark, zone)
-
-
-def scan_raw_zone_month(spark: SparkSession, zone: str, month: str) -> DataFrame:
-    """Raw-zone lines of one publication month, listing only that month's stamp folders."""
-    return raw.read_raw_zone(spark, zone, stamp_prefix=yyyymm(month))
