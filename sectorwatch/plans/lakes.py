@@ -45,7 +45,7 @@ def lake_file_counts(spark: SparkSession, root: str, lake: str | None = None) ->
         lake = new_folder(spark, "event-lake")
         lake_sink.append_events(tables.events(spark, root), lake)
     files = (lakes.read_lake(spark, lake)
-             .select("Year", "Month", "Day", F.col("_metadata.file_path").alias("_path"),
+             .select(*_as_ints("Year", "Month", "Day"), F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_size").alias("_bytes"))
              .groupBy("Year", "Month", "Day", "_path")
              .agg(F.count(F.lit(1)).alias("_rows"), F.max("_bytes").alias("_bytes")))
