@@ -22,13 +22,17 @@ def _numbered(files: DataFrame, keep) -> DataFrame:
     return parts.where(~last_empty).select(*keep, (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def read_feed_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
+def read_feed_files(spark: SparkSession, folder: str, kind: str | None = None,
+                    month: str | None = None) -> DataFrame:
     """Lines of the unzipped feed files in a folder: ``(file_name, line_no, line)``.
 
     File suffixes match in any letter case ('.CSV' and '.csv'); ``kind`` keeps one
-    kind ('export' or 'mentions').
+    kind ('export' or 'mentions'); ``month`` ('yyyyMM', zero-padded) keeps the files
+    whose name starts with it, so other months' files are never listed into the scan.
     """
-    glob = f"*.{kind}.[cC][sS][vV]" if kind else "*.[cC][sS][vV]"
+    if month is not None and (len(month) != 6 or not month.isdigit()):
+        raise ValueError(f"month must be written yyyyMM, got {month!r}")
+    glob = f"{month or ''}*.{kind}.[cC][sS][vV]" if kind else f"{month or ''}*.[cC][sS][vV]"
     files = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
                   .withColumn("file_name", F.col("_metadata.file_name")))
     lines = _numbered(files, ["file_name"])

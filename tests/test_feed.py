@@ -144,3 +144,14 @@ def test_archives_unpack_and_report_bad_ones(spark):
     assert bad == {"file:/a/20200701001500.export.CSV.zip": "missing_member",
                    "file:/a/20200701003000.export.CSV.zip": "unreadable"}
     assert dict(tuple(r) for r in archives.inspect(df).collect()) == bad
+
+
+def test_feed_files_of_one_month(spark, scratch):
+    folder = scratch / "feed"
+    folder.mkdir()
+    for stamp in ("20200115000000", "20200701000000", "20201001000000", "20201201000000"):
+        (folder / f"{stamp}.export.CSV").write_text(event_line(stamp) + "\n")
+    names = {r["file_name"] for r in raw.read_feed_files(spark, str(folder), "export", month="202001").collect()}
+    assert names == {"20200115000000.export.CSV"}
+    names = {r["file_name"] for r in raw.read_feed_files(spark, str(folder), month="202010").collect()}
+    assert names == {"20201001000000.export.CSV"}
