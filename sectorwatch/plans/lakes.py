@@ -17,7 +17,7 @@ from sectorwatch.plans.summaries import DEFAULT_MONTH, backfill, monthly_summary
 from sectorwatch.schemas import EVENT_FIELDS, MENTION_FIELDS
 from sectorwatch.sinks import lake as lake_sink
 from sectorwatch.sinks import served as served_sink
-from sectorwatch.sources import lakes, tables
+from sectorwatch.sources import feed, lakes, raw, tables
 from sectorwatch.workspace import new_folder
 
 
@@ -142,6 +142,19 @@ def refresh_month(spark: SparkSession, events: DataFrame, mentions: DataFrame, m
         F.col("monthyear") == F.lit(first_day).cast("date"))
 
 
+def refresh_month_from_files(spark: SparkSession, feed_folder: str, month: str, event_lake: str,
+                             mention_lake: str, summary_store: str, quarantine: str) -> DataFrame:
+    """The monthly job over unzipped feed files: read the month's files by name prefix,
+    quarantine rejected lines, land the parsed rows and replace the month's summary.
+    """
+    m = yyyymm(month)
+    lines = raw.read_feed_files(spark, feed_folder, month=m)
+    feed.rejected_lines(lines).write.mode("append").partitionBy("verdict").parquet(quarantine)
+    events = feed.parse_events(lines, keep_position=False)
+    mentions = feed.parse_mentions(lines, keep_position=False)
+    return refresh_month(spark, events, mentions, m, event_lake, mention_lake, summary_store)
+
+
 def monthly_refresh(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
                     event_lake: str | None = None, mention_lake: str | None = None,
                     summary_store: str | None = None) -> DataFrame:

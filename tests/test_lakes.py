@@ -105,3 +105,28 @@ def test_lake_file_counts_cover_every_row(spark, scratch, data_dir):
     agg = counts.agg(F.sum("rows").alias("rows"), F.min("files").alias("min_files"),
                      F.max("files").alias("max_files"), F.min("bytes").alias("min_bytes")).first()
     assert agg["rows"] == total and agg["min_files"] >= 1 and agg["max_files"] <= 2 and agg["min_bytes"] > 0
+
+
+def test_monthly_job_from_feed_files(spark, scratch):
+    from fixtures import GOLDEN_MENTIONS, event_row, mention_row
+
+    def tsv(row):
+        return "\t".join("" if v is None else (f"{v:.1f}" if isinstance(v, float) else str(v)) for v in row)
+
+    folder = scratch / "feed"
+    folder.mkdir()
+    july_events = [event_row(*r) for r in GOLDEN_EVENTS]
+    (folder / "20200731000000.export.CSV").write_text(
+        "\n".join(tsv(r) for r in july_events) + "\nshort\tline\n")
+    (folder / "20200731000000.mentions.csv").write_text(
+        "\n".join(tsv(mention_row(*m)) for m in GOLDEN_MENTIONS if m[1].startswith("202007")) + "\n")
+    (folder / "20200815000000.mentions.CSV").write_text(
+        "\n".join(tsv(mention_row(*m)) for m in GOLDEN_MENTIONS if m[1].startswith("202008")) + "\n")
+    out = lake_jobs.refresh_month_from_files(spark, str(folder), "2020-07", f"{scratch}/ev", f"{scratch}/mt",
+                                             f"{scratch}/store", f"{scratch}/quarantine")
+    got = {(r["state"], r["actor1type1code"]): (r["event_counts"], r["goldsteinscale_norm_sum"], r["confidence_sum"])
+           for r in out.collect()}
+    assert got[("CA", "BUS")][0] == 2 and abs(got[("CA", "BUS")][1] - 125.0) < 1e-9
+    assert abs(got[("CA", "BUS")][2] - 115.0) < 1e-9 and set(got) == {("CA", "BUS"), ("CA", "GOV"),
+                                                                     ("NY", "HLH"), ("TX", "EDU")}
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
