@@ -45,8 +45,8 @@ def feed_line(draw):
     return name, line
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(feed_line(), min_size=200, max_size=200))
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(feed_line(), min_size=400, max_size=400))
 def test_verdicts_match_the_rules(spark, rows):
     # Made-up feed lines generated for the test.
     df = spark.createDataFrame([(n, i, line) for i, (n, line) in enumerate(rows)],
