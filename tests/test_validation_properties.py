@@ -1,10 +1,8 @@
 """Randomised feed lines: the Spark verdicts equal a plain Python statement of the rules."""
 
+import random
 import re
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-
 from sectorwatch.sources import feed
 
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
@@ -28,29 +26,30 @@ def expected_verdict(file_name: str, line: str):
     return kind, len(fields), "ok"
 
 
-numbers = st.one_of(st.just(""), st.from_regex(r"\A[+-]?[0-9]{1,3}(\.[0-9]{1,2})?\Z"),
-                    st.sampled_from(["abc", "1e5", ".5", "5.", " 7", "NaN", "--1"]))
-plain = st.text(alphabet=st.sampled_from(list('abc019 ".-')), max_size=4)
+NUMBERS = ["", "0", "7", "-3", "+12", "1.5", "-10.0", "10.25", "abc", "1e5", ".5", "5.", " 7", "NaN", "--1", "1.2.3"]
+PLAIN = list('abc019 ".-')
 
 
-@st.composite
-def feed_line(draw):
-    name = draw(st.sampled_from(["1.export.CSV", "1.export.csv", "1.mentions.CSV", "1.gkg.csv"]))
-    n = draw(st.sampled_from([15, 16, 17, 57, 58, 59, 1]))
-    fields = [draw(plain) for _ in range(n)]
-    for pos in (11, 30):
-        if pos < n:
-            fields[pos] = draw(numbers)
-    line = "\t".join(fields) + draw(st.sampled_from(["", "\r", "\r\r"]))
-    return name, line
+def random_lines(seed: int, count: int):
+    """Made-up feed lines generated for the test, with odd field counts and numbers."""
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(count):
+        name = rng.choice(["1.export.CSV", "1.export.csv", "1.mentions.CSV", "1.gkg.csv"])
+        n = rng.choice([15, 16, 17, 57, 58, 59, 1])
+        fields = ["".join(rng.choice(PLAIN) for _ in range(rng.randint(0, 4))) for _ in range(n)]
+        for pos in (11, 30):
+            if pos < n:
+                fields[pos] = rng.choice(NUMBERS)
+        rows.append((name, "\t".join(fields) + rng.choice(["", "\r", "\r\r"])))
+    return rows
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(feed_line(), min_size=400, max_size=400))
-def test_verdicts_match_the_rules(spark, rows):
-    # Made-up feed lines generated for the test.
+def test_verdicts_match_the_rules(spark):
+    rows = random_lines(20270110, 3000)
     df = spark.createDataFrame([(n, i, line) for i, (n, line) in enumerate(rows)],
                                "file_name string, line_no long, line string")
     got = {r["line_no"]: (r["kind"], r["field_count"], r["verdict"]) for r in feed.line_verdicts(df).collect()}
     for i, (n, line) in enumerate(rows):
         assert got[i] == expected_verdict(n, line), (n, repr(line))
+    assert {v for _, _, v in got.values()} == {"ok", "field_count", "bad_number", "unknown_file"}
