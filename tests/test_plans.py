@@ -40,3 +40,23 @@ def test_month_job_reads_only_month_folders(spark, data_dir):
     df = lakes.qualified_events_month(spark, str(data_dir / "sf0.001"))
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(event_year" in plan and "(event_month" in plan
+
+
+def test_backfill_shuffles_three_times_without_broadcast(spark, data_dir):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = plan_of(backfill_plan(spark, str(data_dir / "sf0.001")))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    tree = [line for line in plan.splitlines() if line.lstrip(" :+-").split(" (")[0] in
+            ("Exchange", "SortMergeJoin Inner", "BroadcastHashJoin Inner")]
+    assert sum(1 for line in tree if "Exchange" in line) == 3
+    assert any("SortMergeJoin" in line for line in tree)
+    assert "partial_avg(Confidence" in plan or "partial_avg" in plan
