@@ -6,7 +6,9 @@ kept in the query's checkpoint, so a stopped job restarts where it left off.
 Running aggregates are written in update mode through ``foreachBatch``: each
 micro-batch's changed keys go to their own ``batch_id=<n>`` folder, overwritten
 if the batch is replayed after a failure, so the table is exactly-once. The current
-value of a key is its row in the highest batch.
+value of a key is its row in the highest batch. Snapshots (``compact_changelog``,
+``compact_sums``) fold the batches so far into one folder, so views read the newest
+snapshot and only the batches written after it.
 """
 
 from __future__ import annotations
