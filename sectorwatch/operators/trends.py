@@ -114,6 +114,27 @@ def share_series_sql(spark, served: DataFrame, state: str, sector: str,
                   .orderBy(F.col("time").asc_nulls_last()))
 
 
+# The dashboard's average panel as SQL text with the same parameters, plus :sector.
+AVERAGE_PANEL_SQL = """
+SELECT monthyear AS time,
+       try_divide(goldsteinscale_norm_sum, nullif(event_counts, 0)) AS impact,
+       try_divide(confidence_sum, nullif(event_counts, 0)) AS confidence,
+       :state AS metric
+FROM {served}
+WHERE rtrim(state) = :state AND actor1type1code = :sector
+  AND (:start IS NULL OR monthyear >= :start) AND (:end IS NULL OR monthyear <= :end)
+ORDER BY time ASC NULLS LAST
+"""
+
+
+def average_series_sql(spark, served: DataFrame, state: str, sector: str,
+                       start: str | None = None, end: str | None = None) -> DataFrame:
+    """The average series as a parameterised SQL query over the served rows."""
+    bounds = {"start": None if start is None else dt.date.fromisoformat(str(start)),
+              "end": None if end is None else dt.date.fromisoformat(str(end))}
+    return spark.sql(AVERAGE_PANEL_SQL, args={"state": state, "sector": sector, **bounds}, served=served)
+
+
 def average_series(served: DataFrame, state: str, sector: str, start=None, end=None) -> DataFrame:
     """Monthly mean impact and confidence per event of one sector in one state."""
     rows = select_state_sector(served, state, sector)

@@ -118,3 +118,13 @@ def test_share_series_sql_matches_dataframe_version(spark, data_dir):
                 assert (x[c] is None and y[c] is None) or x[c] == pytest.approx(y[c])
     ranged = trends.share_series_sql(spark, served, "CA", "BUS", "2018-01-01", "2018-12-01").collect()
     assert ranged and all("2018-01-01" <= str(r["time"]) <= "2018-12-01" for r in ranged)
+
+
+def test_average_series_sql_matches_dataframe_version(spark, data_dir):
+    served = spark.read.parquet(str(data_dir / "odd" / "served_trends.parquet"))
+    for state, sector, start, end in (("CA", "BUS", None, None), ("NY", "GOV", "2017-01-01", "2017-12-01")):
+        def key(r):
+            return (str(r["time"]), r["impact"] is None, r["impact"] or 0.0, r["confidence"] or 0.0)
+        a = sorted(trends.average_series(served, state, sector, start, end).collect(), key=key)
+        b = sorted(trends.average_series_sql(spark, served, state, sector, start, end).collect(), key=key)
+        assert a and [tuple(r) for r in a] == [tuple(r) for r in b]
