@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sectorwatch.schemas import EVENT_KIND, MENTION_KIND
-from sectorwatch.sources import feed
+from sectorwatch.sinks import lake as lake_sink
+from sectorwatch.sources import archives, feed
 
 EVENTS_DIR = "events"
 MENTIONS_DIR = "mentions"
@@ -64,3 +65,40 @@ def landed_lines(spark: SparkSession, root: str) -> DataFrame:
         df = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/{name}")
         parts.append(df.select("file_name", "line_no", F.lit(kind).alias("kind"), "part_date"))
     return parts[0].unionByName(parts[1])
+
+
+def _land_archives(zone: str, report: str):
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        unpacked = archives.unpack(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (archives.bad_archives(unpacked).withColumn("batch_id", F.lit(batch_id))
+                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                     .partitionBy("batch_id").parquet(report))
+            name = F.substring_index("path", "/", -1)
+            lines = archives.member_lines(unpacked).select(
+                F.substring_index(F.substring_index(name, ".", 2), ".", -1).alias("kind"),
+                F.substring_index(name, ".", 1).alias("stamp"), "line_no", "line")
+            lake_sink.write_raw_zone(lines, zone)
+        finally:
+            unpacked.unpersist()
+    return _write
+
+
+def start_archive_landing(spark: SparkSession, archive_folder: str, zone: str, report: str,
+                          checkpoint: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Unpack newly fetched archives into the raw zone, each archive once.
+
+    The archive folder is read as a stream of ``*.zip`` files; each micro-batch's good
+    members go to the raw zone by kind and stamp, and bad archives to ``report``. The
+    checkpoint records which archives were taken, so a restart skips them.
+    """
+    reader = (spark.readStream.format("binaryFile")
+                   .schema("path string, modificationTime timestamp, length long, content binary")
+                   .option("pathGlobFilter", "*.zip"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    w = (reader.load(archive_folder).select("path", "content").writeStream
+               .foreachBatch(_land_archives(zone, report)).option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()

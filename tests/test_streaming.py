@@ -179,3 +179,38 @@ def test_compacted_views_equal_full_reads(spark, scratch, tables_root):
     run()
     same(summary.sector_summary_view(spark, out2, snaps2), summaries.backfill(events, mentions),
          "compacted summary")
+
+
+def test_archive_landing_takes_each_archive_once(spark, scratch):
+    import io
+    import zipfile
+
+    from sectorwatch.sources import raw
+
+    def put(name, member, text):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr(member, text)
+        (folder / name).write_bytes(buf.getvalue())
+
+    # Made-up archives; the last one is deliberately truncated.
+    folder = scratch / "archives"
+    folder.mkdir()
+    zone, report, ck = str(scratch / "zone"), str(scratch / "report"), str(scratch / "ck")
+    put("20200701000000.export.CSV.zip", "20200701000000.export.CSV", "e1\ne2\n")
+    put("20200701000000.mentions.CSV.zip", "20200701000000.mentions.CSV", "m1\n")
+
+    def run():
+        run_until_caught_up(landing.start_archive_landing(spark, str(folder), zone, report, ck,
+                                                          max_files_per_trigger=1))
+
+    run()
+    put("20200701001500.export.CSV.zip", "20200701001500.export.CSV", "e3\n")
+    (folder / "20200701003000.export.CSV.zip").write_bytes(b"PK\x03\x04truncated")
+    run()
+    run()
+    stored = sorted(tuple(r) for r in raw.read_raw_zone(spark, zone).collect())
+    assert stored == [("export", "20200701000000", 1, "e1"), ("export", "20200701000000", 2, "e2"),
+                      ("export", "20200701001500", 1, "e3"), ("mentions", "20200701000000", 1, "m1")]
+    bad = [(r["path"].rsplit("/", 1)[-1], r["reason"]) for r in spark.read.parquet(report).collect()]
+    assert bad == [("20200701003000.export.CSV.zip", "unreadable")]
