@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorwatch.sources import tables
+from sectorwatch.sources import raw, tables
 from sectorwatch.streaming import aggregates, landing, summary
 from sectorwatch.streaming.common import run_until_caught_up, stream_table
 from sectorwatch.workspace import new_folder
@@ -76,3 +76,14 @@ def land_new_files(spark: SparkSession, root: str, lake_root: str | None = None,
     source = stream_table(spark, tables.table_path(root, tables.FEED_LINES))
     run_until_caught_up(landing.start_landing(source, lake_root, checkpoint))
     return landing.landed_lines(spark, lake_root)
+
+
+def land_new_archives(spark: SparkSession, root: str, zone: str | None = None,
+                      report: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Unpack fetched archives as they arrive into the raw zone, each once; read the zone back."""
+    run = new_folder(spark, "archive-landing")
+    zone, report, checkpoint = zone or f"{run}/zone", report or f"{run}/bad-archives", \
+        checkpoint or f"{run}/checkpoint"
+    fetched = stream_table(spark, tables.table_path(root, tables.FEED_ARCHIVES))
+    run_until_caught_up(landing.start_archive_landing(fetched, zone, report, checkpoint))
+    return raw.read_raw_zone(spark, zone)

@@ -84,21 +84,27 @@ def _land_archives(zone: str, report: str):
     return _write
 
 
-def start_archive_landing(spark: SparkSession, archive_folder: str, zone: str, report: str,
-                          checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Unpack newly fetched archives into the raw zone, each archive once.
-
-    The archive folder is read as a stream of ``*.zip`` files; each micro-batch's good
-    members go to the raw zone by kind and stamp, and bad archives to ``report``. The
-    checkpoint records which archives were taken, so a restart skips them.
-    """
+def archive_stream(spark: SparkSession, archive_folder: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fetched ``*.zip`` archives arriving in a folder, as a stream of (path, content)."""
     reader = (spark.readStream.format("binaryFile")
                    .schema("path string, modificationTime timestamp, length long, content binary")
                    .option("pathGlobFilter", "*.zip"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    w = (reader.load(archive_folder).select("path", "content").writeStream
-               .foreachBatch(_land_archives(zone, report)).option("checkpointLocation", checkpoint))
+    return reader.load(archive_folder).select("path", "content")
+
+
+def start_archive_landing(fetched: DataFrame, zone: str, report: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Unpack newly fetched archives into the raw zone, each archive once.
+
+    ``fetched`` is a stream of (path, content) rows, such as ``archive_stream`` over the
+    folder archives are fetched into. Each micro-batch's good members go to the raw zone
+    by kind and stamp, and bad archives to ``report``. The checkpoint records what was
+    taken, so a restart skips it.
+    """
+    w = (fetched.select("path", "content").writeStream
+                .foreachBatch(_land_archives(zone, report)).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

@@ -90,3 +90,15 @@ def test_ingest_stores_selected_members_by_kind_and_stamp(spark, data_dir):
                   if (p.rsplit("/", 1)[-1].split(".")[1], p.rsplit("/", 1)[-1].split(".")[0]) in chosen)
     got = sorted(tuple(r) for r in ingest.ingest_feed_archives(spark, root, "2019-07").collect())
     assert got == want and got
+
+
+def test_archive_stream_stores_every_good_member(spark, data_dir):
+    from sectorwatch.plans import streams
+
+    root = str(data_dir / "sf0.001")
+    rows = [(r["path"], bytes(r["content"])) for r in tables.feed_archives(spark, root).collect()]
+    want_lines, _ = brute_force_members(rows)
+    want = sorted((p.rsplit("/", 1)[-1].split(".")[1], p.rsplit("/", 1)[-1].split(".")[0], n, t)
+                  for p, n, t in want_lines)
+    got = sorted(tuple(r) for r in streams.land_new_archives(spark, root).collect())
+    assert got == want and got

@@ -201,8 +201,8 @@ def test_archive_landing_takes_each_archive_once(spark, scratch):
     put("20200701000000.mentions.CSV.zip", "20200701000000.mentions.CSV", "m1\n")
 
     def run():
-        run_until_caught_up(landing.start_archive_landing(spark, str(folder), zone, report, ck,
-                                                          max_files_per_trigger=1))
+        fetched = landing.archive_stream(spark, str(folder), max_files_per_trigger=1)
+        run_until_caught_up(landing.start_archive_landing(fetched, zone, report, ck))
 
     run()
     put("20200701001500.export.CSV.zip", "20200701001500.export.CSV", "e3\n")
