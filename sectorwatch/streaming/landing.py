@@ -6,6 +6,9 @@ Each micro-batch validates its lines once and writes valid event lines, valid
 mention lines and rejected lines to three folders, each under the batch's own
 ``batch_id`` partition, replaced if the batch is replayed. The folders belong to
 this job alone (a streaming sink's output is not shared with the batch writers).
+
+Fetched archives land the same way: a stream of (path, content) rows is unpacked per
+micro-batch into the raw zone, with bad archives written to a report.
 """
 
 from __future__ import annotations
