@@ -86,7 +86,7 @@ def qualified_events_month(spark: SparkSession, root: str, month: str = DEFAULT_
     """Qualified events of one event month, read from the event lake's month folders only."""
     m = yyyymm(month)
     lake = lake or _landed_event_lake(spark, root)
-    rows = lakes.events_of_month(lakes.read_lake(spark, lake), m)
+    rows = lakes.events_of_month(lakes.event_lake_month(spark, lake, m), m)
     return ev.qualify_events(rows)
 
 
@@ -97,7 +97,7 @@ def filter_mentions_month(spark: SparkSession, root: str, month: str = DEFAULT_M
     if lake is None:
         lake = new_folder(spark, "mention-lake")
         lake_sink.append_mentions(tables.mentions(spark, root), lake)
-    return lakes.mentions_of_month(lakes.read_lake(spark, lake), m).select(*MENTION_FIELDS)
+    return lakes.mentions_of_month(lakes.mention_lake_month(spark, lake, m), m).select(*MENTION_FIELDS)
 
 
 def compact_mention_lake(spark: SparkSession, root: str, source_lake: str | None = None,
@@ -126,8 +126,8 @@ def refresh_month(spark: SparkSession, events: DataFrame, mentions: DataFrame, m
     m = yyyymm(month)
     lake_sink.land_event_batches(events, event_lake, months=[m])
     lake_sink.land_mention_months(mentions, mention_lake, months=[m])
-    month_events = lakes.events_of_month(lakes.read_lake(spark, event_lake), m, published_by=True)
-    month_mentions = lakes.mentions_of_month(lakes.read_lake(spark, mention_lake), m)
+    month_events = lakes.events_of_month(lakes.event_lake_month(spark, event_lake, m), m, published_by=True)
+    month_mentions = lakes.mentions_of_month(lakes.mention_lake_month(spark, mention_lake, m), m)
     joined = summary.attach_confidence(ev.qualify_events(month_events), mn.mean_confidence(month_mentions))
     rows = (joined.groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"))
                   .agg(F.count_distinct("GLOBALEVENTID").cast("int").alias("event_counts"),

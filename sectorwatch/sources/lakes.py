@@ -7,8 +7,12 @@ row filter tests), so the scan lists and reads only that month's folders
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sectorwatch.schemas import EVENT_SCHEMA, MENTION_SCHEMA
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
@@ -16,6 +20,37 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.parquet(lake)
 
 
+def _month_folder(spark: SparkSession, lake: str, year_col: str, month_col: str, yyyymm: str,
+                  empty_schema: T.StructType) -> DataFrame:
+    """Only one month's subfolder of a lake, with the partition columns kept.
+
+    Reading the subfolder (with ``basePath`` at the lake root) lists just that month's
+    folders, where reading the root lists every folder of the lake before pruning. A
+    month without a folder has no rows.
+    """
+    path = f"{lake.rstrip('/')}/{year_col}={yyyymm[:4]}/{month_col}={yyyymm[4:6]}"
+    try:
+        return spark.read.option("basePath", lake).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], empty_schema)
+
+
+def event_lake_month(spark: SparkSession, lake: str, yyyymm: str) -> DataFrame:
+    """One event month of a landed event lake (event_year/event_month/... folders)."""
+    empty = T.StructType(EVENT_SCHEMA.fields + [T.StructField(c, T.IntegerType()) for c in
+                                                ("event_year", "event_month", "event_day", "batch_month")])
+    return _month_folder(spark, lake, "event_year", "event_month", yyyymm, empty)
+
+
+def mention_lake_month(spark: SparkSession, lake: str, yyyymm: str) -> DataFrame:
+    """One mention month of a mention lake (Year/Month/... folders)."""
+    empty = T.StructType(MENTION_SCHEMA.fields + [T.StructField(c, T.IntegerType()) for c in
+                                                  ("Year", "Month", "Day", "Hour", "Minute")])
+    return _month_folder(spark, lake, "Year", "Month", yyyymm, empty)
+
+
 def _year_month(yyyymm: str):
     return int(yyyymm[:4]), int(yyyymm[4:6])
 

@@ -39,7 +39,8 @@ def test_batch_summary_stays_in_the_jvm(spark, data_dir):
 def test_month_job_reads_only_month_folders(spark, data_dir):
     df = lakes.qualified_events_month(spark, str(data_dir / "sf0.001"))
     plan = plan_of(df)
-    assert "PartitionFilters: [isnotnull(event_year" in plan and "(event_month" in plan
+    assert "event_year=2019/event_month=07]" in plan
+    assert "PartitionFilters: [isnotnull(event_year" in plan
 
 
 def test_backfill_shuffles_three_times_without_broadcast(spark, data_dir):
@@ -60,3 +61,8 @@ def test_backfill_shuffles_three_times_without_broadcast(spark, data_dir):
     assert sum(1 for line in tree if "Exchange" in line) == 3
     assert any("SortMergeJoin" in line for line in tree)
     assert "partial_avg(Confidence" in plan or "partial_avg" in plan
+
+
+def test_month_without_folders_is_empty(spark, data_dir):
+    assert lakes.qualified_events_month(spark, str(data_dir / "sf0.001"), "1990-01").count() == 0
+    assert lakes.filter_mentions_month(spark, str(data_dir / "sf0.001"), "1990-01").count() == 0
