@@ -66,3 +66,21 @@ def test_backfill_shuffles_three_times_without_broadcast(spark, data_dir):
 def test_month_without_folders_is_empty(spark, data_dir):
     assert lakes.qualified_events_month(spark, str(data_dir / "sf0.001"), "1990-01").count() == 0
     assert lakes.filter_mentions_month(spark, str(data_dir / "sf0.001"), "1990-01").count() == 0
+
+
+def test_batch_jobs_run_no_python_on_executors(spark, data_dir):
+    import inspect
+
+    from sectorwatch.plans import checks, served
+
+    root = str(data_dir / "sf0.001")
+    writers = {"backfill_summary"}  # stages and publishes: its returned plan is a plain read
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                    "FlatMapGroupsInPandasWithState", "PythonMapInArrow")
+    for module in (summaries, checks, served):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ != module.__name__ or params[:2] != ["spark", "root"] or name in writers:
+                continue
+            plan = plan_of(fn(spark, root))
+            assert not any(node in plan for node in python_nodes), name
