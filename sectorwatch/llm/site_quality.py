@@ -9,10 +9,12 @@ rates differ between sites. A site with few documents therefore stays near the g
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ WORD_BITS = 20
 STEM_BYTES = 5
 LEAST_SURPRISE = 25.0
 SAMPLE_ROWS = 20_000
-SAMPLE_CHARS = 40_000_000
+SAMPLE_CHARS = 30_000_000
 FAULTS = ("low_quality", "toxic")
 LEAST_STRENGTH, MOST_STRENGTH = 10.0, 1e6
 _KINDS = np.full(256, 4, np.uint8)  # 0 letters, 1 digits, 2 white space, 3 common punctuation, 4 other signs
@@ -55,45 +57,59 @@ class Measured:
 
 
 class Occurrences:
-    """Which texts have which word bucket, each once."""
+    """How often which text has which word bucket, for a few texts at a time."""
 
-    def __init__(self, buckets: np.ndarray, bounds: np.ndarray) -> None:
-        pairs = np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (1 << WORD_BITS) + buckets)
-        self.text, self.bucket = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, ...]] = []
+
+    def add(self, buckets: np.ndarray, bounds: np.ndarray, first: int) -> None:
+        owner = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
+        pairs, counts = np.unique((owner << WORD_BITS) + buckets, return_counts=True)
+        self.parts.append(((pairs >> WORD_BITS).astype(np.int32), (pairs & ((1 << WORD_BITS) - 1)).astype(np.int32), counts.astype(np.int32)))
 
     def marks(self, faulty: np.ndarray, used: np.ndarray) -> np.ndarray:
         """Weight of each bucket: how much more often faulty texts have it, 0 unless chance hardly explains that."""
         share = min(max(faulty[used].mean() if used.any() else 0, 1e-6), 1 - 1e-6)
-        seen = np.bincount(self.bucket, used[self.text], 1 << WORD_BITS)
-        bad = np.bincount(self.bucket, (used * faulty)[self.text], 1 << WORD_BITS)
+        seen, bad = np.zeros(1 << WORD_BITS), np.zeros(1 << WORD_BITS)
+        for text, bucket, _ in self.parts:
+            seen += np.bincount(bucket, used[text], 1 << WORD_BITS)
+            bad += np.bincount(bucket, (used * faulty)[text], 1 << WORD_BITS)
         good = seen - bad
         surprise = 2 * (bad * np.log(np.maximum(bad, 1e-9) / np.maximum(seen * share, 1e-9))
                         + good * np.log(np.maximum(good, 1e-9) / np.maximum(seen * (1 - share), 1e-9)))
         odds = np.log((bad + 0.5) / (good + 0.5) * (1 - share) / share)
         return np.where((surprise > LEAST_SURPRISE) & (odds > 1.5), odds, 0).astype(np.float32)
 
+    def hits(self, weights: np.ndarray, texts: int) -> np.ndarray:
+        """Sum of the weights of each text's words."""
+        return sum(np.bincount(text, weights[bucket] * count, texts) for text, bucket, count in self.parts)
+
 
 class Classifier:
     """Logistic regression per fault, on a text's form and on the words and stems that mark the fault."""
 
     def __init__(self, texts: pa.Array, faults: np.ndarray) -> None:
-        seen = Measured(texts, WordHasher(SEPARATORS))
-        found = [Occurrences(x, seen.bounds) for x in seen.marks]
-        self.mean, self.scale = seen.form.mean(0), seen.form.std(0) + 1e-3
+        hasher, found, forms, sizes = WordHasher(SEPARATORS), [Occurrences(), Occurrences()], [], []
+        for first, part in text_slices(texts, 1 << 20):
+            seen = Measured(part, hasher)
+            forms.append(seen.form)
+            sizes.append(np.diff(seen.bounds))
+            for own, buckets in zip(found, seen.marks):
+                own.add(buckets, seen.bounds, first)
+        form, sizes = np.concatenate(forms), np.concatenate(sizes)
+        self.mean, self.scale = form.mean(0), form.std(0) + 1e-3
         self.marks, self.weights = [], []
         even, every = np.arange(len(texts)) % 2 == 0, np.ones(len(texts), bool)
         for y in faults.T.astype(float):
             # Marks are taken from one half and weighed on the other, so that chance marks earn no trust.
-            inputs = [self._inputs(seen, [x.marks(y, half) for x in found]) for half in (even, ~even)]
-            self.weights.append(self._fit(np.where(even[:, None], inputs[1], inputs[0]), y))
-            self.marks.append([x.marks(y, every) for x in found])
+            odd_marked, even_marked = (self._inputs(form, sizes, [x.hits(x.marks(y, half), len(y)) for x in found]) for half in (~even, even))
+            self.weights.append(self._fit(np.where(even[:, None], odd_marked, even_marked), y))
+            every_mark = [x.marks(y, every) for x in found]
+            self.marks.append([(np.flatnonzero(m), m[m > 0]) for m in every_mark])
 
-    def _inputs(self, seen: Measured, marks: list[np.ndarray]) -> np.ndarray:
-        n, columns = np.maximum(np.diff(seen.bounds), 1), []
-        for weights, buckets in zip(marks, seen.marks):
-            hits = np.diff(np.concatenate([[0.0], np.cumsum(weights[buckets], dtype=np.float64)])[seen.bounds])
-            columns += [np.log1p(hits), 10 * np.sqrt(hits / n)]
-        return np.column_stack([np.ones(len(n)), (seen.form - self.mean) / self.scale, *columns])
+    def _inputs(self, form: np.ndarray, sizes: np.ndarray, hits: list[np.ndarray]) -> np.ndarray:
+        shares = [10 * np.sqrt(h / np.maximum(sizes, 1)) for h in hits]
+        return np.column_stack([np.ones(len(form)), (form - self.mean) / self.scale, *map(np.log1p, hits), *shares])
 
     @staticmethod
     def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -110,25 +126,43 @@ class Classifier:
     def log_odds(self, texts: pa.Array, hasher: WordHasher) -> np.ndarray:
         """Log odds of each fault, by text and fault."""
         seen = Measured(texts, hasher)
-        return np.clip(np.column_stack([self._inputs(seen, m) @ w for m, w in zip(self.marks, self.weights)]), -20, 20)
+        odds = []
+        for marks, weights in zip(self.marks, self.weights):
+            hits = []
+            for (marked, values), buckets in zip(marks, seen.marks):
+                table = np.zeros(1 << WORD_BITS, np.float32)
+                table[marked] = values
+                hits.append(np.diff(np.concatenate([[0.0], np.cumsum(table[buckets], dtype=np.float64)])[seen.bounds]))
+            odds.append(self._inputs(seen.form, np.diff(seen.bounds), hits) @ weights)
+        return np.clip(np.column_stack(odds), -20, 20)
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    if len(rows):
+        rows = rows.sort_by("doc_id").combine_chunks()
+        model = Classifier(rows["text"].chunk(0), np.column_stack([rows[f].to_numpy() for f in FAULTS]))
+        yield pa.record_batch([pa.array([cloudpickle.dumps(model)])], ["model"])
 
 
-def fitted(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier | None:
-    """A classifier from at most sample_rows labelled documents (SAMPLE_CHARS characters), drawn by a hash of doc_id.
+def fitted(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> Classifier | None:
+    """A classifier from at most sample_rows labelled documents of about sample_chars characters, drawn by a hash of doc_id.
 
-    Labels with nulls are left out. None if no labelled document has a text.
+    One task fits it. Labels with nulls are left out. None if no labelled document has a text.
     """
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("quality") == 0).alias(FAULTS[0]), (F.col("toxic") == 1).alias(FAULTS[1]))
              .dropna().dropDuplicates(["doc_id"]))
     known = known.sort(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = (documents.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .join(F.broadcast(known), "doc_id"))
+    rows = stored(rows, "labelled-sample")
     chars = rows.agg(F.sum(F.length("text"))).first()[0]
     if not chars:
         return None
-    share = min(1.0, SAMPLE_CHARS / chars)
-    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10_000)) < int(share * 10_000)).toArrow().sort_by("doc_id")
-    return Classifier(rows["text"].combine_chunks(), np.column_stack([rows[f].to_numpy() for f in FAULTS])) if len(rows) else None
+    share = min(10_000, 10_000 * sample_chars // chars)
+    model = (rows.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10_000)) < share).repartition(1)
+             .mapInArrow(_fit_sample, "model binary").first())
+    return pickle.loads(model[0]) if model else None
 
 
 def _scores(classifier, columns: list[str]):
