@@ -34,6 +34,8 @@ from sectorwatch.llm.tables import filter_slot, is_set, long_column, slots_of, s
 COUNT_BITS = 20
 COUNT_BLOCK = 1 << 12
 SUFFIX_RANGES = 64
+#: Pairs of longs; a broadcast of them takes less than 64 MB.
+BROADCAST_KEYS = 1_000_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -154,12 +156,13 @@ def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, width:
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     one_each = described.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = documents.sparkSession.sparkContext.broadcast(slots_of(one_each.select(filter_slot("doc_id").alias("slot"))))
-    sets = stored(documents.select("text", filter_slot("doc_id").alias("slot"))
-                  .mapInArrow(_whole_sets(wanted, width), "set_id long, shingles binary")
-                  .join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
+    sets = (documents.select("text", filter_slot("doc_id").alias("slot"))
+            .mapInArrow(_whole_sets(wanted, width), "set_id long, shingles binary")
+            .join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    # The sets lie by set_id after this one shuffle, for both sides of the pairs.
     x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+    return stored(x.join(pairs, "a").join(y, "b").select("a", "b", "x", "y")
                   .mapInArrow(_verify(percent), "a long, b long"), "similar-pairs")
 
 
@@ -223,6 +226,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
                    .select(*columns, F.lit(None).cast("long"))))
 
 
+def _hinted(keys: DataFrame) -> DataFrame:
+    """keys, to be broadcast if they are few, so that whole texts need not be shuffled to drop some of them."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def one_of_each_group(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """documents without all but one row of each near-duplicate group: the smallest doc_id, nulls last.
 
@@ -235,12 +243,12 @@ def one_of_each_group(documents: DataFrame, percent: int = 80, width: int = 5) -
                     .select("doc_id", "text_hash").distinct(), "near-duplicates-to-drop")
     same = F.expr("CAST(doc_id AS BIGINT) <=> other_id AND xxhash64(CAST(text AS STRING)) = other_hash")
     renamed = {"doc_id": "other_id", "text_hash": "other_hash"}
-    kept = documents.join(others.withColumnsRenamed(renamed), same, "left_anti")
+    kept = documents.join(_hinted(others.withColumnsRenamed(renamed)), same, "left_anti")
     repeated = found.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
     repeated = stored(repeated.join(others, ["doc_id", "text_hash"], "left_anti"), "repeated-rows")
     if repeated.isEmpty():
         return kept
-    again = repeated.withColumnsRenamed(renamed)
+    again = _hinted(repeated.withColumnsRenamed(renamed))
     return kept.join(again, same, "left_anti").union(
         kept.join(again, same, "left_semi").withColumns({"_id": F.col("doc_id").cast("long"), "_hash": F.xxhash64(F.col("text").cast("string"))})
         .dropDuplicates(["_id", "_hash"]).drop("_id", "_hash"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,32 +43,33 @@ class WordTokenizer:
         self.places: dict[str, int] = {"": 0}
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         new = [w for w in words if w not in self.places]
         if not new:
             return
         found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
-        if (owners < 0).any():  # special strings inside words carry no word number
+        ids, owners = found.ids, found.word_ids
+        if None in owners:  # special strings inside words carry no word number
             each = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in new]
-            ids, sizes = np.array([i for x in each for i in x], np.uint32), np.array([len(x) for x in each])
+            ids, sizes = [i for x in each for i in x], [len(x) for x in each]
         else:
-            ids, sizes = np.array(found.ids, np.uint32), np.bincount(owners, minlength=len(new))
+            sizes = np.bincount(np.array(owners, np.int64), minlength=len(new))
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, ids])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
 
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each followed by end; bounds of each text's ids)."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = parts.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.places) > MOST_WORDS:
             self._forget()
-        self._learn(set().union(*words))
-        per_text = np.array([len(w) for w in words])
-        places = np.fromiter((self.places[w] for own in words for w in own), np.int64, per_text.sum())
+        self._learn(distinct)
+        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         sizes = self.bounds[places + 1] - self.bounds[places]
         ends = sizes.cumsum()
-        last_word = per_text.cumsum() - 1
+        last_word = np.cumsum(pc.list_value_length(parts).to_numpy()) - 1
         at = np.repeat(self.bounds[places] - (ends - sizes), sizes) + np.arange(ends[-1])
         return np.insert(self.ids[at], ends[last_word], end), np.concatenate([[0], ends[last_word] + np.arange(1, len(texts) + 1)])
 
@@ -77,7 +79,7 @@ def _cut(definition, capacity: int, end: int):
         tokenizer = WordTokenizer(definition.value)
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
-                ids, bounds = tokenizer.encode(texts.to_pylist(), end)
+                ids, bounds = tokenizer.encode(texts, end)
                 data, rows = memoryview(ids.astype("<u4")).cast("B"), []
                 for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first):
                     for piece, start in enumerate(range(a, b, capacity)):

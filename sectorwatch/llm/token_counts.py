@@ -14,16 +14,19 @@ maps gives the count of the whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorwatch.llm.hashing import text_slices
+
 CHUNK_CHARS = 1 << 20
 MOST_TRANSITIONS = 1 << 20
 SPACE = "▁"
@@ -50,7 +53,7 @@ class Transducer(dict):
             raise ValueError("a piece of this vocabulary crosses the start of a word")
         self[""] = 1
 
-    def learn(self, segments: set[str]) -> None:
+    def learn(self, segments: Collection[str]) -> None:
         """Compiles the transitions of segments, given without their first space."""
         if len(self) > MOST_TRANSITIONS:
             self.clear()
@@ -90,18 +93,30 @@ class Transducer(dict):
         whole = reduce(self.composed, (self.mapped(text[k:k + chunk_chars]) for k in range(0, len(text), chunk_chars)))
         return whole.tokens + self.emitted([s[1:] for s in (whole.head, whole.tail) if s])
 
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text. Where every space is a boundary, all texts run through the transitions at once."""
+        counts = np.zeros(len(texts), np.int64)
+        plain = pc.and_not(pc.less(pc.binary_length(texts), CHUNK_CHARS), pc.match_substring_regex(texts, f"^ |  | $|^$|{SPACE}"))
+        for row in np.flatnonzero(~plain.to_numpy(zero_copy_only=False)).tolist():
+            counts[row] = self.count(texts[row].as_py())
+        if pc.any(plain).as_py():
+            parts = pc.split_pattern(texts.filter(plain), " ")
+            segments = parts.flatten().dictionary_encode()
+            distinct = segments.dictionary.to_pylist()
+            self.learn(distinct)
+            emitted = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))[segments.indices.to_numpy()]
+            ends = np.cumsum(pc.list_value_length(parts).to_numpy())
+            counts[plain.to_numpy(zero_copy_only=False)] = np.diff(np.concatenate([[0], np.cumsum(emitted)])[np.concatenate([[0], ends])])
+        return counts
+
 
 def _count(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(model.value)
         for batch in batches:
             counts = np.zeros(len(batch), np.int64)
-            for row, text in enumerate(batch["text"]):
-                text = text.as_py() or ""
-                if len(text) > CHUNK_CHARS or text[:1] == " " or "  " in text or text[-1:] == " " or SPACE in text:
-                    counts[row] = transducer.count(text)
-                elif text:  # every space is a boundary
-                    counts[row] = transducer.emitted(text.split(" "))
+            for first, texts in text_slices(batch["text"]):
+                counts[first:first + len(texts)] = transducer.count_all(texts)
             yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
     return run
 
