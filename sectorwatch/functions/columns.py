@@ -20,9 +20,9 @@ TRACKED_SECTORS = ("COP", "GOV", "AGR", "BUS", "DEV", "EDU", "ENV", "HLH", "MED"
 TRACKED_COUNTRY = "US"
 
 # A decimal number: optional sign, digits, optional point followed by digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -46,14 +46,14 @@ def normalize_score(score: Column | str, low: float = SCORE_MIN, high: float = S
 def month_start(yyyymm: Column | str) -> Column:
     """First day of a 'yyyyMM' month as a date; NULL when the text is not such a month."""
     c = col_of(yyyymm)
-    return F.when(c.rlike(r"^[0-9]{6}$"), F.try_to_date(c, "yyyyMM"))
+    return F.when(c.rlike(r"^[0-9]{6}\z"), F.try_to_date(c, "yyyyMM"))
 
 
 def month_number(yyyymm: Column | str) -> Column:
     """Months since year 0 of a 'yyyyMM' text (year * 12 + month), for calendar arithmetic."""
     c = col_of(yyyymm)
     return F.when(
-        c.rlike(r"^[0-9]{6}$"),
+        c.rlike(r"^[0-9]{6}\z"),
         F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int"),
     )
 
@@ -140,4 +140,4 @@ def stamp_time(stamp: Column | str) -> Column:
     """
     c = col_of(stamp)
     utc = F.try_to_timestamp(F.concat(F.substring(c, 1, 12), F.lit("+0000")), F.lit("yyyyMMddHHmmZ"))
-    return F.when(c.rlike(r"^[0-9]{14}$"), utc)
+    return F.when(c.rlike(r"^[0-9]{14}\z"), utc)

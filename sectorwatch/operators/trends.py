@@ -30,8 +30,12 @@ def select_state_sector(served: DataFrame, state: str, sector: str) -> DataFrame
 
 
 def select_time_range(served: DataFrame, start, end, column: str = "monthyear") -> DataFrame:
-    """Rows whose month lies in [start, end], both inclusive; NULL months drop."""
-    return served.where(F.col(column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    """Rows whose month lies in [start, end], both inclusive; None leaves a side open. NULL months drop if a side is given."""
+    if start is not None:
+        served = served.where(F.col(column) >= F.lit(start).cast("date"))
+    if end is not None:
+        served = served.where(F.col(column) <= F.lit(end).cast("date"))
+    return served
 
 
 def state_month_totals(served: DataFrame) -> DataFrame:
@@ -76,8 +80,7 @@ def share_series(served: DataFrame, state: str, sector: str, start=None, end=Non
     filter sits on the window's partition key and is applied before it.
     """
     rows = with_clean_state(served).where(F.col("state") == F.lit(state))
-    if start is not None and end is not None:
-        rows = select_time_range(rows, start, end)
+    rows = select_time_range(rows, start, end)
     shares = sector_shares(rows).where(F.col("actor1type1code") == F.lit(sector))
     return (shares.select(F.col("monthyear").alias("time"), "impact", "confidence",
                           F.lit(state).alias("metric"))
@@ -137,9 +140,7 @@ def average_series_sql(spark, served: DataFrame, state: str, sector: str,
 
 def average_series(served: DataFrame, state: str, sector: str, start=None, end=None) -> DataFrame:
     """Monthly mean impact and confidence per event of one sector in one state."""
-    rows = select_state_sector(served, state, sector)
-    if start is not None and end is not None:
-        rows = select_time_range(rows, start, end)
+    rows = select_time_range(select_state_sector(served, state, sector), start, end)
     return (rows.select(
                 F.col("monthyear").alias("time"),
                 safe_ratio(F.col("goldsteinscale_norm_sum"), F.col("event_counts")).alias("impact"),
@@ -205,15 +206,18 @@ def rolling_three_months(joined: DataFrame) -> DataFrame:
 
 
 def trend_slope(joined: DataFrame) -> DataFrame:
-    """Least-squares slope of monthly mean impact per event on the month index, per state and sector."""
+    """Least-squares slope of monthly mean impact per event on the month index, per state and sector.
+
+    Months without a mean count neither as months nor for the slope; a pair with no other month stays, with 0 months.
+    """
     means = (joined.groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"),
                             month_number("MonthYear").alias("x"))
                    .agg(F.count_distinct("GLOBALEVENTID").alias("_n"),
                         F.sum("GoldsteinScale_norm").alias("_s"))
                    .withColumn("y", safe_ratio(F.col("_s"), F.col("_n")))
-                   .where(F.col("y").isNotNull() & F.col("x").isNotNull()))
+                   .withColumn("x", F.when(F.col("y").isNotNull(), F.col("x"))))
     return (means.groupBy("state", "actor1type1code")
-                 .agg(F.count(F.lit(1)).alias("months"),
+                 .agg(F.count("x").alias("months"),
                       F.count_distinct("x").alias("_xs"),
                       F.regr_slope("y", "x").alias("_slope"))
                  .select("state", "actor1type1code", "months",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +21,17 @@ def manifest_select(spark: SparkSession, root: str, start: str = DEFAULT_MONTH)
     return manifest.select_files(tables.feed_manifest(spark, root), int(yyyymm(start)))
 
 
-def _unpack_to(spark: SparkSession, fetched: DataFrame, lines_out: str, report_out: str) -> DataFrame:
-    """Unpack once; write member lines and the bad-archive report; return the stored lines."""
-    unpacked = archives.unpack(fetched).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        archives.bad_archives(unpacked).write.mode("append").parquet(report_out)
-        archives.member_lines(unpacked).write.mode("append").parquet(lines_out)
-    finally:
-        unpacked.unpersist()
-    return spark.read.parquet(lines_out)
+def _unpack_to(spark: SparkSession, fetched: DataFrame, report_out: str) -> DataFrame:
+    """Unpack once; write the bad-archive report; return the stored member lines."""
+    unpacked = archives.store_unpacked(fetched, new_folder(spark, "unpacked-archives"))
+    archives.bad_archives(unpacked).write.mode("append").parquet(report_out)
+    return archives.member_lines(unpacked)
 
 
 def archive_extract(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Lines of the expected member of every fetched archive; bad archives are reported by path."""
-    return _unpack_to(spark, tables.feed_archives(spark, root), new_folder(spark, "archive-lines"),
-                      report or new_folder(spark, "bad-archives"))
+    lines = _unpack_to(spark, tables.feed_archives(spark, root), report or new_folder(spark, "bad-archives"))
+    return lines.select("path", "line_no", "line")
 
 
 def bad_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -54,11 +49,9 @@ def ingest_feed_archives(spark: SparkSession, root: str, start: str = DEFAULT_MO
     chosen = manifest.select_files(tables.feed_manifest(spark, root), int(yyyymm(start)))
     fetched = tables.feed_archives(spark, root).withColumn(
         "archive_name", F.substring_index("path", "/", -1))
-    wanted = fetched.join(chosen.select("kind", "stamp", "archive_name"), "archive_name", "inner")
+    wanted = fetched.join(chosen.select("archive_name"), "archive_name", "left_semi")
     run = new_folder(spark, "ingest")
-    stored = _unpack_to(spark, wanted.select("path", "content"), f"{run}/lines",
-                        report or f"{run}/bad-archives")
-    keyed = stored.join(wanted.select("path", "kind", "stamp"), "path", "inner")
+    lines = _unpack_to(spark, wanted.select("path", "content"), report or f"{run}/bad-archives")
     zone = zone or f"{run}/raw-zone"
-    lake_sink.write_raw_zone(keyed.select("kind", "stamp", "line_no", "line"), zone)
+    lake_sink.write_raw_zone(lines.select("kind", "stamp", "line_no", "line"), zone)
     return raw.read_raw_zone(spark, zone)

@@ -24,6 +24,6 @@ pts AS (
            sum(GoldsteinScale_norm) / count(DISTINCT GLOBALEVENTID) AS y
     FROM joined GROUP BY 1, 2, 3
 )
-SELECT state, actor1type1code, count(*) AS months,
-       CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope
-FROM pts WHERE y IS NOT NULL AND x IS NOT NULL GROUP BY 1, 2
+SELECT state, actor1type1code, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS months,
+       CASE WHEN count(DISTINCT x) FILTER (WHERE y IS NOT NULL) >= 2 THEN regr_slope(y, x) END AS slope
+FROM pts GROUP BY 1, 2

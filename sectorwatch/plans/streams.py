@@ -59,14 +59,14 @@ def stream_sector_summary(spark: SparkSession, root: str, out: str | None = None
     return summary.sector_summary_view(spark, out)
 
 
-def stream_late_cutoff_summary(spark: SparkSession, root: str, delay: str = "45 days",
+def stream_late_cutoff_summary(spark: SparkSession, root: str, delay_days: int = 45,
                                out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Sector summary whose months close after a watermark delay; later arrivals are discarded."""
     out, checkpoint = _folders(spark, "stream-cutoff", out, checkpoint)
     events = stream_table(spark, tables.table_path(root, tables.EVENTS))
     mentions = stream_table(spark, tables.table_path(root, tables.MENTIONS))
-    run_until_caught_up(summary.start_late_cutoff_summary(events, mentions, out, checkpoint, delay))
-    return summary.sector_summary_view(spark, out)
+    run_until_caught_up(summary.start_late_cutoff_summary(events, mentions, out, checkpoint, delay_days))
+    return summary.late_cutoff_view(spark, out)
 
 
 def land_new_files(spark: SparkSession, root: str, lake_root: str | None = None,

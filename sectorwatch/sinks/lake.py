@@ -135,15 +135,17 @@ def raw_zone_rows(lines: DataFrame) -> DataFrame:
                  .withColumn("stamp", file_stamp("file_name")))
 
 
-def write_raw_zone(rows: DataFrame, zone: str) -> None:
+def write_raw_zone(rows: DataFrame, zone: str, replace: bool = False) -> None:
     """Store raw lines as text folders kind=<kind>/stamp=<stamp>.
 
     Each stored text line is the feed line's number, a tab, and the feed line exactly as
     it came (trailing carriage returns included), so line numbers survive without
     relying on file order. Rows are rebalanced on (kind, stamp): one writer per feed
-    file, and an oversized file is split across writers.
+    file, and an oversized file is split across writers. With ``replace`` the folders of the
+    given files are replaced, so writing a file again stores its lines once.
     """
     staged = rows.select("kind", "stamp",
                          F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("line")).alias("value"))
     (cluster_for_write(staged, ("kind", "stamp"))
-        .write.mode("append").partitionBy("kind", "stamp").option("lineSep", "\n").text(zone))
+        .write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("kind", "stamp").option("lineSep", "\n").text(zone))

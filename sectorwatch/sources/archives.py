@@ -12,8 +12,10 @@ built-in Spark expression.
 from __future__ import annotations
 
 import io
+import lzma
 import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -49,7 +51,7 @@ def _open_member(content: bytes, member: str):
         return REASON_MISSING_MEMBER, None
     try:
         return None, archive.read(member)
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError):
+    except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError, zlib.error, lzma.LZMAError):
         return REASON_UNREADABLE, None
 
 
@@ -103,12 +105,22 @@ def inspect(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_problem_batches, "path string, reason string")
 
 
+def store_unpacked(archives: DataFrame, folder: str) -> DataFrame:
+    """Unpack once into a table split by whether a row reports a problem, so each part is read on its own."""
+    unpack(archives).withColumn("is_problem", F.col("problem").isNotNull()).write.mode("overwrite").partitionBy("is_problem").parquet(folder)
+    return archives.sparkSession.read.schema(f"{EXTRACT_SCHEMA}, is_problem boolean").parquet(folder)
+
+
 def member_lines(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.col("problem").isNull()).select("path", "line_no", "line")
+    """Lines of the good members, with the kind and stamp that the archive's name gives."""
+    name = F.substring_index("path", "/", -1)
+    return unpacked.where(~F.col("is_problem")).select(
+        "path", "line_no", "line", F.substring_index(F.substring_index(name, ".", 2), ".", -1).alias("kind"),
+        F.substring_index(name, ".", 1).alias("stamp"))
 
 
 def bad_archives(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason"))
+    return unpacked.where(F.col("is_problem")).select("path", F.col("problem").alias("reason"))
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ Running aggregates are written in update mode through ``foreachBatch``: each
 micro-batch's changed keys go to their own ``batch_id=<n>`` folder, overwritten
 if the batch is replayed after a failure, so the table is exactly-once. The current
 value of a key is its row in the highest batch. Snapshots (``compact_changelog``,
-``compact_sums``) fold the batches so far into one folder, so views read the newest
+``fold_batches``) fold the batches so far into one folder, so views read the newest
 snapshot and only the batches written after it.
 """
 
@@ -100,7 +100,8 @@ def latest_rows(spark: SparkSession, folder: str, keys, snapshots: str | None =
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _compact(spark: SparkSession, folder: str, snapshots: str, current) -> int:
+def fold_batches(spark: SparkSession, folder: str, snapshots: str, current) -> int:
+    """Write current(all rows so far) as a new snapshot; returns the batch it covers."""
     upto = int(spark.read.parquet(folder).agg(F.max(BATCH_ID)).first()[0])
     _, covered = _newest_snapshot(spark, snapshots)
     if covered is not None and covered >= upto:
@@ -122,15 +123,7 @@ def compact_changelog(spark: SparkSession, folder: str, keys, snapshots: str) ->
         values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
         newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    return _compact(spark, folder, snapshots, current)
-
-
-def compact_sums(spark: SparkSession, folder: str, keys, snapshots: str) -> int:
-    """Snapshot of a change log whose rows add up per key (the sum of every value column)."""
-    def current(log: DataFrame) -> DataFrame:
-        values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
-        return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
-    return _compact(spark, folder, snapshots, current)
+    return fold_batches(spark, folder, snapshots, current)
 
 
 def changes_since(spark: SparkSession, folder: str, snapshots: str | None = None) -> DataFrame:

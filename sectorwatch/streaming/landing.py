@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorwatch.schemas import EVENT_KIND, MENTION_KIND
 from sectorwatch.sinks import lake as lake_sink
 from sectorwatch.sources import archives, feed
+from sectorwatch.workspace import new_folder
 
 EVENTS_DIR = "events"
 MENTIONS_DIR = "mentions"
@@ -72,18 +73,11 @@ def landed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _land_archives(zone: str, report: str):
     def _write(batch: DataFrame, batch_id: int) -> None:
-        unpacked = archives.unpack(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (archives.bad_archives(unpacked).withColumn("batch_id", F.lit(batch_id))
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("batch_id").parquet(report))
-            name = F.substring_index("path", "/", -1)
-            lines = archives.member_lines(unpacked).select(
-                F.substring_index(F.substring_index(name, ".", 2), ".", -1).alias("kind"),
-                F.substring_index(name, ".", 1).alias("stamp"), "line_no", "line")
-            lake_sink.write_raw_zone(lines, zone)
-        finally:
-            unpacked.unpersist()
+        unpacked = archives.store_unpacked(batch, new_folder(batch.sparkSession, "unpacked-archives"))
+        (archives.bad_archives(unpacked).withColumn("batch_id", F.lit(batch_id))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(report))
+        lake_sink.write_raw_zone(archives.member_lines(unpacked), zone, replace=True)
     return _write
 
 

@@ -1,296 +1,112 @@
 """The state-month-sector summary maintained from the event and mention streams.
 
-Events and mentions may arrive in any order. A stateful operator keyed by event id
-(``applyInPandasWithState``) keeps, per event, its qualified rows and its running
-confidence sum and count. Whenever an event's contribution to the summary changes
-(its first mention arrives, its mean moves, another delivery arrives), it emits the
-change per summary group. Each micro-batch's changes go to its own ``batch_id``
-folder (replaced if the batch is replayed, so exactly once), and the summary is their
-sum per group; ``compact_sums`` snapshots that sum so reads need not scan every batch.
-
-Mentions are combined per event inside each input partition before the stateful
-step, so an event holding a large share of all mentions reaches its state as one
-row per partition, not one row per mention.
+Events and mentions may arrive in any order. Each micro-batch is reduced to a log: its qualified
+event rows as they are, and its mentions as one partial sum per event id, so an event that holds a large
+share of all mentions adds one row. The log of a batch lies in its own ``batch_id`` folder and
+is replaced if the batch is replayed. No state is kept between batches: the summary adds up
+the partial sums, joins them to the events and summarises as the batch job does.
+``compact_summary_log`` folds old batches, so that reads need not add them up again.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sectorwatch.functions.columns import month_start
+from sectorwatch.functions.columns import month_start, safe_ratio
 from sectorwatch.operators.events import qualify_events
-from sectorwatch.streaming.common import changes_since, write_batch
-
-# The functions below run on the executors. Pickling this module by value lets them run
-# where the package is not installed, as long as pandas and pyspark are.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GROUP = ("state", "year", "monthyear", "actor1type1code")
-
-INPUT_SCHEMA = T.StructType([
-    T.StructField("GLOBALEVENTID", T.StringType()),
-    T.StructField("is_event", T.BooleanType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("monthyear", T.DateType()),
-    T.StructField("actor1type1code", T.StringType()),
-    T.StructField("impact", T.DoubleType()),
-    T.StructField("conf_sum", T.DoubleType()),
-    T.StructField("conf_n", T.LongType()),
-    T.StructField("mention_rows", T.LongType()),
-])
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("monthyear", T.DateType()),
-    T.StructField("actor1type1code", T.StringType()),
-    T.StructField("d_events", T.LongType()),
-    T.StructField("d_impact", T.DoubleType()),
-    T.StructField("d_impact_n", T.LongType()),
-    T.StructField("d_conf", T.DoubleType()),
-    T.StructField("d_conf_n", T.LongType()),
-])
-
-CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-
-ROW_STATE = T.StructType([
-    T.StructField("state", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("monthyear", T.DateType()),
-    T.StructField("actor1type1code", T.StringType()),
-    T.StructField("impact", T.DoubleType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("rows", T.ArrayType(ROW_STATE)),
-    T.StructField("conf_sum", T.DoubleType()),
-    T.StructField("conf_n", T.LongType()),
-    T.StructField("mention_rows", T.LongType()),
-])
-
-
-def event_inputs(events: DataFrame) -> DataFrame:
-    """Qualified event rows in the stateful step's input shape."""
-    q = qualify_events(events)
-    return q.select(
-        "GLOBALEVENTID", F.lit(True).alias("is_event"), "state",
-        F.col("Year").try_cast("int").alias("year"), month_start("MonthYear").alias("monthyear"),
-        F.col("Actor1Type1Code").alias("actor1type1code"), F.col("GoldsteinScale_norm").alias("impact"),
-        F.lit(None).cast("double").alias("conf_sum"), F.lit(None).cast("long").alias("conf_n"),
-        F.lit(None).cast("long").alias("mention_rows"))
-
-
-def _combine_mentions(batches):
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        g = pdf.groupby("GLOBALEVENTID", dropna=False)["Confidence"]
-        out = pd.DataFrame({"conf_sum": g.sum(min_count=1).astype("float64"),
-                            "conf_n": g.count().astype("int64"),
-                            "mention_rows": g.size().astype("int64")}).reset_index()
-        out["conf_sum"] = out["conf_sum"].fillna(0.0)
-        for c in ("is_event", "state", "year", "monthyear", "actor1type1code", "impact"):
-            out[c] = None
-        out["is_event"] = False
-        yield out[[f.name for f in INPUT_SCHEMA.fields]]
-
-
-def mention_inputs(mentions: DataFrame) -> DataFrame:
-    """Mentions combined per event within each partition, in the stateful step's input shape."""
-    return mentions.select("GLOBALEVENTID", "Confidence").mapInPandas(_combine_mentions, INPUT_SCHEMA)
-
-
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
+from sectorwatch.operators.summary import attach_confidence, summarise
+from sectorwatch.streaming.common import BATCH_ID, changes_since, fold_batches
 
+EVENT_COLUMNS = ("state", "Year", "MonthYear", "Actor1Type1Code", "GoldsteinScale_norm")
+LOG_COLUMNS = ("GLOBALEVENTID", *EVENT_COLUMNS, "conf_sum", "conf_n", "latest_day", "closed_to")
 
-def _contribution(rows, conf_sum, conf_n, mention_rows):
-    """Per group: (events, impact sum, impact count, confidence sum, confidence count)."""
-    out = {}
-    if not mention_rows:
-        return out
-    mean = conf_sum / conf_n if conf_n else None
-    for st, yr, my, sec, impact in rows:
-        key = (st, yr, my, sec)
-        ev, isum, in_, csum, cn = out.get(key, (1, 0.0, 0, 0.0, 0))
-        if impact is not None:
-            isum, in_ = isum + impact, in_ + 1
-        if mean is not None:
-            csum, cn = csum + mean, cn + 1
-        out[key] = (ev, isum, in_, csum, cn)
-    return out
 
+def _merged(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Both streams in one shape; conf_n is 0 or 1 for a mention and NULL for an event.
 
-def _update(key, pdfs, state):
-    if state.exists:
-        rows_state, conf_sum, conf_n, mention_rows = state.get
-        rows = [tuple(r) for r in rows_state]
-    else:
-        rows, conf_sum, conf_n, mention_rows = [], 0.0, 0, 0
-    before = _contribution(rows, conf_sum, conf_n, mention_rows)
-    for pdf in pdfs:
-        is_event = pdf["is_event"].to_numpy().astype(bool)
-        if is_event.any():
-            cols = [pdf[c].to_numpy()[is_event] for c in
-                    ("state", "year", "monthyear", "actor1type1code", "impact")]
-            for st, yr, my, sec, impact in zip(*cols):
-                yr, impact = _clean(yr), _clean(impact)
-                rows.append((st, None if yr is None else int(yr), _clean(my), sec,
-                             None if impact is None else float(impact)))
-        if not is_event.all():
-            m = ~is_event
-            conf_sum += float(sum(v for v in pdf["conf_sum"].to_numpy()[m] if _clean(v) is not None))
-            conf_n += int(sum(v for v in pdf["conf_n"].to_numpy()[m] if _clean(v) is not None))
-            mention_rows += int(sum(v for v in pdf["mention_rows"].to_numpy()[m] if _clean(v) is not None))
-    after = _contribution(rows, conf_sum, conf_n, mention_rows)
-    state.update((rows, conf_sum, conf_n, mention_rows))
-    zero = (0, 0.0, 0, 0.0, 0)
-    changes = []
-    for g in set(before) | set(after):
-        b, a = before.get(g, zero), after.get(g, zero)
-        if a != b:
-            changes.append((*g, a[0] - b[0], a[1] - b[1], a[2] - b[2], a[3] - b[3], a[4] - b[4]))
-    if changes:
-        yield pd.DataFrame(changes, columns=CHANGE_COLUMNS)
-
-
-def start_sector_summary(events: DataFrame, mentions: DataFrame, out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Maintain the summary's per-group changes from the two streams."""
-    merged = event_inputs(events).unionByName(mention_inputs(mentions))
-    changes = merged.groupBy("GLOBALEVENTID").applyInPandasWithState(
-        _update, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    w = (changes.writeStream.outputMode("append").foreachBatch(write_batch(out))
-                .option("checkpointLocation", checkpoint))
+    Days are read from the digits of the feed's stamps, which are UTC, whatever the session time zone.
+    """
+    ev = qualify_events(events).select("GLOBALEVENTID", *EVENT_COLUMNS, F.lit(None).cast("double").alias("conf_sum"),
+                                       F.lit(None).cast("long").alias("conf_n"), month_start("MonthYear").alias("latest_day"))
+    day = F.substring("MentionTimeDate", 1, 8)
+    mt = mentions.select("GLOBALEVENTID", *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in EVENT_COLUMNS],
+                         F.col("Confidence").cast("double").alias("conf_sum"), F.col("Confidence").isNotNull().cast("long").alias("conf_n"),
+                         F.when(day.rlike(r"^[0-9]{8}\z"), F.try_to_date(day, "yyyyMMdd")).alias("latest_day"))
+    return ev.unionByName(mt)
+
+
+def _partial_sums(log: DataFrame, *keys: str) -> DataFrame:
+    """The log with its mention rows added up per event id and the given keys."""
+    sums = log.where(F.col("conf_n").isNotNull()).groupBy("GLOBALEVENTID", *keys).agg(
+        F.sum("conf_sum").alias("conf_sum"), F.sum("conf_n").alias("conf_n"), F.max("latest_day").alias("latest_day"))
+    return log.where(F.col("conf_n").isNull()).unionByName(sums, allowMissingColumns=True)
+
+
+def _write_log(out: str, delay_days: int | None = None):
+    """A ``foreachBatch`` function that stores a batch's log, without events of months that had closed before."""
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        closed_to = None
+        if delay_days is not None and batch_id > 0:
+            latest = batch.sparkSession.read.parquet(out).where(F.col(BATCH_ID) < batch_id).agg(F.date_sub(F.max("latest_day"), delay_days))
+            closed_to = latest.first()[0]
+        log = _partial_sums(batch).withColumn("closed_to", F.lit(closed_to).cast("date"))
+        if closed_to is not None:
+            log = log.where(F.col("conf_n").isNotNull() | _open_at(F.col("closed_to")))
+        log.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{out}/{BATCH_ID}={batch_id}")
+    return _write
+
+
+def _open_at(closed_to):
+    """Whether an event row's month had not ended by a day; rows without a month never close."""
+    return F.coalesce(F.add_months(month_start("MonthYear"), 1) > closed_to, F.lit(True))
+
+
+def _start(merged: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = merged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def sector_summary_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
-    """The current summary: the sum of all changes per group (from the newest snapshot on)."""
-    g = changes_since(spark, out, snapshots).groupBy(*GROUP).agg(
-        F.sum("d_events").alias("_events"), F.sum("d_impact").alias("_impact"),
-        F.sum("d_impact_n").alias("_impact_n"), F.sum("d_conf").alias("_conf"),
-        F.sum("d_conf_n").alias("_conf_n"))
-    return g.where(F.col("_events") > 0).select(
-        *GROUP, F.col("_events").cast("int").alias("event_counts"),
-        F.when(F.col("_impact_n") > 0, F.col("_impact")).alias("goldsteinscale_norm_sum"),
-        F.when(F.col("_conf_n") > 0, F.col("_conf")).alias("confidence_sum"))
-
-
-# ---- month summary closed by a watermark ----
-
-CLOSED_INPUT_SCHEMA = T.StructType(INPUT_SCHEMA.fields + [T.StructField("event_time", T.TimestampType()),
-                                                          T.StructField("event_ms", T.LongType())])
-
-CLOSED_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("close_ms", T.LongType())])
-
-
-def _month_close_ms(month_first_day) -> int:
-    """Epoch milliseconds (UTC) of the first instant after the month."""
-    year, month = month_first_day.year, month_first_day.month
-    nxt = pd.Timestamp(year=year + (month == 12), month=month % 12 + 1, day=1, tz="UTC")
-    return int(nxt.value // 1_000_000)
+def start_sector_summary(events: DataFrame, mentions: DataFrame, out: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Maintain the summary's log from the two streams; no row is late."""
+    return _start(_merged(events, mentions), _write_log(out), checkpoint, available_now)
 
 
-def _combine_timed_mentions(batches):
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        g = pdf.groupby(["GLOBALEVENTID", "event_ms"], dropna=False)
-        out = pd.DataFrame({"conf_sum": g["Confidence"].sum(min_count=1).astype("float64"),
-                            "conf_n": g["Confidence"].count().astype("int64"),
-                            "mention_rows": g.size().astype("int64"),
-                            "event_time": g["event_time"].max()}).reset_index()
-        out["conf_sum"] = out["conf_sum"].fillna(0.0)
-        for c in ("state", "year", "monthyear", "actor1type1code", "impact"):
-            out[c] = None
-        out["is_event"] = False
-        yield out[[f.name for f in CLOSED_INPUT_SCHEMA.fields]]
+def compact_summary_log(spark: SparkSession, out: str, snapshots: str) -> int:
+    """Fold all batches so far into a snapshot; returns the batch it covers."""
+    return fold_batches(spark, out, snapshots, lambda log: _partial_sums(log.drop(BATCH_ID), "closed_to").select(*LOG_COLUMNS))
 
 
-def _close_months(key, pdfs, state):
-    if state.hasTimedOut:
-        rows_state, conf_sum, conf_n, mention_rows, _ = state.get
-        state.remove()
-        contribution = _contribution([tuple(r) for r in rows_state], conf_sum, conf_n, mention_rows)
-        if contribution:
-            yield pd.DataFrame([(*g, *v) for g, v in contribution.items()], columns=CHANGE_COLUMNS)
-        return
-    if state.exists:
-        rows_state, conf_sum, conf_n, mention_rows, close_ms = state.get
-        rows = [tuple(r) for r in rows_state]
-    else:
-        rows, conf_sum, conf_n, mention_rows, close_ms = [], 0.0, 0, 0, None
-    latest_ms = None
-    for pdf in pdfs:
-        is_event = pdf["is_event"].to_numpy().astype(bool)
-        if len(pdf):
-            t = int(pdf["event_ms"].max())
-            latest_ms = t if latest_ms is None else max(latest_ms, t)
-        if is_event.any():
-            cols = [pdf[c].to_numpy()[is_event] for c in
-                    ("state", "year", "monthyear", "actor1type1code", "impact")]
-            for st, yr, my, sec, impact in zip(*cols):
-                yr, impact = _clean(yr), _clean(impact)
-                rows.append((st, None if yr is None else int(yr), _clean(my), sec,
-                             None if impact is None else float(impact)))
-                close = _month_close_ms(my)
-                close_ms = close if close_ms is None else min(close_ms, close)
-        if not is_event.all():
-            m = ~is_event
-            conf_sum += float(sum(v for v in pdf["conf_sum"].to_numpy()[m] if _clean(v) is not None))
-            conf_n += int(sum(v for v in pdf["conf_n"].to_numpy()[m] if _clean(v) is not None))
-            mention_rows += int(sum(v for v in pdf["mention_rows"].to_numpy()[m] if _clean(v) is not None))
-    if close_ms is None and latest_ms is not None:
-        # Only mentions so far: any event they belong to is dated no later than the
-        # latest mention's month, so the state can go once that month has closed.
-        close_ms = _month_close_ms(pd.Timestamp(latest_ms, unit="ms"))
-    state.update((rows, conf_sum, conf_n, mention_rows, close_ms))
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    return
-    yield
+def sector_summary_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    """The current summary, from the newest snapshot on."""
+    log = changes_since(spark, out, snapshots)
+    confidence = (log.where(F.col("conf_n").isNotNull()).groupBy("GLOBALEVENTID")
+                  .agg(safe_ratio(F.sum("conf_sum"), F.sum("conf_n")).alias("avg_confidence")))
+    return summarise(attach_confidence(log.where(F.col("conf_n").isNull()).select("GLOBALEVENTID", *EVENT_COLUMNS), confidence))
 
 
 def start_late_cutoff_summary(events: DataFrame, mentions: DataFrame, out: str, checkpoint: str,
-                              delay: str = "45 days", available_now: bool = True) -> StreamingQuery:
-    """Summary per (state, year, month, sector) whose months close after a watermark delay.
+                              delay_days: int = 45, available_now: bool = True) -> StreamingQuery:
+    """Maintain a summary whose months close, so that later arrivals no longer change them.
 
-    Event time is an event's month start, or a mention's time. The watermark trails the
-    latest event time seen by ``delay``. Per event id, a stateful step keeps the
-    event's rows and confidence; once the watermark passes the end of the event's
-    month, the event's contribution is written once and its state dropped, so state
-    stays bounded. Rows behind the watermark are discarded: events of closed months,
-    and mentions of events already closed, no longer count.
+    A month closes once the latest day seen in earlier batches (event month starts and mention
+    days), less ``delay_days``, has reached its end. Until then all of its rows count.
     """
-    ev = (event_inputs(events).withColumn("event_time", F.to_timestamp("monthyear"))
-                              .where(F.col("event_time").isNotNull())
-                              .withColumn("event_ms", F.unix_millis("event_time")))
-    mt_time = F.coalesce(F.try_to_timestamp(F.substring("MentionTimeDate", 1, 12), F.lit("yyyyMMddHHmm")),
-                         F.try_to_timestamp(F.substring("MentionTimeDate", 1, 8), F.lit("yyyyMMdd")))
-    mt = (mentions.select("GLOBALEVENTID", "Confidence", mt_time.alias("event_time"))
-                  .where(F.col("event_time").isNotNull())
-                  .withColumn("event_ms", F.unix_millis("event_time"))
-                  .mapInPandas(_combine_timed_mentions, CLOSED_INPUT_SCHEMA))
-    merged = ev.select(*[f.name for f in CLOSED_INPUT_SCHEMA.fields]).unionByName(mt) \
-        .withWatermark("event_time", delay)
-    closed = merged.groupBy("GLOBALEVENTID").applyInPandasWithState(
-        _close_months, CHANGE_SCHEMA, CLOSED_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    w = (closed.writeStream.outputMode("append").foreachBatch(write_batch(out))
-               .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return _start(_merged(events, mentions), _write_log(out, delay_days), checkpoint, available_now)
+
+
+def late_cutoff_view(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    """The current summary of open and closed months: a mention counts if its event's month was open when it came."""
+    log = changes_since(spark, out, snapshots)
+    events = log.where(F.col("conf_n").isNull()).select("GLOBALEVENTID", *EVENT_COLUMNS)
+    partial = log.where(F.col("conf_n").isNotNull()).select("GLOBALEVENTID", "conf_sum", "conf_n", "closed_to")
+    in_time = F.col("closed_to").isNull() | _open_at(F.col("closed_to"))
+    confidence = (events.select("GLOBALEVENTID", F.coalesce("MonthYear", F.lit("")).alias("MonthYear")).distinct()
+                  .join(partial, "GLOBALEVENTID").where(in_time).groupBy("GLOBALEVENTID", "MonthYear")
+                  .agg(safe_ratio(F.sum("conf_sum"), F.sum("conf_n")).alias("avg_confidence"))
+                  .withColumnRenamed("MonthYear", "_month"))
+    joined = events.withColumn("_month", F.coalesce("MonthYear", F.lit(""))).join(confidence, ["GLOBALEVENTID", "_month"])
+    return summarise(joined)

@@ -102,3 +102,46 @@ def test_archive_stream_stores_every_good_member(spark, data_dir):
                   for p, n, t in want_lines)
     got = sorted(tuple(r) for r in streams.land_new_archives(spark, root).collect())
     assert got == want and got
+
+
+def test_archive_with_a_damaged_member_is_reported(spark):
+    """Made-up archives: the compressed bytes of one are overwritten on purpose."""
+    import io
+    import zipfile
+
+    from sectorwatch.sources import archives
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.export.CSV", "line\n" * 1000)
+    good = buffer.getvalue()
+    damaged = good[:45] + b"\xff" * 20 + good[65:]
+    fetched = spark.createDataFrame([("x/a.export.CSV.zip", bytearray(good)), ("y/a.export.CSV.zip", bytearray(damaged))], "path string, content binary")
+    assert [tuple(r) for r in archives.inspect(fetched).collect()] == [("y/a.export.CSV.zip", "unreadable")]
+    assert archives.unpack(fetched).where("problem IS NULL").count() == 1000
+
+
+def test_number_followed_by_a_carriage_return_is_no_number(spark):
+    from sectorwatch.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, month_start
+
+    row = spark.createDataFrame([("50\r", "202001\r"), ("50\n", "202001\n")], "n string, m string").select(
+        F.col("n").rlike(DECIMAL_PATTERN), F.col("n").rlike(INTEGER_PATTERN), month_start("m"))
+    assert [tuple(r) for r in row.collect()] == [(False, False, None)] * 2
+
+
+def test_slope_keeps_pairs_whose_only_month_has_no_mean(spark):
+    from sectorwatch.operators.trends import trend_slope
+
+    rows = [("CA", "BUS", "202001", "1", None), ("NY", "BUS", "202001", "2", 10.0), ("NY", "BUS", "202002", "3", 14.0)]
+    joined = spark.createDataFrame(rows, "state string, Actor1Type1Code string, MonthYear string, GLOBALEVENTID string, GoldsteinScale_norm double")
+    assert sorted(tuple(r) for r in trend_slope(joined).collect()) == [("CA", "BUS", 0, None), ("NY", "BUS", 2, 4.0)]
+
+
+def test_series_take_ranges_open_on_either_side(spark, data_dir):
+    from sectorwatch.operators import trends
+    from sectorwatch.sources import tables
+
+    served = tables.served_trends(spark, str(data_dir / "sf0.001"))
+    for start, end in ((None, None), ("2018-06-01", None), (None, "2018-06-01"), ("2017-01-01", "2018-06-01")):
+        for frame, sql in ((trends.share_series, trends.share_series_sql), (trends.average_series, trends.average_series_sql)):
+            assert sorted(map(str, frame(served, "CA", "BUS", start, end).collect())) == sorted(map(str, sql(spark, served, "CA", "BUS", start, end).collect()))

@@ -126,7 +126,7 @@ def test_closed_months_ignore_later_arrivals(spark, scratch, tables_root):
     def run():
         q = summary.start_late_cutoff_summary(stream_table(spark, ev_src, None, EVENT_SCHEMA),
                                               stream_table(spark, mt_src, None, mentions.schema),
-                                              out, ck, delay="45 days")
+                                              out, ck, delay_days=45)
         run_until_caught_up(q)
 
     arrive([early_ev], ev_src)
@@ -135,18 +135,17 @@ def test_closed_months_ignore_later_arrivals(spark, scratch, tables_root):
     arrive([late_ev], ev_src)
     arrive([late_mt], mt_src)
     run()
-    got = summary.sector_summary_view(spark, out)
+    got = summary.late_cutoff_view(spark, out)
     # Months up to April 2020 closed after the first arrival: later mentions no longer count.
     early_closed = summaries.backfill(early_ev, early_mt).where(F.col("monthyear") <= "2020-04-01")
     same(got.where(F.col("monthyear") <= "2020-04-01"), early_closed, "closed early")
-    # Months closed by the second arrival saw every row of theirs.
-    later = summaries.backfill(events, mentions).where(
-        (F.col("monthyear") > "2020-04-01") & (F.col("monthyear") <= "2020-10-01"))
+    # Later months were open at the second arrival and have every row of theirs.
+    later = summaries.backfill(events, mentions).where(F.col("monthyear") > "2020-04-01")
     same(got.where(F.col("monthyear") > "2020-04-01"), later, "closed later")
 
 
 def test_compacted_views_equal_full_reads(spark, scratch, tables_root):
-    from sectorwatch.streaming.common import compact_changelog, compact_sums
+    from sectorwatch.streaming.common import compact_changelog
 
     events, mentions = tables.events(spark, tables_root), tables.mentions(spark, tables_root)
     mt_parts = chunks(mentions, 3)
@@ -174,7 +173,7 @@ def test_compacted_views_equal_full_reads(spark, scratch, tables_root):
         run_until_caught_up(q)
 
     run()
-    compact_sums(spark, out2, list(summary.GROUP), snaps2)
+    summary.compact_summary_log(spark, out2, snaps2)
     arrive(mt_parts[1:], mt_src)
     run()
     same(summary.sector_summary_view(spark, out2, snaps2), summaries.backfill(events, mentions),
@@ -214,3 +213,22 @@ def test_archive_landing_takes_each_archive_once(spark, scratch):
                       ("export", "20200701001500", 1, "e3"), ("mentions", "20200701000000", 1, "m1")]
     bad = [(r["path"].rsplit("/", 1)[-1], r["reason"]) for r in spark.read.parquet(report).collect()]
     assert bad == [("20200701003000.export.CSV.zip", "unreadable")]
+
+
+def test_a_month_counts_arrivals_until_it_closes(spark, scratch, tables_root):
+    """One more July event arrives while July is open, another after it has closed."""
+    events, mentions = tables.events(spark, tables_root), tables.mentions(spark, tables_root)
+    event = events.where("Actor1Geo_CountryCode = 'US' AND Actor1Code <> 'null' AND Actor1Type1Code = 'BUS' AND length(Actor1Geo_ADM1Code) = 4").limit(1)
+    mention = mentions.limit(1)
+    ev_src, mt_src, out, ck = (str(scratch / n) for n in ("ev", "mt", "out", "ck"))
+
+    def arrives(number: str, day: str):
+        arrive([event.withColumns({"GLOBALEVENTID": F.lit(number), "MonthYear": F.lit("202007"), "Year": F.lit("2020")})], ev_src)
+        arrive([mention.withColumns({"GLOBALEVENTID": F.lit(number), "MentionTimeDate": F.lit(day + "120000"), "Confidence": F.lit(50)})], mt_src)
+        run_until_caught_up(summary.start_late_cutoff_summary(
+            stream_table(spark, ev_src, None, EVENT_SCHEMA), stream_table(spark, mt_src, None, mentions.schema), out, ck, delay_days=10))
+        return summary.late_cutoff_view(spark, out).first()["event_counts"]
+
+    assert arrives("1", "20200725") == 1
+    assert arrives("2", "20200811") == 2  # 25 July less 10 days: July is open
+    assert arrives("3", "20200815") == 2  # 11 August less 10 days: July is closed
