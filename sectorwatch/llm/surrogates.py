@@ -24,7 +24,7 @@ TITLES = {"m": "Mr Herr Señor Monsieur Signor", "f": "Mrs Ms Miss Frau Señora
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we zo lu", "cyrillic": "ба де фи го ка ле ми но па ре си то ва ве зо лу"}
 
 EMAIL = r"[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-SECRET = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,512}"
+SECRET = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{5,511}[^\s\"',;.:!?)]"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 CARD = r"\d{4}(?:[ -]?\d{4}){3}(?!\w)"
