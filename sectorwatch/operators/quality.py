@@ -113,12 +113,14 @@ def source_profile(mentions: DataFrame) -> DataFrame:
 def mention_span(mentions: DataFrame) -> DataFrame:
     """Per event: mention rows, distinct sources, first/last full stamp and distinct months covered."""
     full = F.when(F.length("MentionTimeDate") == 14, F.col("MentionTimeDate"))
+    # The calendar bounds an event's months, so a set of them is small; a second distinct
+    # count would copy every row before the shuffle.
     return mentions.groupBy("GLOBALEVENTID").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.count_distinct("MentionSourceName").alias("sources"),
         F.min(full).alias("first_mention"),
         F.max(full).alias("last_mention"),
-        F.count_distinct(F.substring(full, 1, 6)).alias("months"))
+        F.size(F.collect_set(F.substring(full, 1, 6))).cast("long").alias("months"))
 
 
 def most_mentioned(events: DataFrame, mentions: DataFrame, n: int = 20) -> DataFrame:

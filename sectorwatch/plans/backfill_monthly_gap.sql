@@ -1,34 +1,20 @@
--- Backfill and monthly-refresh summaries for 2019-07 side by side per state and sector.
-WITH qualified AS (
-    SELECT GLOBALEVENTID, SQLDATE, MonthYear, Year, Actor1Code, Actor1Type1Code,
-           Actor1Geo_CountryCode, Actor1Geo_ADM1Code,
-           substring(Actor1Geo_ADM1Code, 3, 2) AS state, GoldsteinScale,
-           CAST((GoldsteinScale + 10) * 100 / 20 AS DOUBLE) AS GoldsteinScale_norm,
-           DATEADDED
-    FROM news_events
-    WHERE Actor1Geo_CountryCode = 'US' AND Actor1Code <> 'null'
-      AND Actor1Type1Code IN ('COP', 'GOV', 'AGR', 'BUS', 'DEV', 'EDU', 'ENV', 'HLH', 'MED', 'NGO')
-      AND substring(Actor1Geo_ADM1Code, 3, 2) <> ''
+-- July 2019 per state and sector, as summarised from all history and as known at the end of the month.
+WITH known AS (
+    SELECT GLOBALEVENTID, avg(Confidence) AS ever, avg(Confidence) FILTER (MentionTimeDate LIKE '201907%') AS in_july,
+           count(*) FILTER (MentionTimeDate LIKE '201907%') > 0 AS july_mentions
+    FROM news_mentions GROUP BY ALL
 ),
-confidence AS (
-    SELECT GLOBALEVENTID, avg(Confidence) AS avg_confidence FROM news_mentions GROUP BY GLOBALEVENTID
-),
-mconf AS (
-    SELECT GLOBALEVENTID, avg(Confidence) AS avg_confidence
-    FROM news_mentions WHERE starts_with(MentionTimeDate, '201907') GROUP BY GLOBALEVENTID
-),
-b AS (
-    SELECT state, Actor1Type1Code AS actor1type1code, count(DISTINCT GLOBALEVENTID) AS backfill_counts,
-           sum(GoldsteinScale_norm) AS backfill_impact, sum(avg_confidence) AS backfill_confidence
-    FROM qualified JOIN confidence USING (GLOBALEVENTID)
-    WHERE starts_with(SQLDATE, '201907') GROUP BY 1, 2
-),
-m AS (
-    SELECT state, Actor1Type1Code AS actor1type1code, count(DISTINCT GLOBALEVENTID) AS monthly_counts,
-           sum(GoldsteinScale_norm) AS monthly_impact, sum(avg_confidence) AS monthly_confidence
-    FROM qualified JOIN mconf USING (GLOBALEVENTID)
-    WHERE starts_with(SQLDATE, '201907') AND substr(DATEADDED, 1, 6) <= '201907' GROUP BY 1, 2
+july AS (
+    SELECT substr(Actor1Geo_ADM1Code, 3, 2) AS state, Actor1Type1Code AS actor1type1code, GLOBALEVENTID AS id,
+           (GoldsteinScale + 10) * 100 / 20 AS impact, ever, in_july,
+           july_mentions AND coalesce(left(DATEADDED, 6) <= '201907', false) AS by_july
+    FROM news_events JOIN known USING (GLOBALEVENTID)
+    WHERE SQLDATE LIKE '201907%'
+      AND Actor1Geo_CountryCode = 'US' AND Actor1Code <> 'null' AND substr(Actor1Geo_ADM1Code, 3, 2) <> ''
+  AND Actor1Type1Code IN ('COP', 'GOV', 'AGR', 'BUS', 'DEV', 'EDU', 'ENV', 'HLH', 'MED', 'NGO')
 )
-SELECT state, actor1type1code, backfill_counts, monthly_counts, backfill_impact, monthly_impact,
-       backfill_confidence, monthly_confidence
-FROM b FULL OUTER JOIN m USING (state, actor1type1code)
+SELECT state, actor1type1code, count(DISTINCT id) AS backfill_counts,
+       nullif(count(DISTINCT id) FILTER (by_july), 0) AS monthly_counts,
+       sum(impact) AS backfill_impact, sum(impact) FILTER (by_july) AS monthly_impact,
+       sum(ever) AS backfill_confidence, sum(in_july) FILTER (by_july) AS monthly_confidence
+FROM july GROUP BY ALL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sectorwatch.operators import events as ev
 from sectorwatch.operators import mentions as mn
 from sectorwatch.operators import summary
-from sectorwatch.plans.summaries import DEFAULT_MONTH, backfill, monthly_summary, yyyymm
+from sectorwatch.plans.summaries import DEFAULT_MONTH, backfill, monthly_summary, summarise_month, yyyymm
 from sectorwatch.schemas import EVENT_FIELDS, MENTION_FIELDS
 from sectorwatch.sinks import lake as lake_sink
 from sectorwatch.sinks import served as served_sink
@@ -101,14 +101,19 @@ def filter_mentions_month(spark: SparkSession, root: str, month: str = DEFAULT_M
 
 
 def compact_mention_lake(spark: SparkSession, root: str, source_lake: str | None = None,
-                         target: str | None = None) -> DataFrame:
-    """Rewrite a minute-partitioned mention lake into day partitions and read the result."""
+                         target: str | None = None, view: str = "mention_lake") -> DataFrame:
+    """Rewrite a minute-partitioned mention lake into day partitions and switch the readers' view to it.
+
+    Readers use ``view``. It shows the minute lake until the day lake is complete.
+    """
     if source_lake is None:
         source_lake = new_folder(spark, "mention-lake")
         lake_sink.append_mentions(tables.mentions(spark, root), source_lake)
+    lake_sink.show_mentions(spark, view, source_lake)
     target = target or new_folder(spark, "mention-lake-daily")
     lake_sink.compact(lakes.read_lake(spark, source_lake), target)
-    return lakes.read_lake(spark, target).select(*MENTION_FIELDS, *_as_ints("Year", "Month", "Day"))
+    lake_sink.show_mentions(spark, view, target)
+    return spark.table(view)
 
 
 # ---- monthly refresh ----
@@ -129,13 +134,7 @@ def refresh_month(spark: SparkSession, events: DataFrame, mentions: DataFrame, m
     month_events = lakes.events_of_month(lakes.event_lake_month(spark, event_lake, m), m, published_by=True)
     month_mentions = lakes.mentions_of_month(lakes.mention_lake_month(spark, mention_lake, m), m)
     joined = summary.attach_confidence(ev.qualify_events(month_events), mn.mean_confidence(month_mentions))
-    rows = (joined.groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"))
-                  .agg(F.count_distinct("GLOBALEVENTID").cast("int").alias("event_counts"),
-                       F.sum("GoldsteinScale_norm").alias("goldsteinscale_norm_sum"),
-                       F.sum("avg_confidence").alias("confidence_sum"))
-                  .select("state", F.lit(int(m[:4])).alias("year"),
-                          F.to_date(F.lit(m), "yyyyMM").alias("monthyear"), "actor1type1code",
-                          "event_counts", "goldsteinscale_norm_sum", "confidence_sum"))
+    rows = summarise_month(joined, m)
     first_day = f"{m[:4]}-{m[4:]}-01"
     served_sink.replace_month(spark, rows, summary_store, first_day)
     return served_sink.read_parquet(spark, summary_store).where(
@@ -201,7 +200,9 @@ def replace_served_month(spark: SparkSession, root: str, month: str = DEFAULT_MO
     """Replace one month of the served table with monthly-refresh rows, ``runs`` times."""
     m = yyyymm(month)
     store = store or _copy_served(spark, root)
-    rows = monthly_summary(tables.events(spark, root), tables.mentions(spark, root), m)
+    computed = new_folder(spark, "month-summary")
+    monthly_summary(tables.events(spark, root), tables.mentions(spark, root), m).write.parquet(computed)
+    rows = spark.read.parquet(computed)
     for _ in range(runs):
         served_sink.replace_month(spark, rows, store, f"{m[:4]}-{m[4:]}-01")
     return served_sink.read_parquet(spark, store).select(

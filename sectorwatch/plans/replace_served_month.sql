@@ -1,10 +1,7 @@
 -- Served table with 2019-07 replaced by freshly computed monthly-refresh rows.
 WITH qualified AS (
-    SELECT GLOBALEVENTID, SQLDATE, MonthYear, Year, Actor1Code, Actor1Type1Code,
-           Actor1Geo_CountryCode, Actor1Geo_ADM1Code,
-           substring(Actor1Geo_ADM1Code, 3, 2) AS state, GoldsteinScale,
-           CAST((GoldsteinScale + 10) * 100 / 20 AS DOUBLE) AS GoldsteinScale_norm,
-           DATEADDED
+    SELECT GLOBALEVENTID, SQLDATE, Actor1Type1Code, substring(Actor1Geo_ADM1Code, 3, 2) AS state,
+           CAST((GoldsteinScale + 10) * 100 / 20 AS DOUBLE) AS GoldsteinScale_norm, DATEADDED
     FROM news_events
     WHERE Actor1Geo_CountryCode = 'US' AND Actor1Code <> 'null'
       AND Actor1Type1Code IN ('COP', 'GOV', 'AGR', 'BUS', 'DEV', 'EDU', 'ENV', 'HLH', 'MED', 'NGO')

@@ -1,10 +1,6 @@
 -- Top three sectors by mentioned qualified events per state and month.
 WITH qualified AS (
-    SELECT GLOBALEVENTID, SQLDATE, MonthYear, Year, Actor1Code, Actor1Type1Code,
-           Actor1Geo_CountryCode, Actor1Geo_ADM1Code,
-           substring(Actor1Geo_ADM1Code, 3, 2) AS state, GoldsteinScale,
-           CAST((GoldsteinScale + 10) * 100 / 20 AS DOUBLE) AS GoldsteinScale_norm,
-           DATEADDED
+    SELECT GLOBALEVENTID, MonthYear, Actor1Type1Code, substring(Actor1Geo_ADM1Code, 3, 2) AS state
     FROM news_events
     WHERE Actor1Geo_CountryCode = 'US' AND Actor1Code <> 'null'
       AND Actor1Type1Code IN ('COP', 'GOV', 'AGR', 'BUS', 'DEV', 'EDU', 'ENV', 'HLH', 'MED', 'NGO')

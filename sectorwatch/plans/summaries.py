@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwatch.functions.columns import month_start, safe_ratio
+from sectorwatch.functions.columns import month_at_most, month_start, safe_ratio
 from sectorwatch.operators import events as ev
 from sectorwatch.operators import mentions as mn
 from sectorwatch.operators import quality, summary, trends
@@ -160,10 +160,12 @@ def monthly_window(events: DataFrame, mentions: DataFrame, month: str) -> DataFr
 
 def monthly_summary(events: DataFrame, mentions: DataFrame, month: str) -> DataFrame:
     """One month's summary under monthly-refresh semantics, keyed to that month."""
-    m = yyyymm(month)
-    # Every row is the job's month: its served year and month come from the argument.
-    return (monthly_window(events, mentions, m)
-             .groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"))
+    return summarise_month(monthly_window(events, mentions, month), yyyymm(month))
+
+
+def summarise_month(joined: DataFrame, m: str) -> DataFrame:
+    """Summary of one 'yyyyMM' month's qualified events with confidence, keyed to that month."""
+    return (joined.groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"))
              .agg(F.count_distinct("GLOBALEVENTID").cast("int").alias("event_counts"),
                   F.sum("GoldsteinScale_norm").alias("goldsteinscale_norm_sum"),
                   F.sum("avg_confidence").alias("confidence_sum"))
@@ -202,16 +204,23 @@ def monthly_summary_history(spark: SparkSession, root: str) -> DataFrame:
 def backfill_monthly_gap(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Backfill against monthly-refresh summaries for one month, per state and sector."""
     m = yyyymm(month)
-    e, mt = tables.events(spark, root), tables.mentions(spark, root)
-
-    def per_pair(joined: DataFrame, prefix: str) -> DataFrame:
-        return (joined.groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"))
-                      .agg(F.count_distinct("GLOBALEVENTID").alias(f"{prefix}_counts"),
-                           F.sum("GoldsteinScale_norm").alias(f"{prefix}_impact"),
-                           F.sum("avg_confidence").alias(f"{prefix}_confidence")))
-
-    back = per_pair(mentioned_qualified_events(ev.events_dated_in(e, m), mt), "backfill")
-    month_side = per_pair(monthly_window(e, mt, m), "monthly")
-    return back.join(month_side, ["state", "actor1type1code"], "full_outer").select(
-        "state", "actor1type1code", "backfill_counts", "monthly_counts", "backfill_impact",
-        "monthly_impact", "backfill_confidence", "monthly_confidence")
+    in_month = F.col("MentionTimeDate").startswith(m)
+    confidence = tables.mentions(spark, root).groupBy("GLOBALEVENTID").agg(
+        F.avg("Confidence").alias("all_confidence"),
+        F.avg(F.when(in_month, F.col("Confidence"))).alias("month_confidence"),
+        F.coalesce(F.bool_or(in_month), F.lit(False)).alias("mentioned_in_month"))
+    dated = ev.events_dated_in(tables.events(spark, root), m)
+    rows = ev.qualify_events(dated, extra_columns=("DATEADDED",)).join(confidence, "GLOBALEVENTID")
+    refreshed = F.col("mentioned_in_month") & F.coalesce(month_at_most("DATEADDED", m), F.lit(False))
+    # One row per event first: then distinct events are plain counts.
+    per_event = rows.groupBy("state", F.col("Actor1Type1Code").alias("actor1type1code"), "GLOBALEVENTID").agg(
+        F.bool_or(refreshed).alias("refreshed"),
+        F.sum("GoldsteinScale_norm").alias("backfill_impact"),
+        F.sum(F.when(refreshed, F.col("GoldsteinScale_norm"))).alias("monthly_impact"),
+        F.sum("all_confidence").alias("backfill_confidence"),
+        F.sum(F.when(refreshed, F.col("month_confidence"))).alias("monthly_confidence"))
+    sums = ("backfill_impact", "monthly_impact", "backfill_confidence", "monthly_confidence")
+    return per_event.groupBy("state", "actor1type1code").agg(
+        F.count(F.lit(1)).alias("backfill_counts"),
+        F.nullif(F.count_if("refreshed"), F.lit(0)).alias("monthly_counts"),
+        *[F.sum(c).alias(c) for c in sums])

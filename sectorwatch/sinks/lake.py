@@ -7,7 +7,10 @@ adaptive execution still splits a value that holds an outsized share of the rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwatch.functions.columns import (
@@ -17,6 +20,7 @@ from sectorwatch.functions.columns import (
     month_at_most,
     month_prefix,
 )
+from sectorwatch.schemas import MENTION_FIELDS
 from sectorwatch.sources.feed import file_kind, file_stamp
 
 # Lake files are zstd-compressed: about 30% smaller than snappy on the feed tables, so
@@ -72,6 +76,35 @@ def append_mentions(mentions: DataFrame, lake: str, depth: int = 5, codec: str =
         .partitionBy(*cols).parquet(lake))
 
 
+def _stored_files(spark: SparkSession, lake: str, folders) -> set[str]:
+    """The data files in the lake folders that the given patterns name."""
+    found: set[str] = set()
+    for folder in folders:
+        try:
+            found.update(spark.read.schema("GLOBALEVENTID string").parquet(f"{lake.rstrip('/')}/{folder}").inputFiles())
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found
+
+
+def _replace_folders(rows: DataFrame, lake: str, columns, codec: str, folders) -> None:
+    """Write rows by the partition columns; of what the named folders held before, nothing stays.
+
+    The write replaces every partition that has new rows. A file that outlives it belongs to a
+    partition without any, so that partition is then overwritten with an empty file.
+    """
+    spark = rows.sparkSession
+    before = _stored_files(spark, lake, folders)
+    (cluster_for_write(rows, columns)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
+        .partitionBy(*columns).parquet(lake))
+    outdated = before & _stored_files(spark, lake, folders) if before else before
+    nothing = spark.createDataFrame([], rows.drop(*columns).schema)
+    for folder in sorted({file.rsplit("/", 1)[0] for file in outdated}):
+        nothing.write.mode("overwrite").option("compression", codec).parquet(unquote(folder))
+
+
 def land_event_batches(events: DataFrame, lake: str, months=None, through: str | None = None,
                        codec: str = LAKE_CODEC) -> None:
     """Land events by publication month so that a rerun leaves the lake unchanged.
@@ -93,32 +126,32 @@ def land_event_batches(events: DataFrame, lake: str, months=None, through: str |
                   .withColumn("event_month", _empty_as_null(F.substring("SQLDATE", 5, 2)))
                   .withColumn("event_day", _empty_as_null(F.substring("SQLDATE", 7, 2)))
                   .withColumn(BATCH_COLUMN, batch.try_cast("int")))
-    cols = (*LANDED_PARTITIONS, BATCH_COLUMN)
-    (cluster_for_write(staged, cols)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
-        .partitionBy(*cols).parquet(lake))
+    _replace_folders(staged, lake, (*LANDED_PARTITIONS, BATCH_COLUMN), codec,
+                     [f"*/*/*/{BATCH_COLUMN}={int(m)}" for m in months or ()])
 
 
 def land_mention_months(mentions: DataFrame, lake: str, months=None, through: str | None = None,
                         depth: int = 5, codec: str = LAKE_CODEC) -> None:
-    """Land mentions made in the given months, replacing only those months' time folders."""
+    """Land mentions by mention time; of the given ``months`` the lake then holds exactly these rows.
+
+    ``through`` instead lands every month up to one, to fill a lake.
+    """
+    if not 2 <= depth <= len(MENTION_PARTITIONS):
+        raise ValueError(f"depth must be 2..{len(MENTION_PARTITIONS)} to replace single months, got {depth}")
     rows = mentions.where(F.col("MentionTimeDate").isNotNull())
     if months is not None:
         rows = rows.where(in_months("MentionTimeDate", months))
     if through is not None:
         rows = rows.where(month_at_most("MentionTimeDate", through))
-    cols = MENTION_PARTITIONS[:depth]
-    staged = mentions_with_partitions(rows, depth)
-    (cluster_for_write(staged, cols)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
-        .partitionBy(*cols).parquet(lake))
+    _replace_folders(mentions_with_partitions(rows, depth), lake, MENTION_PARTITIONS[:depth], codec,
+                     ["/".join((f"Year={m[:4]}", f"Month={m[4:]}", *"*" * (depth - 2))) for m in months or ()])
 
 
 def compact(lake_df: DataFrame, target: str, keep=("Year", "Month", "Day"), codec: str = LAKE_CODEC) -> None:
     """Rewrite a lake into coarser partitions at a new location.
 
-    The source stays untouched and readable until the new lake is fully committed;
-    readers switch to ``target`` only afterwards, so no reader sees a partial lake.
+    The source stays untouched. Readers that use a view (``show_mentions``) are switched to
+    ``target`` once it is complete.
     """
     drop = [c for c in MENTION_PARTITIONS if c in lake_df.columns and c not in keep]
     staged = lake_df.drop(*drop)
@@ -126,6 +159,17 @@ def compact(lake_df: DataFrame, target: str, keep=("Year", "Month", "Day"), code
         .partitionBy(*keep).parquet(target))
 
 
+def show_mentions(spark: SparkSession, view: str, lake: str) -> None:
+    """Let a catalog view show the mentions of one lake, whatever its depth.
+
+    The catalog replaces the view in one step, so a reader gets the old lake or the new one,
+    each complete. A read that has begun goes on with the files of its lake.
+    """
+    days = ", ".join(f"TRY_CAST({c} AS INT) AS {c}" for c in ("Year", "Month", "Day"))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(MENTION_FIELDS)}, {days} "
+              f"FROM parquet.`{lake.replace('`', '``')}`")
+
+
 # ---- raw text zone ----
 
 def raw_zone_rows(lines: DataFrame) -> DataFrame:

@@ -46,10 +46,10 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(found) == 1 and found[0]["path"].rstrip("/").endswith(path.rstrip("/"))
 
 
-def write_batch(folder: str):
-    """A ``foreachBatch`` function writing each micro-batch under ``batch_id=<n>`` (idempotent)."""
+def write_batch(folder: str, reduced=lambda batch: batch):
+    """A ``foreachBatch`` function writing reduced(batch) under ``batch_id=<n>`` (idempotent)."""
     def _write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/{BATCH_ID}={batch_id}")
+        reduced(batch).write.mode("overwrite").parquet(f"{folder}/{BATCH_ID}={batch_id}")
     return _write
 
 

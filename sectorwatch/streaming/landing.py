@@ -42,7 +42,7 @@ def _land_batch(root: str):
             mentions = feed.parse_mentions(ok.select("file_name", "line_no", "line")).withColumn(
                 "part_date", F.substring("MentionTimeDate", 1, 8))
             for rows, name in ((events, EVENTS_DIR), (mentions, MENTIONS_DIR)):
-                (rows.select("*", bid).write.mode("overwrite")
+                (lake_sink.cluster_for_write(rows.select("*", bid), ("batch_id", "part_date")).write.mode("overwrite")
                      .option("partitionOverwriteMode", "dynamic")
                      .partitionBy("batch_id", "part_date").parquet(f"{root}/{name}"))
             (checked.where(F.col("verdict") != feed.VERDICT_OK)

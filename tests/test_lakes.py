@@ -130,3 +130,46 @@ def test_monthly_job_from_feed_files(spark, scratch):
     assert abs(got[("CA", "BUS")][2] - 115.0) < 1e-9 and set(got) == {("CA", "BUS"), ("CA", "GOV"),
                                                                      ("NY", "HLH"), ("TX", "EDU")}
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_corrected_month_leaves_exactly_the_new_rows(spark, scratch):
+    """A month run again without one event day and one mention minute; another batch shares a day with it."""
+    ev, mt = events_df(spark), mentions_df(spark)
+    late = events_df(spark, [GOLDEN_EVENTS[1]]).withColumns(
+        {"GLOBALEVENTID": F.lit("late"), "DATEADDED": F.lit("20200805000000")})
+    event_lake, mention_lake, store = (str(scratch / n) for n in ("event lake", "mention lake", "store"))
+    lake_sink.land_event_batches(late, event_lake, months=["202008"])
+    lake_sink.land_mention_months(mt, mention_lake, months=["202008"])
+    lake_jobs.refresh_month(spark, ev, mt, "2020-07", event_lake, mention_lake, store)
+
+    fewer_ev, fewer_mt = ev.where("SQLDATE <> '20200715'"), mt.where("MentionTimeDate <> '20200715083000'")
+    for _ in range(2):
+        again = lake_jobs.refresh_month(spark, fewer_ev, fewer_mt, "2020-07", event_lake, mention_lake, store)
+        landed = lakes.read_lake(spark, event_lake)
+        july = fewer_ev.where("DATEADDED LIKE '202007%'")
+        assert snapshot(landed.where("batch_month = 202007").select("GLOBALEVENTID")) == snapshot(july.select("GLOBALEVENTID"))
+        assert snapshot(landed.where("batch_month = 202008").select("GLOBALEVENTID")) == [("late",)]
+        stamps = ("GLOBALEVENTID", "MentionTimeDate")
+        assert snapshot(lakes.read_lake(spark, mention_lake).select(*stamps)) == snapshot(fewer_mt.select(*stamps))
+        # Of the Californian business events of July, only the first is still there and mentioned in July.
+        assert [r["event_counts"] for r in again.where("actor1type1code = 'BUS'").collect()] == [1]
+
+
+def test_readers_see_every_mention_once_during_compaction(spark, scratch):
+    mt = mentions_df(spark)
+    minute, daily = str(scratch / "minute"), str(scratch / "daily")
+    expected = snapshot(mt.select("GLOBALEVENTID", "MentionTimeDate"))
+
+    def seen(df):
+        return snapshot(df.select("GLOBALEVENTID", "MentionTimeDate"))
+
+    lake_sink.append_mentions(mt, minute)
+    lake_sink.show_mentions(spark, "compaction_case", minute)
+    begun = spark.table("compaction_case")
+    assert seen(begun) == expected
+    lake_sink.compact(lakes.read_lake(spark, minute), daily)
+    assert seen(spark.table("compaction_case")) == expected
+    assert "Minute=" in spark.table("compaction_case").inputFiles()[0]
+    lake_sink.show_mentions(spark, "compaction_case", daily)
+    assert seen(spark.table("compaction_case")) == expected and seen(begun) == expected
+    assert "Minute=" not in spark.table("compaction_case").inputFiles()[0]

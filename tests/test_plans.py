@@ -84,3 +84,12 @@ def test_batch_jobs_run_no_python_on_executors(spark, data_dir):
                 continue
             plan = plan_of(fn(spark, root))
             assert not any(node in plan for node in python_nodes), name
+
+
+def test_gap_reads_mentions_once_and_span_multiplies_no_rows(spark, data_dir):
+    from sectorwatch.plans import checks
+
+    root = str(data_dir / "sf0.001")
+    gap = plan_of(summaries.backfill_monthly_gap(spark, root))
+    assert gap.count("ReadSchema: ") == 2 and gap.count("news_mentions.parquet]") == 1
+    assert "Expand" not in gap and "Expand" not in plan_of(checks.event_mention_span(spark, root))

@@ -44,6 +44,8 @@ def test_event_confidence_survives_restart(spark, scratch, tables_root):
     batch = mentions.groupBy("GLOBALEVENTID").agg(F.count(F.lit(1)).alias("mentions"),
                                                   F.avg("Confidence").alias("avg_confidence"))
     same(view, batch, "event confidence")
+    stored = [f.suffix for f in (scratch / "ck" / "state").rglob("*") if not f.name.startswith(".")]
+    assert ".delta" not in stored and {".zip", ".changelog"} & set(stored)  # RocksDB's files
 
 
 def test_sector_summary_any_order(spark, scratch, tables_root):
@@ -78,6 +80,21 @@ def test_dedup_keeps_earliest_delivery(spark, scratch, tables_root):
     assert view.count() == events.select("GLOBALEVENTID").distinct().count()
     first = events.groupBy("GLOBALEVENTID").agg(F.min("DATEADDED").alias("m"))
     assert view.join(first, "GLOBALEVENTID").where(F.col("m") != F.col("DATEADDED")).count() == 0
+    assert not (scratch / "ck" / "state").exists()
+    snaps = str(scratch / "snaps")
+    aggregates.compact_event_dedup(spark, out, snaps)
+    same(aggregates.event_dedup_view(spark, out, snaps), view, "compacted deliveries")
+
+
+def test_dedup_prefers_a_dated_delivery(spark, scratch):
+    rows = [("1", None), ("1", "20200702000000"), ("1", "20200701000000"), ("2", None)]
+    src, out, ck = str(scratch / "src"), str(scratch / "out"), str(scratch / "ck")
+    deliveries = spark.createDataFrame(rows, "GLOBALEVENTID string, DATEADDED string").selectExpr(
+        "*", *[f"CAST(NULL AS STRING) AS {c}" for c in aggregates.DEDUP_COLUMNS[1:]])
+    arrive([deliveries.where("DATEADDED IS NULL"), deliveries.where("DATEADDED IS NOT NULL")], src)
+    run_until_caught_up(aggregates.start_event_dedup(stream_table(spark, src, 1), out, ck))
+    view = aggregates.event_dedup_view(spark, out)
+    assert {r["GLOBALEVENTID"]: r["DATEADDED"] for r in view.collect()} == {"1": "20200701000000", "2": None}
 
 
 def test_mention_counts_match_batch_windows(spark, scratch, tables_root):
@@ -94,6 +111,9 @@ def test_mention_counts_match_batch_windows(spark, scratch, tables_root):
              .groupBy(F.window("t", "15 minutes").start.alias("window_start"), "MentionSourceName")
              .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("GLOBALEVENTID").alias("events")))
     same(aggregates.mention_counts_view(spark, out), batch, "mention counts")
+    snaps = str(scratch / "snaps")
+    aggregates.compact_mention_counts(spark, out, snaps)
+    same(aggregates.mention_counts_view(spark, out, snaps), batch, "compacted mention counts")
 
 
 def test_landing_lands_each_line_once(spark, scratch, tables_root):
