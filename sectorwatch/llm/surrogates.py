@@ -4,8 +4,8 @@ Everything is a column expression: texts are matched once, and only texts with a
 Each replacement follows from the key and the value, so one person or number gets the same
 surrogate in every document. Digits of numbers and addresses go through a keyed Feistel network,
 which is one to one: different numbers of one format never share a surrogate. Other surrogates come
-from a keyed digest. Within a document each surrogate is checked against those already given
-and against the document's own values, and another one is drawn if they meet.
+from a keyed digest. Within a document, values that share a surrogate, or whose surrogate is
+one of the document's own values, draw another one.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorwatch.llm.tables import unused_name
+
 # First names by script and gender, from which surrogates of the same script and gender are drawn.
 FIRST_NAMES = {
     ("latin", "f"): "Anna Clara Elena Emma Grace Helen Julia Laura Lucia Maria Marie Mary Nina Olivia Sarah Sofia",
@@ -88,10 +90,11 @@ def _person(key: str) -> str:
     for (script, gender), names in FIRST_NAMES.items():
         own = names.split()
         array = "array(" + ", ".join(map(_quoted, own)) + ")"
-        # Attempt a moves on by a + 1 to len - 1 places, so a name never stands for itself.
-        cases.append(f"WHEN array_contains({array}, w) THEN {array}[CAST(pmod(array_position({array}, w) + a + pmod(xxhash64({key}), {len(own) - ATTEMPTS}), {len(own)}) AS INT)]")
+        # Every attempt moves on by 1 to len - 1 places, so a name never stands for itself.
+        cases.append(f"WHEN array_contains({array}, w) THEN {array}[CAST(pmod(array_position({array}, w) + a + pmod(xxhash64({key}), {len(own) - ATTEMPTS - 1}), {len(own)}) AS INT)]")
     titles = "array(" + ", ".join(_quoted(t + dot) for t in _TITLE.split("|") for dot in ("", ".")) + ")"
-    surname = {script: f"initcap(array_join(transform(sequence(1, 4), i -> split('{parts}', ' ')[CAST(pmod(xxhash64({key}, a, i, w), 16) AS INT)]), ''))"
+    # Later attempts have longer surnames to choose from.
+    surname = {script: f"initcap(array_join(transform(sequence(1, 4 + a), i -> split('{parts}', ' ')[CAST(pmod(xxhash64({key}, a, i, w), 16) AS INT)]), ''))"
                for script, parts in SYLLABLES.items()}
     return (f"array_join(transform(split(m, ' '), w -> CASE WHEN array_contains({titles}, w) THEN w {' '.join(cases)}"
             f" WHEN w RLIKE '^\\\\p{{IsCyrillic}}' THEN {surname['cyrillic']} ELSE {surname['latin']} END), ' ')")
@@ -121,13 +124,16 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     existing column n_entities is replaced.
     """
     pattern = _quoted(ENTITY)
-    used = "map_values(g)"
-    choice = (f"coalesce(filter(transform(sequence(0, {ATTEMPTS - 1}), a -> {surrogate_sql(key)}),"
-              f" s -> NOT array_contains({used}, s) AND NOT array_contains(values, s))[0], {_let(str(ATTEMPTS), 'a', surrogate_sql(key))})")
-    given = f"aggregate(values, CAST(map() AS MAP<STRING, STRING>), (g, m) -> map_concat(g, map(m, {choice})))"
-    whole = _let(f"regexp_extract_all(text, {pattern}, 0)", "found", _let("array_distinct(found)", "values", _let(given, "given", _let(
-        f"split(text, {pattern})", "parts",
-        "named_struct('text', array_join(zip_with(parts, transform(found, m -> given[m]), (p, s) -> concat(p, coalesce(s, ''))), ''), 'n', size(found))"))))
-    text = F.col("text").cast("string")
-    done = documents.withColumn("text", text).withColumn("_done", F.expr(f"IF(text RLIKE {pattern}, {whole}, named_struct('text', text, 'n', 0))"))
-    return done.withColumns({"text": F.col("_done.text"), "n_entities": F.coalesce(F.col("_done.n"), F.lit(0))}).drop("_done")
+    first = _let("0", "a", f"transform(found, m -> {surrogate_sql(key)})")
+    # Sorted by surrogate, two values that share one are neighbours.
+    shared = _let("sort_array(arrays_zip(given, found))", "pairs", "transform(filter(pairs, (x, i) -> x.given = get(pairs, i - 1).given"
+                  " AND x.found <> get(pairs, i - 1).found), x -> x.given)")
+    again = f"zip_with(found, given, (m, s) -> IF(array_contains(taken, s), {surrogate_sql(key)}, s))"
+    settled = (f"aggregate(sequence(1, {ATTEMPTS}), {first}, (given, a) -> "
+               + _let(f"array_union({shared}, array_intersect(given, found))", "taken", f"IF(size(taken) = 0, given, {again})") + ")")
+    whole = _let(f"regexp_extract_all(text, {pattern}, 0)", "found", _let(settled, "surrogates", (
+        f"named_struct('text', array_join(zip_with(split(text, {pattern}), surrogates, (p, s) -> concat(p, coalesce(s, ''))), ''), 'n', size(found))")))
+    done = unused_name(documents, "replaced")
+    return (documents.withColumn("text", F.col("text").cast("string"))
+            .withColumn(done, F.expr(f"IF(text RLIKE {pattern}, {whole}, named_struct('text', text, 'n', 0))"))
+            .withColumns({"text": F.col(done)["text"], "n_entities": F.coalesce(F.col(done)["n"], F.lit(0))}).drop(done))

@@ -65,6 +65,14 @@ def long_column(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """name, with underscores before it as long as df has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def tables_of(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One stored table of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")

@@ -10,7 +10,8 @@ def rng():
 
 @pytest.fixture(scope="session")
 def documents(spark):
-    """Builds a documents table from (doc_id, text) rows, with a further column whose name operators use inside."""
+    """Builds a documents table from (doc_id, text) rows, with further columns whose names operators use inside."""
     def build(rows):
-        return spark.createDataFrame([(i, t, "en", "site", -1) for i, t in rows], "doc_id long, text string, lang string, source string, set_id long")
+        return spark.createDataFrame([(i, t, "en", "site", -1, -2, "r", None) for i, t in rows], "doc_id long, text string, lang string, source string,"
+                                     " set_id long, sorted_range int, replaced string, row_id long")
     return build

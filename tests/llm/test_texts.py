@@ -61,6 +61,17 @@ def test_surrogates_keep_type_distinctness_and_reference(documents):
     assert [(rows[i]["text"], rows[i]["n_entities"]) for i in (2, 3, 4)] == [(plain, 0), (None, 0), ("", 0)]
 
 
+def test_many_persons_in_one_text_stay_distinct(documents):
+    """Made-up names, far more than attempts without a clash would allow."""
+    letters = "abcdefghijklmnop"
+    names = [f"Mr. Kor{a}{b}{c}" for a in letters for b in letters for c in letters]
+    found = pseudonymised(documents([(1, "; ".join(names + names[:9]))]), "key").first()
+    new = found["text"].split("; ")
+    assert found["n_entities"] == len(names) + 9 and new[len(names):] == new[:9]
+    assert len(set(new)) == len(names) and not set(new) & set(names)
+    assert found["replaced"] == "r"
+
+
 def test_preference_examples_share_one_prompt(spark):
     """Made-up chat turns."""
     rows = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")]
