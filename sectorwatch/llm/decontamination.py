@@ -123,7 +123,8 @@ def _leave_out(block, least_words: int, text_column: int):
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator:
     """The benchmark as broadcast Items, each of about block_bytes of text at most."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), F.col("text").cast("string").alias("text"))
+    items = items.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 if size <= block_bytes else -(-2 * size // block_bytes)
     for n in range(count):

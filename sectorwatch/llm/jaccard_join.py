@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from sectorwatch.llm.components import connected_components
 from sectorwatch.llm.hashing import WordHasher, mix, shingle_sets, text_slices
-from sectorwatch.llm.tables import filter_slot, is_set, long_column, slots_of, stored
+from sectorwatch.llm.tables import filter_slot, is_set, long_column, slots_of, stored, unused_name
 
 COUNT_BITS = 20
 COUNT_BLOCK = 1 << 12
@@ -241,14 +241,16 @@ def one_of_each_group(documents: DataFrame, percent: int = 80, width: int = 5) -
     first = found.groupBy("group_id").agg(F.min(order).alias("first"))
     others = stored(found.join(first, "group_id").withColumn("own", order).where("own <> first OR NOT own <=> first")
                     .select("doc_id", "text_hash").distinct(), "near-duplicates-to-drop")
-    same = F.expr("CAST(doc_id AS BIGINT) <=> other_id AND xxhash64(CAST(text AS STRING)) = other_hash")
-    renamed = {"doc_id": "other_id", "text_hash": "other_hash"}
-    kept = documents.join(_hinted(others.withColumnsRenamed(renamed)), same, "left_anti")
+    key, text_hash = unused_name(documents, "row_id"), unused_name(documents, "row_hash")
+    keyed = documents.withColumns({key: F.col("doc_id").cast("long"), text_hash: F.xxhash64(F.col("text").cast("string"))})
+
+    def listed(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        keys = _hinted(keys)
+        return rows.join(keys, rows[key].eqNullSafe(keys["doc_id"]) & (rows[text_hash] == keys["text_hash"]), how)
+
+    kept = listed(keyed, others, "left_anti")
     repeated = found.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
     repeated = stored(repeated.join(others, ["doc_id", "text_hash"], "left_anti"), "repeated-rows")
-    if repeated.isEmpty():
-        return kept
-    again = _hinted(repeated.withColumnsRenamed(renamed))
-    return kept.join(again, same, "left_anti").union(
-        kept.join(again, same, "left_semi").withColumns({"_id": F.col("doc_id").cast("long"), "_hash": F.xxhash64(F.col("text").cast("string"))})
-        .dropDuplicates(["_id", "_hash"]).drop("_id", "_hash"))
+    if not repeated.isEmpty():
+        kept = listed(kept, repeated, "left_anti").union(listed(kept, repeated, "left_semi").dropDuplicates([key, text_hash]))
+    return kept.drop(key, text_hash)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.llm.hashing import mix
-from sectorwatch.llm.tables import stored
+from sectorwatch.llm.tables import stored, unused_name
 
 ROUNDS = 4
 
@@ -56,17 +56,19 @@ def numbered(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
 
     Sorts by ranges, counts each range and adds the counts of the ranges before it.
     """
-    ranges = stored(rows.sort(*order).withColumn("sorted_range", F.spark_partition_id())
+    part = unused_name(rows, "sorted_range")
+    ranges = stored(rows.sort(*order).withColumn(part, F.spark_partition_id())
                     .withColumn("row_number", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)), "sorted-rows")
     before, first = 0, []
-    for part, n in ranges.groupBy("sorted_range").count().sort("sorted_range").collect():
-        first.append((part, before))
+    for number, n in ranges.groupBy(part).count().sort(part).collect():
+        first.append((number, before))
         before += n
     if not first:
-        return ranges.drop("sorted_range"), 0
-    starts = rows.sparkSession.createDataFrame(first, "sorted_range int, first_number long")
-    return (ranges.join(F.broadcast(starts), "sorted_range")
-            .withColumn("row_number", F.col("row_number") + F.col("first_number")).drop("sorted_range", "first_number")), before
+        return ranges.drop(part), 0
+    start = unused_name(rows, "first_number")
+    starts = rows.sparkSession.createDataFrame(first, f"{part} int, {start} long")
+    return (ranges.join(F.broadcast(starts), part)
+            .withColumn("row_number", F.col("row_number") + F.col(start)).drop(part, start)), before
 
 
 def shuffled_shards(rows: DataFrame, shards: int, order: list[str], key: int = 0) -> DataFrame:

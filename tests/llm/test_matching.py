@@ -53,7 +53,7 @@ def test_one_document_of_each_group_stays(documents):
     rows = [(3, copy), (2, copy.upper()), (2, copy.upper()), (5, "alone"), (None, copy), (7, None), (8, "")]
     kept = one_of_each_group(documents(rows))
     assert kept.columns == documents([]).columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 5, 7, 8]
+    assert sorted((r["doc_id"], r["row_id"], r["set_id"]) for r in kept.collect()) == [(n, None, -1) for n in (2, 5, 7, 8)]
     assert one_of_each_group(documents([])).count() == 0
 
 

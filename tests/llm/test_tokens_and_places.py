@@ -76,6 +76,7 @@ def test_shards_are_even_and_gapless(spark, documents):
         slots.setdefault(r["shard"], []).append(r["slot"])
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sorted(map(len, slots.values())) == [12] * 2 + [13] * 6
+    assert {r["sorted_range"] for r in placed} == {-2}
     assert shuffled_shards(documents([]), 8, ["doc_id", "text"]).count() == 0
 
 
