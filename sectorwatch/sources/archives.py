@@ -80,9 +80,10 @@ def unpack(archives: DataFrame) -> DataFrame:
     """Lines of every archive's expected member, plus one problem row per bad archive.
 
     Columns: path, line_no, line, problem (NULL for a line; 'unreadable' or
-    'missing_member' on the single row reported for a bad archive).
+    'missing_member' on the single row reported for a bad archive), is_problem.
     """
-    return archives.select("path", "content").mapInPandas(_extract_batches, EXTRACT_SCHEMA)
+    rows = archives.select("path", "content").mapInPandas(_extract_batches, EXTRACT_SCHEMA)
+    return rows.withColumn("is_problem", F.col("problem").isNotNull())
 
 
 def _problem_batches(batches):
@@ -107,7 +108,7 @@ def inspect(archives: DataFrame) -> DataFrame:
 
 def store_unpacked(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack once into a table split by whether a row reports a problem, so each part is read on its own."""
-    unpack(archives).withColumn("is_problem", F.col("problem").isNotNull()).write.mode("overwrite").partitionBy("is_problem").parquet(folder)
+    unpack(archives).write.mode("overwrite").partitionBy("is_problem").parquet(folder)
     return archives.sparkSession.read.schema(f"{EXTRACT_SCHEMA}, is_problem boolean").parquet(folder)
 
 

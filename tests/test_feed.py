@@ -135,11 +135,11 @@ def test_archives_unpack_and_report_bad_ones(spark):
     df = spark.createDataFrame(rows, "path string, content binary")
     unpacked = archives.unpack(df)
     lines = sorted(tuple(r) for r in archives.member_lines(unpacked).collect())
-    assert lines == [("file:/a/20200701000000.export.CSV.zip", 1, "l1"),
-                     ("file:/a/20200701000000.export.CSV.zip", 2, "l2"),
-                     ("file:/a/20200701000000.mentions.CSV.zip", 1, "m1"),
-                     ("file:/a/20200701000000.mentions.CSV.zip", 2, "m2"),
-                     ("file:/a/20200701000000.mentions.CSV.zip", 3, "m3")]
+    assert lines == [("file:/a/20200701000000.export.CSV.zip", 1, "l1", "export", "20200701000000"),
+                     ("file:/a/20200701000000.export.CSV.zip", 2, "l2", "export", "20200701000000"),
+                     ("file:/a/20200701000000.mentions.CSV.zip", 1, "m1", "mentions", "20200701000000"),
+                     ("file:/a/20200701000000.mentions.CSV.zip", 2, "m2", "mentions", "20200701000000"),
+                     ("file:/a/20200701000000.mentions.CSV.zip", 3, "m3", "mentions", "20200701000000")]
     bad = dict(tuple(r) for r in archives.bad_archives(unpacked).collect())
     assert bad == {"file:/a/20200701001500.export.CSV.zip": "missing_member",
                    "file:/a/20200701003000.export.CSV.zip": "unreadable"}
