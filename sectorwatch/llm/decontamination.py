@@ -1,9 +1,10 @@
 """Finds benchmark items inside training documents, word substitutions included.
 
 Both sides are hashed under fixed spaced seeds: masks over consecutive words that ignore
-selected places. A document that repeats an item with one word in 13, or two in 18, replaced
-still shares a seed with it wherever the replaced words lie. Every shared seed fixes an
-alignment of the document with the item; the aligned words are then compared one by one.
+selected places. A document that repeats an item of 8 words with one of them replaced, or one of
+12 words with two replaced, still shares a seed with it wherever the replaced words lie. Every
+shared seed fixes an alignment of the document with the item; the aligned words are then compared
+one by one.
 
 Documents are never shuffled. The benchmark goes to the executors in blocks of bounded size;
 a benchmark beyond one block takes one pass over the documents per block.
@@ -22,10 +23,14 @@ from pyspark.sql import functions as F
 from sectorwatch.llm.hashing import WordHasher, mix, text_slices
 from sectorwatch.llm.tables import received, sent
 
-MASKS = ("101101100101", "10110011101", "11011100101")
+MASKS = ("101101100101", "10110011101", "11011100101", "11001010111", "11111011")
+#: Added for items too short for the others to get around every replaced word.
+SHORT_MASKS = ("1110111", "1011111", "1111101")
 BLOCK_BYTES = 32 << 20
 FILTER_BITS = 22
 LEAST_ITEM_WORDS = 8
+#: Share of an item's words that makes a copy of the whole item, wherever the others lie.
+COPY_SHARE = 5 / 6
 
 
 def _seeds(words: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +58,7 @@ class Items:
         lengths = [len(x) // 8 for x in first]
         self.words = np.frombuffer(b"".join(first), np.uint64)
         self.bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]).astype(np.int64)
-        # An item shorter than a mask is found by its first words without gaps.
-        self.masks = (*MASKS, "1" * LEAST_ITEM_WORDS) if lengths and min(lengths) < 13 else MASKS
+        self.masks = (*MASKS, *SHORT_MASKS) if lengths and min(lengths) < 13 else MASKS
         seeds, places = zip(*(_seeds(self.words, self.bounds, m) for m in self.masks))
         seeds, places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(seeds, kind="stable")
@@ -96,8 +100,11 @@ def _overlaps(items: Items, hasher: WordHasher, texts: pa.Array, least_words: in
             same = words[low:high] == own[low - start:high - start]
             first, last = best_stretch(same)
             equal = int(same[first:last].sum())
-            if equal >= min(least_words, len(own)):
-                yield text + row, int(items.ids[item]), low + first - int(bounds[text]), last - first, equal
+            if equal < min(least_words, len(own)):
+                first, last, equal = 0, len(same), int(same.sum())
+                if equal < COPY_SHARE * len(own):
+                    continue
+            yield text + row, int(items.ids[item]), low + first - int(bounds[text]), last - first, equal
 
 
 def _report(block, least_words: int):
@@ -136,8 +143,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least_words:
                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Rows (doc_id, item_id, first_word, n_words, n_equal): where a document repeats an item.
 
-    An overlap has at least least_words equal words, or all words of a shorter item, in one
-    aligned stretch. Null or empty texts overlap with nothing, and so do items of fewer than
+    An overlap has at least least_words equal words in one aligned stretch, or five sixths of the
+    whole item's words in their places. Null or empty texts overlap with nothing, and so do items of fewer than
     eight words, which ordinary prose repeats by chance. Equal items are reported under their
     smallest item_id, and a null item_id counts as -1. Repeated document rows each get their
     rows; further columns are ignored.

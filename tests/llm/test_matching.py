@@ -70,12 +70,21 @@ def test_benchmark_copies_with_replaced_words(spark, documents, rng):
     benchmark = spark.createDataFrame([(2, " ".join(words)), (1, " ".join(words)), (3, "a b c d e f g h i"), (4, "too short"), (5, None), (None, "")], "item_id long, text string")
     replaced = words[:10] + ["other"] + words[11:25]
     rows = [(1, "x y " + " ".join(words).upper() + " z"), (2, " ".join(replaced)), (3, " ".join(words[:9])), (4, "so a b c d e f g h i it is"),
-            (5, "a b c d x f g h i"), (6, None), (7, ""), (8, "too short")]
+            (5, "a b c d x f g h i"), (6, None), (7, ""), (8, "too short"), (9, "a b x d x f g h i"), (10, " ".join(w if n % 3 else "other" for n, w in enumerate(words)))]
     found = benchmark_overlaps(documents(rows), benchmark).collect()
-    assert sorted(map(tuple, found)) == [(1, 1, 2, 40, 40), (2, 1, 0, 25, 24), (4, 3, 1, 9, 9)]
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 40, 40), (2, 1, 0, 25, 24), (4, 3, 1, 9, 9), (5, 3, 0, 9, 8)]
     in_blocks = benchmark_overlaps(documents(rows), benchmark, block_bytes=50).collect()
     assert sorted(in_blocks) == sorted(found)
-    assert sorted(r["doc_id"] for r in without_overlaps(documents(rows), benchmark).collect()) == [3, 5, 6, 7, 8]
+    assert sorted(r["doc_id"] for r in without_overlaps(documents(rows), benchmark).collect()) == [3, 6, 7, 8, 9, 10]
+
+
+def test_copies_are_reported_wherever_words_are_replaced(spark, documents):
+    sizes = {8: 1, 9: 1, 12: 2, 13: 2, 15: 2, 18: 2}
+    benchmark = spark.createDataFrame([(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in sizes], "item_id long, text string")
+    copies = [(n, places) for n, most in sizes.items() for count in range(1, most + 1) for places in combinations(range(n), count)]
+    rows = [(i, " ".join(["before", *("other" if k in places else f"q{n}x{k}" for k in range(n)), "after"])) for i, (n, places) in enumerate(copies)]
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(documents(rows), benchmark).collect()}
+    assert found == {(i, n) for i, (n, _) in enumerate(copies)}
 
 
 def test_nearest_vectors_equal_brute_force(spark, rng):
