@@ -2,7 +2,7 @@
 
 import re
 
-from sectorwatch.llm.page_text import Wrapper, extracted, grouped
+from sectorwatch.llm.page_text import Wrapper, extracted, grouped, main_text
 from sectorwatch.llm.preferences import preference_examples
 from sectorwatch.llm.site_quality import judged
 from sectorwatch.llm.surrogates import pseudonymised
@@ -30,6 +30,19 @@ def test_wrapper_is_an_expression_without_alternatives():
     assert wrapper.expression() == "(h1) (div)? (p)+"
 
 
+def test_layout_around_the_article_is_no_template():
+    """Made-up pages."""
+    story, menu = "<h1>Title</h1><p>A long enough story</p>", "<nav>menu</nav><div class=sidebar>side</div>"
+    readers = "<div id=comments><article>A reader who writes much more than the story has to say</article></div>"
+    for outer in ("div class='has-sidebar'", "div class='no-comments'", "div class='elementor-widget'", "form", "div class='comments-open'"):
+        end = f"</{outer.split()[0]}>"
+        for inner in ("article", "main", "div"):
+            page = f"<body><{outer}>{menu}<{inner}>{story}</{inner}>{readers}{end}<footer>end</footer></body>"
+            assert main_text(page, Wrapper()) == "Title\nA long enough story", (outer, inner)
+    assert main_text(f"<div>{story}</div>{readers}<div class=related-posts>more</div>", Wrapper()) == "Title\nA long enough story"
+    assert main_text(f"<article>{story}</article><div class=related-posts><article>more</article></div>", Wrapper()) == "Title\nA long enough story"
+
+
 def test_judgement_on_held_out_documents(spark, rng):
     """Made-up texts: faulty ones hold signs or one of a few insults."""
     def text(kind):
