@@ -22,6 +22,16 @@ def test_wrapper_drops_what_pages_of_a_host_share(spark):
     assert found[20] == found[21] == ("", 0) and found[22] == ("x\ny z", 5)
 
 
+def test_copies_of_a_page_do_not_make_its_text_template(spark):
+    """Made-up pages: a host of copies, and one whose pages share a notice beside copies of one of them."""
+    rows = [(n, "http://copies.example/", "<div><h1>Same</h1><p>story</p></div>") for n in range(9)]
+    rows += [(10 + n, "http://mixed.example/", f"<p>Story {min(n, 6)}</p><div>Notice</div>") for n in range(30)]
+    rows += [(50, "http://mixed.example/", "<div>Notice</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = {r["page_id"]: r["text"] for r in extracted(pages).collect()}
+    assert found == {n: "Same\nstory" for n in range(9)} | {10 + n: f"Story {min(n, 6)}" for n in range(30)} | {50: "Notice"}
+
+
 def test_wrapper_is_an_expression_without_alternatives():
     assert grouped(["a", "b", "a", "b", "c"]) == [(("a", "b"), True), (("c",), False)]
     wrapper = Wrapper()
