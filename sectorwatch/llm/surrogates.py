@@ -25,8 +25,8 @@ FIRST_NAMES = {
 TITLES = {"m": "Mr Herr Señor Monsieur Signor", "f": "Mrs Ms Miss Frau Señora Madame Signora"}
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we zo lu", "cyrillic": "ба де фи го ка ле ми но па ре си то ва ве зо лу"}
 
-EMAIL = r"[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-SECRET = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{5,511}[^\s\"',;.:!?)]"
+EMAIL = r"[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+"
+SECRET = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{5,}[^\s\"',;.:!?)]"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 CARD = r"\d{4}(?:[ -]?\d{4}){3}(?!\w)"
@@ -105,7 +105,7 @@ def surrogate_sql(key: str) -> str:
     k = _quoted(key)
     secret = "regexp_extract(m, '^[A-Za-z_]+\\\\s*[=:]\\\\s*[\"\\']?', 0)"
     value = _let(secret, "p", "concat(p, " + _let("substr(m, length(p) + 1)", "v",
-                 f"substr(repeat(sha2(concat_ws('|', {k}, a, v), 256), 8), 1, length(v))") + ")")
+                 f"substr(repeat(sha2(concat_ws('|', {k}, a, v), 256), CAST(ceil(length(v) / 64) AS INT)), 1, length(v))") + ")")
     domain = _letters(k, "lower(substring_index(m, '@', -1))", 8)
     return (f"CASE WHEN m RLIKE {_quoted('^' + SECRET + '$')} THEN {value}"
             f" WHEN m LIKE '%@%' THEN concat({_letters(k, 'a, lower(m)', 12)}, '@', {domain}, '.example.com')"

@@ -84,6 +84,16 @@ def test_surrogates_keep_type_distinctness_and_reference(documents):
     assert [(rows[i]["text"], rows[i]["n_entities"]) for i in (2, 3, 4)] == [(plain, 0), (None, 0), ("", 0)]
 
 
+def test_long_secrets_and_addresses_are_replaced_to_their_end(documents):
+    """Made-up secrets and addresses."""
+    secret, address = "Zq7.Xw-" * 285 + "ZqXwZ", "long.name" * 20 + "@" + "part." * 12 + "example"
+    for size in (6, 512, 513, 2000, 200_000):
+        value = (secret * 101)[:size - 1] + "Z"
+        found = pseudonymised(documents([(1, f"token={value}, then {address}.")]), "key").first()
+        assert found["n_entities"] == 2
+        assert re.fullmatch(rf"token=[0-9a-f]{{{size}}}, then [a-p]+@[a-p]+\.example\.com\.", found["text"])
+
+
 def test_many_persons_in_one_text_stay_distinct(documents):
     """Made-up names, far more than attempts without a clash would allow."""
     letters = "abcdefghijklmnop"
