@@ -5,7 +5,8 @@ Each replacement follows from the key and the value, so one person or number get
 surrogate in every document. Digits of numbers and addresses go through a keyed Feistel network,
 which is one to one: different numbers of one format never share a surrogate. Other surrogates come
 from a keyed digest. Within a document, values that share a surrogate, or whose surrogate is
-one of the document's own values, draw another one.
+one of the document's own values, draw another one; persons that still clash then get a name made
+from their place among the document's values.
 """
 
 from __future__ import annotations
@@ -100,6 +101,18 @@ def _person(key: str) -> str:
             f" WHEN w RLIKE '^\\\\p{{IsCyrillic}}' THEN {surname['cyrillic']} ELSE {surname['latin']} END), ' ')")
 
 
+def _numbered_person(key: str) -> str:
+    """SQL for person s with a last name that no other value has: longer than drawn ones, and ending in m's place in own."""
+    def name(script: str) -> str:
+        parts = f"split('{SYLLABLES[script]}', ' ')"
+        drawn = f"transform(sequence(1, 8), i -> {parts}[CAST(pmod(xxhash64({key}, i, m), 16) AS INT)])"
+        place = f"transform(split(hex(array_position(own, m)), ''), c -> {parts}[CAST(conv(c, 16, 10) AS INT)])"
+        return f"initcap(array_join(concat({drawn}, {place}), ''))"
+
+    last = "substring_index(s, ' ', -1)"
+    return f"concat(substr(s, 1, length(s) - length({last})), IF({last} RLIKE '^\\\\p{{IsCyrillic}}', {name('cyrillic')}, {name('latin')}))"
+
+
 def surrogate_sql(key: str) -> str:
     """SQL for the surrogate of a matched value m at attempt a."""
     k = _quoted(key)
@@ -128,9 +141,13 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     # Sorted by surrogate, two values that share one are neighbours.
     shared = _let("sort_array(arrays_zip(given, found))", "pairs", "transform(filter(pairs, (x, i) -> x.given = get(pairs, i - 1).given"
                   " AND x.found <> get(pairs, i - 1).found), x -> x.given)")
+    clashing = f"array_union({shared}, array_intersect(given, found))"
     again = f"zip_with(found, given, (m, s) -> IF(array_contains(taken, s), {surrogate_sql(key)}, s))"
     settled = (f"aggregate(sequence(1, {ATTEMPTS}), {first}, (given, a) -> "
-               + _let(f"array_union({shared}, array_intersect(given, found))", "taken", f"IF(size(taken) = 0, given, {again})") + ")")
+               + _let(clashing, "taken", f"IF(size(taken) = 0, given, {again})") + ")")
+    numbered = ("zip_with(found, given, (m, s) -> IF(array_contains(taken, s) AND s RLIKE '^[\\\\p{L}.]+ [\\\\p{L} ]+$', "
+                f"{_numbered_person(_quoted(key))}, s))")
+    settled = _let(settled, "given", _let(clashing, "taken", f"IF(size(taken) = 0, given, {_let('array_distinct(found)', 'own', numbered)})"))
     whole = _let(f"regexp_extract_all(text, {pattern}, 0)", "found", _let(settled, "surrogates", (
         f"named_struct('text', array_join(zip_with(split(text, {pattern}), surrogates, (p, s) -> concat(p, coalesce(s, ''))), ''), 'n', size(found))")))
     done = unused_name(documents, "replaced")

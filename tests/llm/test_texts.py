@@ -5,7 +5,7 @@ import re
 from sectorwatch.llm.page_text import Wrapper, extracted, grouped, main_text
 from sectorwatch.llm.preferences import preference_examples
 from sectorwatch.llm.site_quality import judged
-from sectorwatch.llm.surrogates import pseudonymised
+from sectorwatch.llm.surrogates import FIRST_NAMES, pseudonymised
 
 PAGE = ("<html><head><title>t</title><script>var x='</p>'</script></head><body><header><a href=/>Home</a></header>{extra}"
         "<div id=content><h1>Title {n}</h1><p>One &amp; two<br>three <b>b</b>old<p>Last {n}</div>"
@@ -105,6 +105,16 @@ def test_many_persons_in_one_text_stay_distinct(documents):
     assert found["replaced"] == "r"
 
 
+def test_persons_with_listed_first_names_stay_distinct(documents):
+    """Every listed name under a title, so that no listed name is free."""
+    names = [f"{title} {name}" for (script, gender), listed in FIRST_NAMES.items() for name in listed.split() for title in ("Mr.", "Frau")]
+    found = pseudonymised(documents([(1, "; ".join(names + names[:9]))]), "key").first()
+    new = found["text"].split("; ")
+    assert found["n_entities"] == len(names) + 9 and new[len(names):] == new[:9]
+    assert len(set(new)) == len(names) and not set(new) & set(names)
+    assert [n.split()[0] for n in new[:len(names)]] == [n.split()[0] for n in names]
+
+
 def test_preference_examples_share_one_prompt(spark):
     """Made-up chat turns."""
     rows = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")]
