@@ -29,10 +29,11 @@ def test_ids_equal_the_library_on_any_text(texts):
     assert [own.tolist() for own in CODEC.encoded(pa.array(texts, pa.string()))] == LIBRARY.encode(texts, add_bos=True, add_eos=True)
 
 
-def test_cuts_join_up_again():
-    text = "".join(np.random.default_rng(5).choice(list("abc é語0\x01"), 20_000))
-    assert "".join(CODEC.stretches(text, 10)) == text
-    assert CODEC.merged(text) == [part for stretch in CODEC.stretches(text, 10) for part in CODEC.merged(stretch)]
+def test_one_agenda_equals_many():
+    words = ["".join(w) for w in np.random.default_rng(5).choice(list("aeinrstth▁é"), (300, 40))]
+    parts = [CODEC.merges.characters[[ord(c) for c in word]] for word in words]
+    merged, owner = CODEC.merges.many(np.concatenate(parts), np.repeat(np.arange(300), 40))
+    assert [merged[owner == k].tolist() for k in range(300)] == [CODEC.merges.one(own.tolist()) for own in parts]
 
 
 def test_rows(spark):
