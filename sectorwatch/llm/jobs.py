@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwatch.llm import decontamination, jaccard_join, neighbours, packing, page_text, sharding, site_quality, surrogates, token_counts
+from sectorwatch.llm import (decontamination, filter_audit, jaccard_join, lexical_search, neighbours, packing, page_text, piece_codec, sharding,
+                             site_quality, surrogates, token_counts)
 from sectorwatch.llm.tables import tables_of
 
 SHARDS = 24
@@ -76,3 +77,19 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with personal data and secrets replaced."""
     return surrogates.pseudonymised(tables_of(spark, tables, "documents"), SURROGATE_KEY).select("doc_id", "text", "n_entities")
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    coded = piece_codec.encoded_and_decoded(tables_of(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each quality filter removes from every source, in every order of the filters."""
+    return filter_audit.filter_interactions(tables_of(spark, tables, "documents"), tables_of(spark, tables, "labels"))
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty highest-scoring documents for every benchmark item."""
+    return lexical_search.ranked_documents(tables_of(spark, tables, "documents"), tables_of(spark, tables, "benchmark"))
