@@ -12,10 +12,8 @@ built-in Spark expression.
 from __future__ import annotations
 
 import io
-import lzma
 import sys
 import zipfile
-import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -37,21 +35,18 @@ CHUNK_LINES = 10_000
 
 def expected_member(path: str) -> str:
     """Member name for an archive path: its file name without the final '.zip'."""
-    name = path.rsplit("/", 1)[-1]
+    name = (path or "").rsplit("/", 1)[-1]
     return name[:-4] if name.endswith(".zip") else name
 
 
-def _open_member(content: bytes, member: str):
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        names = set(archive.namelist())
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError):
-        return REASON_UNREADABLE, None
-    if member not in names:
-        return REASON_MISSING_MEMBER, None
+def _open_member(content: bytes | None, member: str):
+    """(problem, data) of an archive's member; whatever reading damaged bytes raises makes it unreadable."""
     try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        if member not in archive.namelist():
+            return REASON_MISSING_MEMBER, None
         return None, archive.read(member)
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError, zlib.error, lzma.LZMAError):
+    except Exception:  # damage to any header field has its own kind of error
         return REASON_UNREADABLE, None
 
 
@@ -63,7 +58,7 @@ def _frame(paths, numbers, lines, problems):
 def _extract_batches(batches):
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            problem, data = _open_member(bytes(content), expected_member(path))
+            problem, data = _open_member(content, expected_member(path))
             if problem is not None:
                 yield _frame([path], [None], [None], [problem])
                 continue
@@ -77,7 +72,7 @@ def _extract_batches(batches):
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """Lines of every archive's expected member, plus one problem row per bad archive.
+    """Lines of every archive's expected member, plus one problem row per bad archive; null content is unreadable.
 
     Columns: path, line_no, line, problem (NULL for a line; 'unreadable' or
     'missing_member' on the single row reported for a bad archive), is_problem.
@@ -90,7 +85,7 @@ def _problem_batches(batches):
     for pdf in batches:
         paths, problems = [], []
         for path, content in zip(pdf["path"], pdf["content"]):
-            problem, _ = _open_member(bytes(content), expected_member(path))
+            problem, _ = _open_member(content, expected_member(path))
             if problem is not None:
                 paths.append(path)
                 problems.append(problem)

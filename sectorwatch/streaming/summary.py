@@ -10,6 +10,8 @@ the partial sums, joins them to the events and summarises as the batch job does.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,8 @@ from sectorwatch.streaming.common import BATCH_ID, changes_since, fold_batches
 
 EVENT_COLUMNS = ("state", "Year", "MonthYear", "Actor1Type1Code", "GoldsteinScale_norm")
 LOG_COLUMNS = ("GLOBALEVENTID", *EVENT_COLUMNS, "conf_sum", "conf_n", "latest_day", "closed_to")
+#: Folder beside the batches; readers of the log pass over names that begin with an underscore.
+CLOCK = "_clock"
 
 
 def _merged(events: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -44,17 +48,31 @@ def _partial_sums(log: DataFrame, *keys: str) -> DataFrame:
     return log.where(F.col("conf_n").isNull()).unionByName(sums, allowMissingColumns=True)
 
 
+def _latest_day(spark: SparkSession, out: str, batch_id: int, earlier: date | None) -> date | None:
+    """The later of a day and the latest one of a batch; days still to come are errors in the feed and never count."""
+    own = (spark.read.parquet(f"{out}/{BATCH_ID}={batch_id}").where(F.col("latest_day") <= F.date_add(F.current_date(), 1))
+           .agg(F.max("latest_day")).first()[0])
+    return max(filter(None, (earlier, own)), default=None)
+
+
 def _write_log(out: str, delay_days: int | None = None):
-    """A ``foreachBatch`` function that stores a batch's log, without events of months that had closed before."""
+    """A ``foreachBatch`` function that stores a batch's log, without events of months that had closed before.
+
+    With ``delay_days`` each batch also leaves the latest day so far, so the next one knows which months
+    have closed without reading the log.
+    """
     def _write(batch: DataFrame, batch_id: int) -> None:
-        closed_to = None
+        spark, latest, closed_to = batch.sparkSession, None, None
         if delay_days is not None and batch_id > 0:
-            latest = batch.sparkSession.read.parquet(out).where(F.col(BATCH_ID) < batch_id).agg(F.date_sub(F.max("latest_day"), delay_days))
-            closed_to = latest.first()[0]
+            latest = spark.read.schema("latest_day date").parquet(f"{out}/{CLOCK}/{BATCH_ID}={batch_id - 1}").first()[0]
+            closed_to = latest and latest - timedelta(days=delay_days)
         log = _partial_sums(batch).withColumn("closed_to", F.lit(closed_to).cast("date"))
         if closed_to is not None:
             log = log.where(F.col("conf_n").isNotNull() | _open_at(F.col("closed_to")))
         log.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{out}/{BATCH_ID}={batch_id}")
+        if delay_days is not None:
+            clock = spark.createDataFrame([(_latest_day(spark, out, batch_id, latest),)], "latest_day date")
+            clock.coalesce(1).write.mode("overwrite").parquet(f"{out}/{CLOCK}/{BATCH_ID}={batch_id}")
     return _write
 
 
@@ -93,7 +111,8 @@ def start_late_cutoff_summary(events: DataFrame, mentions: DataFrame, out: str,
     """Maintain a summary whose months close, so that later arrivals no longer change them.
 
     A month closes once the latest day seen in earlier batches (event month starts and mention
-    days), less ``delay_days``, has reached its end. Until then all of its rows count.
+    days), less ``delay_days``, has reached its end. Until then all of its rows count. A day later than
+    tomorrow is an error in the feed and closes nothing.
     """
     return _start(_merged(events, mentions), _write_log(out, delay_days), checkpoint, available_now)
 

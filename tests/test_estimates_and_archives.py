@@ -121,6 +121,26 @@ def test_archive_with_a_damaged_member_is_reported(spark):
     assert archives.unpack(fetched).where("problem IS NULL").count() == 1000
 
 
+def test_no_archive_aborts_the_job(spark):
+    """A made-up archive with each of its bytes damaged in turn, and one without content."""
+    import io
+    import zipfile
+
+    from sectorwatch.sources import archives
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.export.CSV", "line\n" * 9)
+    good = buffer.getvalue()
+    damaged = [good[:n] + bytes([good[n] ^ mask]) + good[n + 1:] for n in range(len(good)) for mask in (0xFF, 1)]
+    rows = [(f"{n}/a.export.CSV.zip", bytearray(content)) for n, content in enumerate(damaged)] + [("none/a.export.CSV.zip", None), ("whole/a.export.CSV.zip", bytearray(good))]
+    fetched = spark.createDataFrame(rows, "path string, content binary")
+    reported = {r["path"]: r["reason"] for r in archives.inspect(fetched).collect()}
+    lines = {r["path"] for r in archives.unpack(fetched).where("problem IS NULL").collect()}
+    assert reported["none/a.export.CSV.zip"] == "unreadable" and "whole/a.export.CSV.zip" in lines
+    assert lines.isdisjoint(reported) and lines | set(reported) == {path for path, _ in rows}
+
+
 def test_number_followed_by_a_carriage_return_is_no_number(spark):
     from sectorwatch.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, month_start
 

@@ -252,3 +252,20 @@ def test_a_month_counts_arrivals_until_it_closes(spark, scratch, tables_root):
     assert arrives("1", "20200725") == 1
     assert arrives("2", "20200811") == 2  # 25 July less 10 days: July is open
     assert arrives("3", "20200815") == 2  # 11 August less 10 days: July is closed
+
+
+def test_an_impossible_date_closes_no_month(spark, scratch, tables_root):
+    """A mention stamped 2919 and an event of that year arrive with the first rows; July stays open."""
+    events, mentions = tables.events(spark, tables_root), tables.mentions(spark, tables_root)
+    event = events.where("Actor1Geo_CountryCode = 'US' AND Actor1Code <> 'null' AND Actor1Type1Code = 'BUS' AND length(Actor1Geo_ADM1Code) = 4").limit(1)
+    ev_src, mt_src, out, ck = (str(scratch / n) for n in ("ev", "mt", "out", "ck"))
+    for number, stamp in (("1", "29190101120000"), ("2", "20200726120000"), ("3", "20200727120000")):
+        arrive([event.withColumns({"GLOBALEVENTID": F.lit(number), "MonthYear": F.lit("202007"), "Year": F.lit("2020")})], ev_src)
+        arrive([event.withColumns({"GLOBALEVENTID": F.lit("0" + number), "MonthYear": F.lit("291901"), "Year": F.lit("2919")})], ev_src)
+        arrive([mentions.limit(1).withColumns({"GLOBALEVENTID": F.lit(number), "MentionTimeDate": F.lit(stamp), "Confidence": F.lit(50)})], mt_src)
+        run_until_caught_up(summary.start_late_cutoff_summary(
+            stream_table(spark, ev_src, None, EVENT_SCHEMA), stream_table(spark, mt_src, None, mentions.schema), out, ck, delay_days=10))
+    assert summary.late_cutoff_view(spark, out).first()["event_counts"] == 3
+    # A batch finds the closed months in the clock alone.
+    days = [r["latest_day"].isoformat() for r in spark.read.parquet(f"{out}/{summary.CLOCK}").orderBy("batch_id").collect()]
+    assert days == ["2020-07-01", "2020-07-26", "2020-07-27"]
