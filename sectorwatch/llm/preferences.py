@@ -49,7 +49,7 @@ def preference_examples(turns: DataFrame) -> DataFrame:
     both = placed.groupBy("pair_id", "place").agg(*(F.max(F.when(F.col("side") == s, content)).alias(s) for s in ("chosen", "rejected")))
     pairs = both.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("place", "chosen", "rejected"))).alias("turns"))
     differs = F.filter("turns", lambda t: ~(t["chosen"].eqNullSafe(t["rejected"])))
-    pairs = pairs.withColumn("n_shared", F.coalesce(differs[0]["place"] - 1, F.size("turns")))
+    pairs = pairs.withColumn("n_shared", F.coalesce(F.get(differs, 0)["place"] - 1, F.size("turns")))
     shared = F.slice("turns", F.lit(1), F.col("n_shared"))
     rest = F.filter("turns", lambda t: t["place"] > F.col("n_shared"))
     return pairs.select("pair_id", "n_shared",

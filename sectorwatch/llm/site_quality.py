@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.llm.hashing import WordHasher, text_slices
-from sectorwatch.llm.tables import received, sent, stored
+from sectorwatch.llm.tables import received, sent, stored, unused_name
 
 WORD_BITS = 20
 STEM_BYTES = 5
@@ -148,12 +148,13 @@ def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fitted(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> Classifier | None:
     """A classifier from at most sample_rows labelled documents of about sample_chars characters, drawn by a hash of doc_id.
 
-    One task fits it. Labels with nulls are left out. None if no labelled document has a text.
+    One task fits it. Of a text longer than a hundredth of sample_chars, fitting sees only that much; judging sees
+    all. Labels with nulls are left out. None if no labelled document has a text.
     """
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("quality") == 0).alias(FAULTS[0]), (F.col("toxic") == 1).alias(FAULTS[1]))
              .dropna().dropDuplicates(["doc_id"]))
     known = known.sort(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = (documents.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = (documents.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.substring("text", 1, max(1, sample_chars // 100)).alias("text"))
             .join(F.broadcast(known), "doc_id"))
     rows = stored(rows, "labelled-sample")
     chars = rows.agg(F.sum(F.length("text"))).first()[0]
@@ -230,14 +231,14 @@ def judged(documents: DataFrame, labels: DataFrame, columns: list[str], site: st
     labels has doc_id, quality (0 is low) and toxic (1 is toxic). site and section name the columns that
     tell where a document comes from; null counts as an empty name. Null and empty texts are judged
     as texts without words. Without any labelled text nothing is rejected. Every row of documents,
-    repeated ones too, gets one row.
+    repeated ones too, gets one row. Texts are scored once; the scores are stored with the named columns.
     """
     model = sent(documents.sparkSession, fitted(documents.select(F.col(doc_id).alias("doc_id"), "text"), labels))
-    own = documents.withColumns({"text": F.col("text").cast("string"), "_site": _name(site), "_section": _name(section)})
-    scores = scored(own, model, ["_site", "_section"])
-    evidence = section_evidence(scores.withColumnsRenamed({"_site": "site", "_section": "section"}))
-    out = scored(own, model, [*columns, "_site", "_section"]).join(
-        evidence.withColumnsRenamed({"site": "_site", "section": "_section"}), ["_site", "_section"])
+    names = {unused_name(documents, "site"): "site", unused_name(documents, "section"): "section"}
+    own = documents.withColumns({"text": F.col("text").cast("string"), **dict(zip(names, map(_name, (site, section))))})
+    scores = stored(scored(own, model, [*columns, *names]), "scores")
+    evidence = section_evidence(scores.select(*(F.col(own).alias(name) for own, name in names.items()), *(f"odds_{f}" for f in FAULTS)))
+    out = scores.join(evidence.withColumnsRenamed({name: own for own, name in names.items()}), [*names])
     chances = {f"p_{f}": F.expr(_rate(f"(odds_{f} + adds_{f})")) for f in FAULTS}
     return out.select(*columns, *(c.alias(n) for n, c in chances.items())).withColumn(
         "keep", (F.col(f"p_{FAULTS[0]}") <= 0.5) & (F.col(f"p_{FAULTS[1]}") <= 0.5))

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from sectorwatch.llm.page_text import Wrapper, extracted, grouped, main_text
 from sectorwatch.llm.preferences import preference_examples
 from sectorwatch.llm.site_quality import judged
@@ -126,3 +128,23 @@ def test_preference_examples_share_one_prompt(spark):
     assert [tuple(s) for s in found[1]["chosen"]] == [("<|assistant|>\n", False), ("good < |end|><|end|>\n", True)]
     assert [s["trained"] for s in found[1]["rejected"]] == [False, True, False, False]
     assert found[2]["prompt"] == "" and found[2]["rejected"] == []
+
+
+def test_equal_conversations_have_empty_completions(spark):
+    """Made-up chat turns; the table may also be empty."""
+    rows = [(1, s, n, r, t) for s in ("chosen", "rejected") for n, (r, t) in enumerate([("user", "hi"), ("assistant", None)])]
+    turns = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    found, = preference_examples(turns).collect()
+    assert (found["n_shared"], found["chosen"], found["rejected"]) == (2, [], [])
+    assert found["prompt"] == "<|user|>\nhi<|end|>\n<|assistant|>\n<|end|>\n"
+    assert preference_examples(turns.limit(0)).count() == 0
+
+
+def test_one_very_long_labelled_text(spark):
+    """Its source and names clash with columns that judging adds; the table may also be empty."""
+    documents = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("repeat('long ', 8000000)").alias("text"), F.lit("en").alias("lang"),
+                                      F.lit("a").alias("source"), F.lit("s").alias("site"), F.lit(7).alias("_section"))
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    found = judged(documents, labels, ["doc_id", "site", "_section"]).collect()
+    assert [(r["doc_id"], r["site"], r["_section"], r["keep"]) for r in found] == [(0, "s", 7, True)]
+    assert judged(documents.limit(0), labels, ["doc_id"]).count() == 0
