@@ -1,11 +1,13 @@
 """Near duplicates, benchmark copies and nearest vectors against brute force."""
 
 import math
+import time
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from sectorwatch.llm.decontamination import MASKS, benchmark_overlaps, without_overlaps
+from sectorwatch.llm.decontamination import MASKS, aligned_overlap, benchmark_overlaps, distinct_overlaps, without_overlaps
 from sectorwatch.llm.jaccard_join import near_duplicates, one_of_each_group
 from sectorwatch.llm.neighbours import nearest
 
@@ -87,6 +89,37 @@ def test_copies_are_reported_wherever_words_are_replaced(spark, documents):
     assert found == {(i, n) for i, (n, _) in enumerate(copies)}
 
 
+def test_overlaps_equal_all_alignments(spark, documents, rng):
+    """Repetitive made-up texts: every alignment of every document with every item is compared."""
+    draw = lambda size, kinds: [str(rng.randrange(kinds)) for _ in range(size)]
+    items = [draw(30, 50), ["0"] * 40, ["0", "1"] * 15, draw(20, 3), ["a", "b", "c"] * 9]
+    texts = [draw(9, 50) + items[n % 5][:26] + draw(9, 50) for n in range(15)] + [["0"] * 60, ["1", "0"] * 40, ["b", "c", "a"] * 20 + items[0], draw(60, 3)]
+    hashed = lambda words: np.array([hash(w) for w in words])
+    expected = []
+    for doc, text in enumerate(texts):
+        for item, own in enumerate(items):
+            found = [aligned_overlap(hashed(own), hashed(text), start, 12) for start in range(1 - len(own), len(text))]
+            expected += [(doc, item, first, last - first, equal) for equal, first, last in distinct_overlaps([o for o in found if o], len(text))]
+    benchmark = spark.createDataFrame([(n, " ".join(own)) for n, own in enumerate(items)], "item_id long, text string")
+    found = benchmark_overlaps(documents([(n, " ".join(text)) for n, text in enumerate(texts)]), benchmark).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_long_runs_of_one_word(spark, documents):
+    benchmark = spark.createDataFrame([(1, "0 " * 400)], "item_id long, text string")
+    start = time.monotonic()
+    found = benchmark_overlaps(documents([(1, "0 " * 16_000), (2, "0 " * 600)]), benchmark).collect()
+    assert time.monotonic() - start < 30
+    assert sorted((r["doc_id"], r["n_words"]) for r in found) == [(1, 400)] * 40 + [(2, 200), (2, 400)]
+
+
+def test_short_items_on_request(spark, documents):
+    benchmark = spark.createDataFrame([(1, "so it is"), (2, "one"), (3, "")], "item_id long, text string")
+    docs = documents([(1, "and so it is now"), (2, "so is it"), (3, "ONE"), (4, "")])
+    assert benchmark_overlaps(docs, benchmark).count() == benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+    assert sorted(map(tuple, benchmark_overlaps(docs, benchmark, least_item_words=1).collect())) == [(1, 1, 1, 3, 3), (3, 2, 0, 1, 1)]
+
+
 def test_nearest_vectors_equal_brute_force(spark, rng):
     rows = [(n, [rng.gauss(n % 3, 1) for _ in range(20)]) for n in range(300)]
     rows += [(300, rows[0][1]), (301, rows[0][1]), (302, None), (303, [0.0] * 20), (304, [math.nan] * 20), (350, [None] * 20)]
