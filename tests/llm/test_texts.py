@@ -1,10 +1,11 @@
 """Page text, quality judgement, surrogates and preference examples on small made-up rows."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from sectorwatch.llm.page_text import Wrapper, extracted, grouped, main_text
+from sectorwatch.llm.page_text import Wrapper, extracted, grouped, main_text, next_equal
 from sectorwatch.llm.preferences import preference_examples
 from sectorwatch.llm.site_quality import judged
 from sectorwatch.llm.surrogates import FIRST_NAMES, pseudonymised
@@ -55,6 +56,47 @@ def test_layout_around_the_article_is_no_template():
     assert main_text(f"<article>{story}</article><div class=related-posts><article>more</article></div>", Wrapper()) == "Title\nA long enough story"
 
 
+def test_marked_parts_of_an_article():
+    """Made-up pages: adverts within a line, comments longer than the story, and paragraphs that only look like promotion."""
+    line = "<article><p>One <span class='advert'>buy <b>now</b></span>two<a class='share' href=x>Share</a> three</p></article>"
+    assert main_text(line, Wrapper()) == "One two three"
+    comments = "<article><p>Story</p><section class='user-comments'><p>A reader who writes much more than the story</p></section></article>"
+    assert main_text(comments, Wrapper()) == "Story"
+    for name in ("promo-text", "share"):
+        assert main_text(f"<article><p>A long enough story</p><div class='{name}'><p>More</p>Tell us</div></article>", Wrapper()) == "A long enough story\nMore"
+
+
+def test_matched_slots_decide(spark):
+    """Made-up pages of a small host: what both pages say in one slot is template, with and without an article."""
+    pages = [f"<p>Story {n}, long enough</p><div>Notice</div>" for n in range(2)]
+    pages += [f"<article><p>Story {n}</p><div class=promo><p>{text}</p></div></article>" for n, text in enumerate(["Join us", "Join us", "But this is told once"])]
+    rows = [(n, f"http://h{n > 1}.example/", page) for n, page in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "Story 0, long enough", 1: "Story 1, long enough", 2: "Story 0", 3: "Story 1", 4: "Story 2\nBut this is told once"}
+    assert main_text(pages[0], Wrapper()) == "Story 0, long enough\nNotice" and main_text(pages[2], Wrapper()) == "Story 0\nJoin us"
+
+
+def test_blocks_fill_the_slots_of_the_expression():
+    wrapper = Wrapper('[[["h1"], false, false], [["div"], false, true], [["p"], true, false], [["h2", "p"], true, true]]')
+    blocks = [(path, "x") for path in ("h1", "p", "p", "h3", "h2", "p", "h2", "p")]
+    assert wrapper.slots(blocks) == [0, 2, 2, -1, 3, 3, 3, 3]
+    assert list(next_equal(list("abcab"), list("bxab"))) == [(1, 0), (3, 2), (4, 3)]
+
+
+def test_broken_pages_take_linear_time():
+    """A megabyte each of made-up broken markup."""
+    start = time.monotonic()
+    for part in ("<a ", "<a t='", "<b>x", "<div>x", "</i>", "<b></i>", "<p>x<div>", "<!-- ", "<script>", "< "):
+        wrapper = Wrapper()
+        wrapper.learn(part * (1_000_000 // len(part)))
+        main_text(part * (1_000_000 // len(part)), wrapper)
+    assert time.monotonic() - start < 120
+
+
+def test_no_pages(spark):
+    assert extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_judgement_on_held_out_documents(spark, rng):
     """Made-up texts: faulty ones hold signs or one of a few insults."""
     def text(kind):
@@ -117,6 +159,43 @@ def test_persons_with_listed_first_names_stay_distinct(documents):
     assert [n.split()[0] for n in new[:len(names)]] == [n.split()[0] for n in names]
 
 
+def test_short_mentions_follow_the_full_name(documents):
+    """Made-up persons; institutions named after persons stay."""
+    text = "John Smith arrived. Smith said so. Smithson saw John left, near Smith Street."
+    new = pseudonymised(documents([(1, text)]), "key").first()
+    first, last = new["text"].split()[:2]
+    assert new["text"] == f"{first} {last} arrived. {last} said so. Smithson saw {first} left, near Smith Street."
+    assert new["n_entities"] == 1 and first != "John" and last != "Smith"
+    things = "The Robert Koch Institute, George Washington Bridge stay. New York said; std::vector at 12:30:45, AB12 3456 7890 1234 5678."
+    assert pseudonymised(documents([(1, things)]), "key").first()["text"] == things
+
+
+def valid_account(value: str) -> bool:
+    value = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
+def test_international_forms(documents):
+    """Made-up persons, documentation numbers and sample accounts."""
+    cases = {"Priya Sharma came": r"[A-Z][a-z]+ [A-Z][a-z]+ came", "Dr. Alice Walker came": r"Dr\. [A-Z][a-z]+ [A-Z][a-z]+ came",
+             "my name is Tunde Bakare.": r"my name is [A-Z][a-z]+ [A-Z][a-z]+\.", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "+442079460958": r"\+44\d{10}",
+             "2001:db8::8a2e:370:7334": r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}",
+             "DE89 3704 0044 0532 0130 00": r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d", "GB82WEST12345698765432": r"GB\d\d[A-Z]{4}\d{14}"}
+    found = pseudonymised(documents(list(enumerate(cases))), "key").collect()
+    for row, (text, form) in zip(sorted(found, key=lambda r: r["doc_id"]), cases.items()):
+        assert row["text"] != text and re.fullmatch(form, row["text"]) and row["n_entities"] == 1, row["text"]
+        assert text[:2] not in ("DE", "GB") or valid_account(row["text"])
+
+
+def test_first_names_follow_no_fixed_step(documents):
+    """Each listed name becomes another, no two the same, and not by one distance in the list."""
+    names = FIRST_NAMES["latin", "f"].split()
+    found = pseudonymised(documents([(n, f"{name} Kowalska") for n, name in enumerate(names)]), "key").collect()
+    new = [r["text"].split()[0] for r in sorted(found, key=lambda r: r["doc_id"])]
+    assert sorted(new) == sorted(names)
+    assert len({(names.index(b) - names.index(a)) % len(names) for a, b in zip(names, new)} - {0}) > 5 and all(a != b for a, b in zip(names, new))
+
+
 def test_preference_examples_share_one_prompt(spark):
     """Made-up chat turns."""
     rows = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")]
