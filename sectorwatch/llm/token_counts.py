@@ -1,20 +1,20 @@
 """Token counts of whole texts by a finite-state transducer compiled from a piece vocabulary.
 
-No piece of the vocabulary holds a space after another character, so merges never cross the
-start of a run of spaces. Between these boundaries the tokenizer is a deterministic transducer:
-it reads one segment (spaces and the characters up to the next space), emits a number of tokens and
-is back at a boundary. Transitions are compiled when a segment first occurs.
-
-Any stretch of text has a state map: the characters before its first boundary, the
-tokens emitted between its boundaries, and the characters after its last one. Maps compose
-associatively, so a long text is cut anywhere, its chunks are mapped on their own, and a scan over the
-maps gives the count of the whole.
+The transducer reads a text character by character. Its state holds the last characters that a piece may still
+continue from, and for each of these places the piece that ends there in the tokens of the text so far. A new character
+ends exactly one piece that its predecessor tolerates, so each transition has one target, and the number of
+tokens that it adds (or takes back, where pieces join). Transitions are compiled when they first occur.
+
+No piece reaches into the next word, so the state at the start of a word is always the same. A chunk of text
+therefore has a state map: the characters before its first word, the tokens of its whole words, and the characters
+of its last one. Maps compose associatively. The chunks of a long text are rows of their own, which any tasks may
+count, and a scan over their maps in order gives the count of the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,17 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.llm.hashing import text_slices
+from sectorwatch.llm.piece_codec import Merges
+from sectorwatch.llm.segments import SPACE, apart, marked_segments
 
 CHUNK_CHARS = 1 << 20
-MOST_TRANSITIONS = 1 << 20
-SPACE = "▁"
-INNER_BOUNDARY = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
+MOST_STATES = 1 << 19
+WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
 
 class StateMap(NamedTuple):
-    """What a stretch of text does: head before the first boundary, tokens between, tail after the last.
+    """What a stretch of text does: head before the first word start, tokens between, tail after the last.
 
-    tail is None if the stretch has no boundary; head is then all of it.
+    tail is None if no word starts in it; head is then all of it.
     """
 
     head: str
@@ -44,70 +45,103 @@ class StateMap(NamedTuple):
     tail: str | None = None
 
 
-class Transducer(dict):
-    """Tokens emitted for each segment, compiled on first use; a bounded number of transitions is kept."""
+class State(dict):
+    """Transitions by character, as (next state, tokens added)."""
 
-    def __init__(self, model: bytes) -> None:
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        if any(INNER_BOUNDARY.search(self.model.id_to_piece(n)) for n in range(self.model.get_piece_size())):
-            raise ValueError("a piece of this vocabulary crosses the start of a word")
-        self[""] = 1
+    def __init__(self, machine: Transducer, text: str, ends: tuple[tuple[int | None, int], ...]) -> None:
+        self.machine, self.text, self.ends = machine, text, ends
+
+    def __missing__(self, character: str) -> tuple[State, int]:
+        self[character] = step = self.machine.step(self, character)
+        return step
 
-    def learn(self, segments: Collection[str]) -> None:
-        """Compiles the transitions of segments, given without their first space."""
-        if len(self) > MOST_TRANSITIONS:
-            self.clear()
-            self[""] = 1  # a last space on its own; the tokenizer sees no text there
-        new = [s for s in segments if s not in self]
-        self.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
 
-    def emitted(self, segments: list[str]) -> int:
-        self.learn(set(segments))
-        return sum(map(self.__getitem__, segments))
+class Transducer:
+    """The states compiled so far; start is the one before a word."""
+
+    def __init__(self, model: bytes) -> None:
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        if library.normalize(" a  b\n") != f"{SPACE * 2}a{SPACE * 2}b\n":
+            raise ValueError("this vocabulary changes texts before it splits them")
+        self.merges = Merges(library)
+        self.pieces = self.merges.pieces
+        self.names = {n: piece for piece, n in self.pieces.items()}
+        self.openings = {piece[:k] for piece in self.pieces for k in range(1, len(piece))}
+        touching = {piece[k:k + 2] for piece in self.pieces for k in range(len(piece) - 1)}
+        if any(a != SPACE and b == SPACE for a, b in touching):
+            raise ValueError("a piece of this vocabulary crosses the start of a word")
+        self.apart = apart(touching)
+        self.tolerated: dict[tuple[int | None, int], bool] = {}
+        self._reset()
+
+    def _reset(self) -> None:
+        self.start = State(self, "", ((None, 0),))
+        self.states = {("", ((None, 0),)): self.start}
+
+    def _tolerates(self, left: int | None, right: int) -> bool:
+        """Whether two pieces stay as they are next to each other."""
+        if (pair := (left, right)) not in self.tolerated:
+            own = [n for n in pair if n is not None]
+            self.tolerated[pair] = self.merges.one([self.pieces.get(c, -1) for n in own for c in self.names[n]]) == own
+        return self.tolerated[pair]
+
+    def step(self, state: State, character: str) -> tuple[State, int]:
+        """Compiles a transition."""
+        if character not in self.pieces:  # one token per byte; nothing joins with it
+            return self.start, len(character.encode())
+        text = state.text + character
+        for start in range(len(text)):
+            piece = self.pieces.get(text[start:])
+            if piece is not None and self._tolerates(state.ends[start][0], piece) and self._tolerates(None, piece):
+                tokens = state.ends[start][1] + 1
+                break
+        kept = next((k for k in range(len(text)) if text[k:] in self.openings), len(text))
+        key = text[kept:], tuple((end, n - tokens) for end, n in (*state.ends, (piece, tokens))[kept:])
+        if key not in self.states:
+            self.states[key] = State(self, *key)
+        return self.states[key], tokens - state.ends[-1][1]
+
+    def count(self, word: str) -> int:
+        """Tokens of a stretch of text that starts a word."""
+        state, total = self.start, 0
+        for character in word:
+            state, tokens = state[character]
+            total += tokens
+        return total
 
     def mapped(self, chunk: str) -> StateMap:
         """The state map of a chunk in which each space is written as SPACE."""
-        head, *rest = INNER_BOUNDARY.split(chunk)
-        return StateMap(head, self.emitted([s[1:] for s in rest[:-1]]), rest[-1]) if rest else StateMap(head)
+        head, *rest = WORD_START.split(chunk)
+        return StateMap(head, sum(map(self.count, rest[:-1])), rest[-1]) if rest else StateMap(head)
 
     def composed(self, left: StateMap, right: StateMap) -> StateMap:
         """The map of two neighbouring stretches."""
-        edge = (left.head if left.tail is None else left.tail) + right.head
-        inner = INNER_BOUNDARY.split(edge)
         if left.tail is None:
-            head, *inner = inner
-        else:
-            head = left.head
-        tail = right.tail
-        if tail is None and inner:
-            tail = inner.pop()
-        elif tail is not None and not inner and left.tail is None:
-            return StateMap(head, right.tokens, tail)
-        return StateMap(head, left.tokens + right.tokens + self.emitted([s[1:] for s in inner]), tail)
-
-    def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
-        """Tokens of a whole text."""
-        if not text:
-            return 0
-        text = SPACE + text.replace(" ", SPACE)
-        whole = reduce(self.composed, (self.mapped(text[k:k + chunk_chars]) for k in range(0, len(text), chunk_chars)))
-        return whole.tokens + self.emitted([s[1:] for s in (whole.head, whole.tail) if s])
+            edge = self.mapped(left.head + right.head)
+            if right.tail is None:
+                return edge
+            between = 0 if edge.tail is None else edge.tokens + self.count(edge.tail)
+            return StateMap(edge.head, between + right.tokens, right.tail)
+        edge = self.mapped(left.tail + right.head)
+        if right.tail is None:
+            return StateMap(left.head, left.tokens, edge.head) if edge.tail is None else StateMap(
+                left.head, left.tokens + self.count(edge.head) + edge.tokens, edge.tail)
+        return StateMap(left.head, left.tokens + self.total(edge) + right.tokens, right.tail)
+
+    def total(self, whole: StateMap) -> int:
+        """Tokens of a stretch that starts a word."""
+        return self.count(whole.head) + whole.tokens + self.count(whole.tail or "")
 
     def count_all(self, texts: pa.Array) -> np.ndarray:
-        """Tokens of each text. Where every space is a boundary, all texts run through the transitions at once."""
-        counts = np.zeros(len(texts), np.int64)
-        plain = pc.and_not(pc.less(pc.binary_length(texts), CHUNK_CHARS), pc.match_substring_regex(texts, f"^ |  | $|^$|{SPACE}"))
-        for row in np.flatnonzero(~plain.to_numpy(zero_copy_only=False)).tolist():
-            counts[row] = self.count(texts[row].as_py())
-        if pc.any(plain).as_py():
-            parts = pc.split_pattern(texts.filter(plain), " ")
-            segments = parts.flatten().dictionary_encode()
-            distinct = segments.dictionary.to_pylist()
-            self.learn(distinct)
-            emitted = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))[segments.indices.to_numpy()]
-            ends = np.cumsum(pc.list_value_length(parts).to_numpy())
-            counts[plain.to_numpy(zero_copy_only=False)] = np.diff(np.concatenate([[0], np.cumsum(emitted)])[np.concatenate([[0], ends])])
-        return counts
+        """Tokens of each text; every distinct word runs through the states once."""
+        if len(self.states) > MOST_STATES:
+            self._reset()
+        marked = pc.replace_substring(texts, " ", SPACE)
+        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(SPACE, marked, ""))
+        segments, bounds = marked_segments(marked, self.apart)
+        segments = segments.dictionary_encode()
+        distinct = np.array([self.count(word.decode()) for word in segments.dictionary.to_pylist()], np.int64)
+        return np.diff(np.concatenate([[0], np.cumsum(distinct[segments.indices.to_numpy()])]).astype(np.int64)[bounds])
 
 
 def _count(model):
@@ -121,13 +155,48 @@ def _count(model):
     return run
 
 
-def token_counts(documents: DataFrame, model: bytes, context: int = 4096) -> DataFrame:
+def _map_chunks(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = Transducer(model.value)
+        for batch in batches:
+            for row in range(len(batch)):
+                maps = [transducer.mapped(batch["chunk"][row].as_py())]
+                yield pa.record_batch([batch["row"].slice(row, 1), batch["place"].slice(row, 1), *(pa.array([x], t) for x, t in zip(maps[0], (pa.string(), pa.int64(), pa.string())))],
+                                      ["row", "place", *StateMap._fields])
+    return run
+
+
+def _scan(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = Transducer(model.value)
+        for batch in batches:
+            for row, maps in zip(batch["row"].to_pylist(), batch["maps"]):
+                whole = reduce(transducer.composed, (StateMap(m["head"], m["tokens"], m["tail"]) for m in maps.as_py()))
+                yield pa.record_batch([pa.array([row], pa.int64()), pa.array([transducer.total(whole)], pa.int64())], ["row", "n_tokens"])
+    return run
+
+
+def _long_counts(rows: DataFrame, model, chunk_chars: int) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens) of long texts, whose chunks are dealt out to all tasks."""
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
+    places = F.sequence(F.lit(0), F.floor(F.length("text") / chunk_chars).cast("int"))
+    chunks = (rows.select("row", marked.alias("marked"), F.explode(places).alias("place"))
+              .select("row", "place", F.substring("marked", F.col("place") * chunk_chars + 1, F.lit(chunk_chars)).alias("chunk")))
+    maps = chunks.repartition("row", "place").mapInArrow(_map_chunks(model), "row long, place int, head string, tokens long, tail string")
+    maps = maps.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", *StateMap._fields))).alias("maps"))
+    return rows.drop("text").join(maps.mapInArrow(_scan(model), "row long, n_tokens long"), "row").select("doc_id", "n_bytes", "n_tokens")
+
+
+def token_counts(documents: DataFrame, model: bytes, context: int = 4096, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Per row: doc_id, n_bytes (UTF-8), n_tokens, and over_limit, whether it has more tokens than context.
 
-    model is the content of a sentencepiece model file. Null texts count as empty, with no tokens.
-    Repeated rows each get a row; further columns are ignored.
+    model is the content of a sentencepiece model file. Null texts count as empty, with no tokens. Texts of more than
+    chunk_chars characters are counted in chunks. Repeated rows each get a row; further columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return (rows.mapInArrow(_count(documents.sparkSession.sparkContext.broadcast(model)), "doc_id long, n_bytes long, n_tokens long")
-            .withColumn("over_limit", F.col("n_tokens") > context))
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+    long = F.length("text") > chunk_chars
+    short = rows.where(~long).mapInArrow(_count(sent), "doc_id long, n_bytes long, n_tokens long")
+    return short.union(_long_counts(rows.where(long), sent, chunk_chars)).withColumn("over_limit", F.col("n_tokens") > context)

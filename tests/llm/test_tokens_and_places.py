@@ -2,9 +2,11 @@
 
 import os
 import zlib
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -23,12 +25,24 @@ def texts(rng, count):
 def test_transducer_counts_as_the_tokenizer_does(documents, rng):
     model = tokenizer_file("piece_bpe_32k.model")
     library, transducer, made = sentencepiece.SentencePieceProcessor(model_proto=model), Transducer(model), texts(rng, 500)
-    for size in (1, 3, 1000):
-        assert [transducer.count(t, size) for t in made] == list(map(len, library.encode(made)))
-    rows = [*enumerate(made), (900, None), (901, "word " * 5000)]
-    found = {r["doc_id"]: tuple(r)[1:] for r in token_counts(documents(rows), model).collect()}
-    expected = {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in rows}
-    assert found == {i: (b, n, n > 4096) for i, (b, n) in expected.items()}
+    expected = list(map(len, library.encode(made)))
+    assert transducer.count_all(pa.array(made)).tolist() == expected
+    for size in (1, 3, 7, 1000):
+        for text, n in zip(made, expected):
+            marked = "▁" + text.replace(" ", "▁") if text else ""
+            chunks = [transducer.mapped(marked[k:k + size]) for k in range(0, len(marked), size)] or [transducer.mapped("")]
+            assert transducer.total(reduce(transducer.composed, chunks)) == n
+    rows = [*enumerate(made), (900, None), (901, "word " * 5000), (901, "word " * 5000), (902, "long texts  in chunks\n" * 200), (903, "=" * 999), (None, "ab" * 500)]
+    for chunk_chars in (1 << 20, 100):
+        found = sorted(map(tuple, token_counts(documents(rows), model, chunk_chars=chunk_chars).collect()), key=str)
+        assert found == sorted(((i, len((t or "").encode()), n, n > 4096) for i, t in rows for n in [len(library.encode(t or ""))]), key=str)
+    assert token_counts(documents([]), model).count() == 0
+
+
+def test_counting_calls_no_tokenizer(monkeypatch):
+    transducer = Transducer(tokenizer_file("piece_bpe_32k.model"))
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "encode", None)
+    assert transducer.count_all(pa.array(["Hello there", ""])).tolist() == [2, 0]
 
 
 def test_packed_pieces_cover_every_token_once(documents, rng):
