@@ -81,24 +81,23 @@ def unpack(archives: DataFrame) -> DataFrame:
     return rows.withColumn("is_problem", F.col("problem").isNotNull())
 
 
-def _problem_batches(batches):
+def _state_batches(batches):
     for pdf in batches:
-        paths, problems = [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            problem, _ = _open_member(content, expected_member(path))
-            if problem is not None:
-                paths.append(path)
-                problems.append(problem)
-        if paths:
-            yield pd.DataFrame({"path": paths, "reason": problems})
+        problems = [_open_member(content, expected_member(path))[0] for path, content in zip(pdf["path"], pdf["content"])]
+        yield pd.DataFrame({"path": pdf["path"], "problem": pd.Series(problems, dtype=object)})
 
 
-def inspect(archives: DataFrame) -> DataFrame:
-    """One row (path, reason) per archive that is unreadable or lacks its expected member.
+def examine(archives: DataFrame) -> DataFrame:
+    """One row (path, problem) per archive; problem is NULL if its expected member can be read.
 
     Each member is read to prove the archive readable, but no lines are emitted.
     """
-    return archives.select("path", "content").mapInPandas(_problem_batches, "path string, reason string")
+    return archives.select("path", "content").mapInPandas(_state_batches, "path string, problem string")
+
+
+def inspect(archives: DataFrame) -> DataFrame:
+    """One row (path, reason) per archive that is unreadable or lacks its expected member."""
+    return examine(archives).where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
 
 
 def store_unpacked(archives: DataFrame, folder: str) -> DataFrame:

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_result, rows_of
-from sectorwatch.plans import checks, feed, ingest, lakes, served, streams, summaries
+from sectorwatch.plans import checks, feed, ingest, insights, lakes, served, streams, summaries
 from sectorwatch.plans.expected import jobs_with_expected_sql, expected_sql
 
-MODULES = (summaries, checks, served, feed, ingest, lakes, streams)
+MODULES = (summaries, checks, served, feed, ingest, insights, lakes, streams)
 
 
 def job(name):
