@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from tokenizers import Tokenizer
 from sectorwatch.llm.hashing import text_slices
 from sectorwatch.llm.tables import stored
 
+#: Text that a task takes apart at once; its words and ids need some thirty times as much memory.
+SLICE_BYTES = 2 << 20
 CAPACITY = 2048
 PARTITION_PIECES = 200_000
 MOST_WORDS = 1 << 20
@@ -43,10 +46,7 @@ class WordTokenizer:
         self.places: dict[str, int] = {"": 0}
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.places]
-        if not new:
-            return
+    def _learn(self, new: list[str]) -> None:
         found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids, owners = found.ids, found.word_ids
         if None in owners:  # special strings inside words carry no word number
@@ -65,8 +65,11 @@ class WordTokenizer:
         distinct = words.dictionary.to_pylist()
         if len(self.places) > MOST_WORDS:
             self._forget()
-        self._learn(distinct)
-        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        places = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown] = len(self.places) + np.arange(len(unknown))
+            self._learn([distinct[k] for k in unknown.tolist()])
+        places = places[words.indices.to_numpy()]
         sizes = self.bounds[places + 1] - self.bounds[places]
         ends = sizes.cumsum()
         last_word = np.cumsum(pc.list_value_length(parts).to_numpy()) - 1
@@ -78,7 +81,7 @@ def _cut(definition, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition.value)
         for batch in batches:
-            for first, texts in text_slices(batch["text"]):
+            for first, texts in text_slices(batch["text"], SLICE_BYTES):
                 ids, bounds = tokenizer.encode(texts, end)
                 data, rows = memoryview(ids.astype("<u4")).cast("B"), []
                 for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first):
