@@ -24,6 +24,8 @@ from sectorwatch.llm.tables import received, sent, stored, unused_name
 WORD_BITS = 20
 STEM_BYTES = 5
 LEAST_SURPRISE = 25.0
+#: Text that a task measures at once; that needs some forty times as much memory.
+SLICE_BYTES = 2 << 20
 SAMPLE_ROWS = 20_000
 SAMPLE_CHARS = 30_000_000
 FAULTS = ("low_quality", "toxic")
@@ -171,7 +173,7 @@ def _scores(classifier, columns: list[str]):
         model, hasher = received(classifier), WordHasher(SEPARATORS)
         for batch in batches:
             odds = np.full((len(batch), len(FAULTS)), -20.0)
-            for first, texts in text_slices(batch["text"]) if model else ():
+            for first, texts in text_slices(batch["text"], SLICE_BYTES) if model else ():
                 odds[first:first + len(texts)] = model.log_odds(texts, hasher)
             yield pa.record_batch([*(batch[c] for c in columns), *(pa.array(x) for x in np.ascontiguousarray(odds.T))],
                                   [*columns, *(f"odds_{f}" for f in FAULTS)])
