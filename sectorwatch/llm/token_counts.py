@@ -3,7 +3,8 @@
 The transducer reads a text character by character. Its state holds the last characters that a piece may still
 continue from, and for each of these places the piece that ends there in the tokens of the text so far. A new character
 ends exactly one piece that its predecessor tolerates, so each transition has one target, and the number of
-tokens that it adds (or takes back, where pieces join). Transitions are compiled when they first occur.
+tokens that it adds (or takes back, where pieces join). Transitions are compiled when they first occur
+in a Python worker, and kept there for its later tasks.
 
 No piece reaches into the next word, so the state at the start of a word is always the same. A chunk of text
 therefore has a state map: the characters before its first word, the tokens of its whole words, and the characters
@@ -30,7 +31,7 @@ from sectorwatch.llm.piece_codec import Merges
 from sectorwatch.llm.segments import SPACE, apart, marked_segments
 
 CHUNK_CHARS = 1 << 20
-MOST_STATES = 1 << 19
+MOST_STATES = 1 << 18
 WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
 
@@ -48,6 +49,8 @@ class StateMap(NamedTuple):
 class State(dict):
     """Transitions by character, as (next state, tokens added)."""
 
+    __slots__ = ("machine", "text", "ends")
+
     def __init__(self, machine: Transducer, text: str, ends: tuple[tuple[int | None, int], ...]) -> None:
         self.machine, self.text, self.ends = machine, text, ends
 
@@ -71,10 +74,10 @@ class Transducer:
         if any(a != SPACE and b == SPACE for a, b in touching):
             raise ValueError("a piece of this vocabulary crosses the start of a word")
         self.apart = apart(touching)
-        self.tolerated: dict[tuple[int | None, int], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
+        self.tolerated: dict[tuple[int | None, int], bool] = {}
         self.start = State(self, "", ((None, 0),))
         self.states = {("", ((None, 0),)): self.start}
 
@@ -92,7 +95,7 @@ class Transducer:
         text = state.text + character
         for start in range(len(text)):
             piece = self.pieces.get(text[start:])
-            if piece is not None and self._tolerates(state.ends[start][0], piece) and self._tolerates(None, piece):
+            if piece is not None and self._tolerates(None, piece) and self._tolerates(state.ends[start][0], piece):
                 tokens = state.ends[start][1] + 1
                 break
         kept = next((k for k in range(len(text)) if text[k:] in self.openings), len(text))
@@ -144,9 +147,20 @@ class Transducer:
         return np.diff(np.concatenate([[0], np.cumsum(distinct[segments.indices.to_numpy()])]).astype(np.int64)[bounds])
 
 
-def _count(model):
+def _compiled(shared) -> Transducer:
+    """The transducer of this Python worker.
+
+    A worker keeps broadcast values from task to task, so what one task compiles serves the next ones too.
+    """
+    kept = shared.value
+    if "transducer" not in kept:
+        kept["transducer"] = Transducer(kept["model"])
+    return kept["transducer"]
+
+
+def _count(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
+        transducer = _compiled(shared)
         for batch in batches:
             counts = np.zeros(len(batch), np.int64)
             for first, texts in text_slices(batch["text"]):
@@ -155,9 +169,9 @@ def _count(model):
     return run
 
 
-def _map_chunks(model):
+def _map_chunks(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
+        transducer = _compiled(shared)
         for batch in batches:
             for row in range(len(batch)):
                 maps = [transducer.mapped(batch["chunk"][row].as_py())]
@@ -166,9 +180,9 @@ def _map_chunks(model):
     return run
 
 
-def _scan(model):
+def _scan(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
+        transducer = _compiled(shared)
         for batch in batches:
             for row, maps in zip(batch["row"].to_pylist(), batch["maps"]):
                 whole = reduce(transducer.composed, (StateMap(m["head"], m["tokens"], m["tail"]) for m in maps.as_py()))
@@ -176,16 +190,16 @@ def _scan(model):
     return run
 
 
-def _long_counts(rows: DataFrame, model, chunk_chars: int) -> DataFrame:
+def _long_counts(rows: DataFrame, shared, chunk_chars: int) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of long texts, whose chunks are dealt out to all tasks."""
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
     places = F.sequence(F.lit(0), F.floor(F.length("text") / chunk_chars).cast("int"))
     chunks = (rows.select("row", marked.alias("marked"), F.explode(places).alias("place"))
               .select("row", "place", F.substring("marked", F.col("place") * chunk_chars + 1, F.lit(chunk_chars)).alias("chunk")))
-    maps = chunks.repartition("row", "place").mapInArrow(_map_chunks(model), "row long, place int, head string, tokens long, tail string")
+    maps = chunks.repartition("row", "place").mapInArrow(_map_chunks(shared), "row long, place int, head string, tokens long, tail string")
     maps = maps.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", *StateMap._fields))).alias("maps"))
-    return rows.drop("text").join(maps.mapInArrow(_scan(model), "row long, n_tokens long"), "row").select("doc_id", "n_bytes", "n_tokens")
+    return rows.drop("text").join(maps.mapInArrow(_scan(shared), "row long, n_tokens long"), "row").select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_counts(documents: DataFrame, model: bytes, context: int = 4096, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -196,7 +210,7 @@ def token_counts(documents: DataFrame, model: bytes, context: int = 4096, chunk_
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    sent = documents.sparkSession.sparkContext.broadcast({"model": model})
     long = F.length("text") > chunk_chars
     short = rows.where(~long).mapInArrow(_count(sent), "doc_id long, n_bytes long, n_tokens long")
     return short.union(_long_counts(rows.where(long), sent, chunk_chars)).withColumn("over_limit", F.col("n_tokens") > context)
