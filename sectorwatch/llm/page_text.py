@@ -20,8 +20,10 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
 from hashlib import blake2b
+from itertools import accumulate
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,8 +56,6 @@ ARTICLE = {"article", "main"}
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt figcaption td".split())
 LONGEST_GROUP = 4
 DEEPEST = 512
-#: Longer pairs of streams are aligned by the next equal group each, in linear time.
-MOST_COMPARED = 1 << 20
 MOST_STREAMS, MOST_HOSTS = 1000, 1000
 
 
@@ -175,12 +175,51 @@ def next_equal(old: list, new: list) -> Iterator[tuple[int, int]]:
 
 
 def common(old: list, new: list) -> list[tuple[int, int]]:
-    """Places in both of the groups that an alignment of the two puts side by side."""
-    if old == new:
-        return [(k, k) for k in range(len(old))]
-    if len(old) * len(new) > MOST_COMPARED:
-        return list(next_equal(old, new))
-    return [(a + k, b + k) for a, b, size in SequenceMatcher(None, old, new, autojunk=False).get_matching_blocks() for k in range(size)]
+    """Places in both of the groups that an alignment of the two puts side by side: as many as possible, in order.
+
+    Bit k of a row is 0 where old[:k + 1] shares one group more with the start of new than old[:k] does, so a few
+    operations on whole numbers lead from row to row. Some rows are kept; the way back makes those between anew.
+    """
+    found = list(next_equal(old, new))
+    if len(found) == min(len(old), len(new)):
+        return found
+    where: dict[tuple, list[int]] = {}
+    for k, group in enumerate(old):
+        where.setdefault(group, []).append(k)
+    size, ones = len(old) // 8 + 1, (1 << len(old)) - 1
+
+    @lru_cache(256)
+    def places(group: tuple) -> int:
+        bits = bytearray(size)
+        for k in where[group]:
+            bits[k >> 3] |= 1 << (k & 7)
+        return int.from_bytes(bits, "little")
+
+    def following(row: int, group: tuple) -> int:
+        if group not in where:
+            return row
+        hit = row & places(group)
+        return ((row + hit) | (row - hit)) & ones
+
+    step, row, kept = isqrt(len(new)) + 1, ones, []
+    for n, group in enumerate(new):
+        if n % step == 0:
+            kept.append(row)
+        row = following(row, group)
+    pairs, k = [], len(old)
+    for start in range((len(kept) - 1) * step, -1, -step):
+        rows = [row.to_bytes(size, "little") for row in accumulate(new[start:start + step], following, initial=kept.pop())]
+        n = len(rows) - 1
+        while n and k:
+            at, bit = (k - 1) >> 3, 1 << ((k - 1) & 7)
+            if rows[n][at] & bit:
+                k -= 1
+            else:
+                n -= 1
+                if rows[n][at] & bit:
+                    k -= 1
+                    pairs.append((k, start + n))
+    return pairs[::-1]
 
 
 class Wrapper:

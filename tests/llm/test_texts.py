@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from sectorwatch.llm.page_text import Wrapper, extracted, grouped, main_text, next_equal
+from sectorwatch.llm.page_text import Wrapper, common, extracted, grouped, main_text, next_equal
 from sectorwatch.llm.preferences import preference_examples
 from sectorwatch.llm.site_quality import judged
 from sectorwatch.llm.surrogates import FIRST_NAMES, pseudonymised
@@ -83,6 +83,22 @@ def test_blocks_fill_the_slots_of_the_expression():
     assert list(next_equal(list("abcab"), list("bxab"))) == [(1, 0), (3, 2), (4, 3)]
 
 
+def test_long_pages_are_aligned_like_short_ones(spark):
+    """Made-up pages: the second begins with the heading that the first one ends with, and both hold a notice."""
+    rows = []
+    for size in (3, 1200):
+        body = list(range(size))
+        assert common([*body, "notice"], ["notice", *body]) == [(k, k + 1) for k in body]
+        names = ["".join("abcdefghij"[int(d)] for d in str(k)) for k in body]
+        for n in range(2):
+            parts = [f"<p class=x{name}>Story {n}</p>" for name in names] + ["<div>Notice</div>"]
+            parts.insert(0 if n else len(parts), f"<h2>Heading {n}</h2>")
+            rows.append((size + n, f"http://h{size}.example/", "".join(parts)))
+    found = {r["page_id"]: r["text"].split("\n") for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for size in (3, 1200):
+        assert found[size] == ["Story 0"] * size + ["Heading 0"] and found[size + 1] == ["Heading 1"] + ["Story 1"] * size
+
+
 def test_broken_pages_take_linear_time():
     """A megabyte each of made-up broken markup."""
     start = time.monotonic()
