@@ -3,13 +3,16 @@
 import math
 import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from sectorwatch.llm.components import connected_components
 from sectorwatch.llm.decontamination import MASKS, aligned_overlap, benchmark_overlaps, distinct_overlaps, without_overlaps
 from sectorwatch.llm.jaccard_join import near_duplicates, one_of_each_group
 from sectorwatch.llm.neighbours import nearest
+from sectorwatch.workspace import shared_root
 
 
 def shingles(text):
@@ -134,3 +137,25 @@ def test_nearest_vectors_equal_brute_force(spark, rng):
     found = {(r["query_id"], r["rank"], r["vec_id"]) for r in nearest(vectors, F.col("vec_id") % 50 == 0).collect()}
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
     assert nearest(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_components_take_no_step_more_than_needed(spark, rng):
+    """A chain, random links with repeats, and stars, which are components as they are."""
+    def found(links):
+        def steps():
+            return len(list(Path(shared_root(spark).removeprefix("file:")).glob("sectorwatch/component-links-*")))
+
+        before = steps()
+        roots = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert len(roots) == len({r["node"] for r in roots})
+        return {r["node"]: r["root"] for r in roots}, steps() - before
+
+    links = [(n, n + 1) for n in range(40)] + [(100 + rng.randrange(60), 100 + rng.randrange(60)) for _ in range(45)]
+    least = {n: n for a, b in links if a != b for n in (a, b)}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    assert found(links)[0] == least
+    assert found([(1, n) for n in range(2, 50)] + [(60, -5)]) == ({n: 1 for n in range(1, 50)} | {60: -5, -5: -5}, 1)
+    assert found([]) == ({}, 1)
