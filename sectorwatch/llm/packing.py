@@ -10,6 +10,9 @@ less than half of them.
 
 from __future__ import annotations
 
+import json
+import re
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import repeat
@@ -29,17 +32,34 @@ SLICE_BYTES = 2 << 20
 CAPACITY = 2048
 PARTITION_PIECES = 200_000
 MOST_WORDS = 1 << 20
+#: A rule of pre-tokenizers (CLIP's) that ends a match where letters end and after each digit, whatever follows.
+LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def word_ends(definition: str) -> str | None:
+    """Pattern of a letter or digit and a punctuation mark that the tokenizer always parts; None if its rules are others.
+
+    Marks of special strings are left out, since a special string is one token.
+    """
+    rules = json.loads(definition)
+    first = ((rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    if (first.get("pattern"), first.get("behavior"), first.get("invert")) != ({"Regex": LETTERS_APART}, "Removed", True):
+        return None
+    special = "".join(token["content"] for token in rules.get("added_tokens") or [])
+    return f"([A-Za-z0-9À-ÖØ-öø-ÿ])([{re.escape(''.join(c for c in string.punctuation if c not in special))}])"
+
+
 class WordTokenizer:
     """Token ids of texts under a tokenizer that never joins what white space parts.
 
     Each distinct word is tokenised once and kept; texts are put together from the kept ids.
+    Punctuation after a word counts as a word of its own where the tokenizer parts them anyway.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.word_ends = word_ends(definition)
         self._forget()
 
     def _forget(self) -> None:
@@ -60,15 +80,18 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each followed by end; bounds of each text's ids)."""
-        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.replace_substring(texts, "\n", " ")
+        if self.word_ends:
+            texts = pc.replace_substring_regex(texts, self.word_ends, r"\1 \2")
+        parts = pc.split_pattern(texts, " ")
         words = parts.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)  # far faster than to_pylist
         if len(self.places) > MOST_WORDS:
             self._forget()
         places = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
         if len(unknown := np.flatnonzero(places < 0)):
             places[unknown] = len(self.places) + np.arange(len(unknown))
-            self._learn([distinct[k] for k in unknown.tolist()])
+            self._learn(distinct[unknown].tolist())
         places = places[words.indices.to_numpy()]
         sizes = self.bounds[places + 1] - self.bounds[places]
         ends = sizes.cumsum()
@@ -77,9 +100,20 @@ class WordTokenizer:
         return np.insert(self.ids[at], ends[last_word], end), np.concatenate([[0], ends[last_word] + np.arange(1, len(texts) + 1)])
 
 
-def _cut(definition, capacity: int, end: int):
+def _tokenizer(shared) -> WordTokenizer:
+    """The tokenizer of this Python worker.
+
+    A worker keeps broadcast values from task to task, so words that one task tokenises serve the next ones too.
+    """
+    kept = shared.value
+    if "tokenizer" not in kept:
+        kept["tokenizer"] = WordTokenizer(kept["definition"])
+    return kept["tokenizer"]
+
+
+def _cut(shared, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(shared)
         for batch in batches:
             for first, texts in text_slices(batch["text"], SLICE_BYTES):
                 ids, bounds = tokenizer.encode(texts, end)
@@ -102,7 +136,8 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
     more than capacity tokens are cut.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.mapInArrow(_cut(documents.sparkSession.sparkContext.broadcast(definition), capacity, end), PIECE_COLUMNS)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    return rows.mapInArrow(_cut(shared, capacity, end), PIECE_COLUMNS)
 
 
 def stored_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:

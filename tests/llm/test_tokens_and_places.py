@@ -1,9 +1,11 @@
 """Token counts, packing and sharding against the tokenizer libraries and their own laws."""
 
+import json
 import os
 import zlib
 from functools import reduce
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +67,34 @@ def test_packed_pieces_cover_every_token_once(documents, rng):
     assert bound <= len(sequences) <= bound + 2
 
 
+def test_words_of_one_task_serve_the_next(rng, monkeypatch):
+    shared = SimpleNamespace(value={"definition": tokenizer_file("word_bpe_49k.json").decode()})
+    batch = pa.record_batch([pa.array(range(300)), pa.array(texts(rng, 300))], ["doc_id", "text"])
+    cut = packing._cut(shared, 32, 0)
+    first = list(cut(iter([batch])))
+    with monkeypatch.context() as known_words_only:
+        known_words_only.setattr(packing.WordTokenizer, "_learn", None)
+        assert list(cut(iter([batch]))) == first
+    monkeypatch.setattr(packing, "MOST_WORDS", 1)  # all words are forgotten and tokenised anew
+    assert list(cut(iter([batch]))) == first
+
+
+def test_words_and_punctuation_give_the_ids_of_the_whole_text(rng):
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    marks = [*"aeIsStTdmé7²,.;:!?'\"()[]{}-_/\\^`~@#$%&*+=<|> \n\tİJß×", "'ll", "don't", "\u0301", "\u030c", "\u0338", "…", "<|endoftext|>", "日本"]
+    made = ["".join(rng.choices(marks, k=rng.randrange(12))) for _ in range(5000)]
+    unlike = json.loads(definition)  # a tokenizer that joins letters and punctuation
+    unlike["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\S+"}
+    for rules in (definition, json.dumps(unlike)):
+        library, tokenizer = Tokenizer.from_str(rules), packing.WordTokenizer(rules)
+        for some in ([t for t in made if "<|endoftext|>" not in t], made):
+            ids, bounds = tokenizer.encode(pa.array(some), 0)
+            assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [library.encode(t, add_special_tokens=False).ids + [0] for t in some]
+    tokenizer = packing.WordTokenizer(definition)
+    tokenizer.encode(pa.array(["word word, word. word! été été."]), 0)
+    assert set(tokenizer.places) == {"", "word", ",", ".", "!", "été"}
+
+
 def test_lower_bound_never_exceeds_a_packing():
     for seed in range(30):
         lengths = np.random.default_rng(seed).integers(1, 21, 40)
